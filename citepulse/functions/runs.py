@@ -23,17 +23,14 @@ def newest_run_ids(df: DataFrame, n: int = 1, column: str = "run_id") -> list[st
     ids that do not parse are ignored; a table without any parseable run id is
     an error.
     """
-    runs = (
-        df.select(F.col(column).alias("run_id"))
-        .distinct()
-        .where(run_time(F.col("run_id")).isNotNull())
-        .orderBy(run_time(F.col("run_id")).desc())
-        .limit(n)
-        .collect()
-    )
-    if not runs:
+    # One global aggregate: each task reduces its rows to a set of run ids, so
+    # only the distinct ids (one per collection run) reach the driver.
+    rid = F.col(column)
+    found = df.agg(F.collect_set(F.when(run_time(rid).isNotNull(), rid)).alias("runs")).first().runs
+    if not found:
         raise ValueError(f"no {column} parses as {RUN_ID_FORMAT}")
-    return [r.run_id for r in runs]
+    # Valid ids have a fixed-width digit layout, so text order is time order.
+    return sorted(found, reverse=True)[:n]
 
 
 def newest_run_id(df: DataFrame, column: str = "run_id") -> str:
