@@ -183,3 +183,43 @@ def approx_attention_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     q = F.percentile_approx(F.col(tw), [0.5, 0.9], 10000)
     return rows.groupBy("cohort").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "cohort", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def cohort_attention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort of the newest run: answered articles, Wikipedia mentions and total tweeters.
+
+    Reads the merged per-cohort metrics, so each article counts once per cohort.
+    """
+    m = mappings(spark, tables_dir)
+    tw = m.alias_for(L.ATTENTION, TWEETERS)
+    wiki_am = m.alias_for(L.ATTENTION, WIKIPEDIA_ATTENTION)
+    wiki_ced = m.alias_for(L.EVENTS, WIKIPEDIA_SOURCE)
+    rows = cohort_results_metrics(spark, tables_dir)
+    wiki = (F.coalesce(F.col(wiki_am), F.lit(0)) > 0) | (F.coalesce(F.col(wiki_ced), F.lit(0)) > 0)
+    return rows.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.count("altmetric_queried").alias("n_attention"),
+        F.count("paperbuzz_queried").alias("n_events"),
+        F.count(F.when(wiki, F.lit(1))).alias("n_wikipedia"),
+        F.sum(F.col(tw)).alias("tweeters"),
+    )
+
+
+def run_collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection run and provider: requests, answers and how long collection took."""
+    logs = L.with_null_markers(L.provider_logs(read_table(spark, tables_dir, ATTENTION_LOG),
+                                               read_table(spark, tables_dir, EVENTS_LOG)))
+    start = run_time(F.col("run_id"))
+    return (
+        logs.groupBy("provider", "run_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count("resp").alias("n_answered"),
+            F.max("ts").alias("last_ts"),
+        )
+        .select(
+            "provider", "run_id", "n_requests", "n_answered",
+            (F.col("n_answered") / F.col("n_requests")).alias("answered_share"),
+            (F.timestamp_diff("MICROSECOND", start, F.col("last_ts")) / F.lit(3.6e9)).alias("hours_to_last"),
+        )
+    )

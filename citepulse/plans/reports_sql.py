@@ -1,6 +1,7 @@
 """DuckDB SQL that states what the report jobs return, used to test them."""
 
 from citepulse.plans.articles_sql import ARTICLE_ROWS
+from citepulse.plans.cohorts_sql import COHORT_METRICS
 from citepulse.plans.metrics_sql import METRIC_ROWS
 
 _RUN_TIME = "try_strptime(run_id, '%Y%m%d_%H%M%S')"
@@ -74,3 +75,24 @@ SELECT source_id, count(DISTINCT row_id) AS n_responses, count(*) AS n_elements,
        source_id IN (SELECT field FROM field_mappings WHERE provider = 'events') AS mapped
 FROM e WHERE source_id IS NOT NULL GROUP BY source_id
 """
+
+# Per cohort of the newest run: answered articles, Wikipedia mentions, tweeters.
+COHORT_ATTENTION = "WITH cm AS (" + COHORT_METRICS + """)
+SELECT cohort, count(*) AS n_articles, count(altmetric_queried) AS n_attention,
+       count(paperbuzz_queried) AS n_events,
+       count(*) FILTER (WHERE coalesce(wiki_am, 0) > 0 OR coalesce(wiki_ced, 0) > 0) AS n_wikipedia,
+       sum(twitter_am) AS tweeters
+FROM cm GROUP BY cohort
+"""
+
+# Per run and provider: requests, answers and hours from the run start to the last request.
+RUN_COLLECTION = """
+WITH l AS (
+  SELECT 'attention' AS provider, run_id, nullif(resp, 'null') AS resp, ts FROM attention_log
+  UNION ALL SELECT 'events', run_id, nullif(resp, 'null'), ts FROM events_log
+)
+SELECT provider, run_id, count(*) AS n_requests, count(resp) AS n_answered,
+       count(resp) / count(*) AS answered_share,
+       (epoch_us(max(ts)) - epoch_us(try_strptime(run_id, '%Y%m%d_%H%M%S'))) / 3600000000.0 AS hours_to_last
+FROM l GROUP BY provider, run_id
+"""
