@@ -54,3 +54,32 @@ def test_doi_list_pmid_and_year_rules(spark):
     assert (got[1].cohort, got[1].doi, got[1].pub_year, got[1].pmid) == ("list_a", " 10.1/X", "2019", 123)
     assert got[2].pmid is None
     assert F is not None
+
+
+def test_user_doi_lists_with_and_without_pmid(spark):
+    root = tempfile.mkdtemp()
+    # Made-up list files: one with a pmid column, one without, columns in another order.
+    a = os.path.join(root, "grants.csv")
+    b = os.path.join(root, "trials.csv")
+    with open(a, "w", encoding="utf-8") as f:
+        f.write('doi,pub_year,pmid,note\n10.1/a,2019.0,123.0,"x, ""y""\nz"\n,2020,,\n')
+    with open(b, "w", encoding="utf-8") as f:
+        f.write("pub_year,doi\n2018,10.1/B \n")
+    got = csv_source.read_doi_list_files(spark, {"grants.csv": a, "trials.csv": b}).collect()
+    rows = sorted((r.cohort, r.doi, r.pub_year, r.pmid, r.note) for r in got if r.doi)
+    assert rows == [("grants", "10.1/a", "2019", 123, 'x, "y"\nz'), ("trials", "10.1/B ", "2018", None, None)]
+    assert len(got) == 3
+
+
+def test_xml_files_are_read_whole(spark):
+    from tests import golden
+    from citepulse.sources import xml as xml_source
+
+    root = tempfile.mkdtemp()
+    with open(os.path.join(root, "records_1.xml"), "w", encoding="utf-8") as f:
+        f.write(golden.BATCH_XML)
+    with open(os.path.join(root, "records_2.xml"), "w", encoding="utf-8") as f:
+        f.write(golden.BATCH_XML[:300])
+    records, bad = xml_source.scan_citation_files(spark, root)
+    assert records.count() == 5
+    assert [r.file_name.endswith("records_2.xml") for r in bad.collect()] == [True]
