@@ -140,3 +140,42 @@ FROM citation_records
 GROUP BY run_id, part, batch_file, batch_pos, medline_citation, pubmed_data, book_document
 HAVING count(*) >= 2
 """
+
+_MESH_MAPS = """
+, heads AS (
+  SELECT record_id,
+         unnest(list_transform(mc.MeshHeadingList.MeshHeading,
+                               lambda x, i: {'d': x.DescriptorName, 'q': x.QualifierName, 'i': i})) AS h
+  FROM articles WHERE mc IS NOT NULL
+), per_descriptor AS (
+  SELECT record_id, h.d AS d, min(h.i) AS first_i, (list(h.q ORDER BY h.i DESC))[1] AS q
+  FROM heads WHERE h.d IS NOT NULL GROUP BY record_id, h.d
+), mesh AS (
+  SELECT record_id,
+         map_from_entries(list({'key': d, 'value': CASE WHEN len(q) > 0 THEN q END} ORDER BY first_i)) AS m
+  FROM per_descriptor GROUP BY record_id
+), full_articles AS (
+  SELECT a.record_id, a.run_id, a.part, a.pmid, a.doi, a.title, a.journal, a.pub_year, a.pub_types,
+         CASE WHEN a.mc IS NOT NULL THEN coalesce(mesh.m, MAP {}::MAP(VARCHAR, VARCHAR[])) END AS mesh_terms,
+         a.grants, a.authors, a.author_affils, a.error
+  FROM articles a LEFT JOIN mesh ON mesh.record_id = a.record_id
+)
+"""
+
+# Every record as one typed article row, the MeSH map included.
+NORMALIZED_ARTICLES = ARTICLE_ROWS + _MESH_MAPS + "SELECT * FROM full_articles"
+
+# The articles of the newest run (greatest run id that parses as a time).
+NEWEST_RUN_ARTICLES = ARTICLE_ROWS + _MESH_MAPS + """
+, newest AS (
+  SELECT max_by(run_id, try_strptime(run_id, '%Y%m%d_%H%M%S')) AS run_id
+  FROM citation_records WHERE try_strptime(run_id, '%Y%m%d_%H%M%S') IS NOT NULL
+)
+SELECT * FROM full_articles WHERE run_id = (SELECT run_id FROM newest)
+"""
+
+# Stored snapshot counts per run and part.
+SNAPSHOT_COUNTS = """
+SELECT run_id, part, count(*) AS n_rows, count(DISTINCT record_id) AS n_records
+FROM citation_records GROUP BY run_id, part
+"""

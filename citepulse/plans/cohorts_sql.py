@@ -140,3 +140,9 @@ SELECT x.part AS part_a, y.part AS part_b, count(*) AS n_shared
 FROM pp x JOIN pp y ON x.pmid = y.pmid AND x.part < y.part
 GROUP BY 1, 2
 """
+
+# Rows published per cohort, and the distinct pmids of the metadata.
+PUBLISHED_COUNTS = "WITH md AS (" + COHORT_METADATA + """)
+SELECT cohort, count(*) AS n_metadata, count(*) AS n_metrics, count(DISTINCT pmid) AS n_pmids
+FROM md GROUP BY cohort
+"""

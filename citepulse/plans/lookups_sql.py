@@ -89,3 +89,22 @@ FROM doi_lists d LEFT JOIN per_doi p ON d.doi = p.doi
 """
 
 
+
+# Both providers' log rows for the valid articles of the newest run.
+NEWEST_RUN_PROVIDER_LOG = ARTICLE_ROWS + """
+, newest AS (
+  SELECT max_by(run_id, try_strptime(run_id, '%Y%m%d_%H%M%S')) AS run_id
+  FROM citation_records WHERE try_strptime(run_id, '%Y%m%d_%H%M%S') IS NOT NULL
+), q AS (SELECT * FROM articles WHERE error IS NULL AND run_id = (SELECT run_id FROM newest))
+SELECT 'attention' AS provider, q.record_id, q.run_id, q.part, q.pmid, q.doi,
+       CASE WHEN s.status = 200 THEN s.body END AS resp,
+       CASE WHEN q.pmid IS NULL THEN 'missing pmid' WHEN s.status = 200 THEN NULL ELSE s.err END AS err,
+       s.fetched_at AS ts
+FROM q LEFT JOIN attention_source s ON q.pmid = s.pmid
+UNION ALL
+SELECT 'events', q.record_id, q.run_id, q.part, q.pmid, q.doi,
+       CASE WHEN s.status = 200 THEN s.body END,
+       CASE WHEN q.doi IS NULL THEN 'missing doi' WHEN s.status = 200 THEN NULL ELSE s.err END,
+       s.fetched_at
+FROM q LEFT JOIN events_source s ON q.doi = s.doi
+"""

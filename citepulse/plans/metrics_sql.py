@@ -164,3 +164,57 @@ WITH both_logs AS (
 )
 SELECT provider, log_id, run_id, ts, lag_hours FROM t WHERE lag_hours > 24
 """
+
+# The attention log exactly as stored (a stage CSV must read back to this).
+STAGE_LOG_ROWS = "SELECT log_id, run_id, part, pmid, doi, resp, err, ts FROM attention_log"
+
+# Both logs with null markers read as nulls and the log order as seq.
+MARKED_LOG_ROWS = "WITH " + LOGS + """
+SELECT 'attention' AS provider, log_id AS seq, run_id, part, pmid, doi, resp, err, ts FROM att
+UNION ALL
+SELECT 'events', log_id, run_id, part, pmid, doi, resp, err, ts FROM ev
+"""
+
+# The metrics table without run and part (a metrics CSV must read back to this).
+METRICS_TABLE_ROWS = _METRIC_ROWS + """
+SELECT record_id, pmid, doi, pub_year, altmetric_id, altmetric_queried, paperbuzz_queried,
+       facebook_am, reddit_am, twitter_am, wiki_am, reddit_links_ced, reddit_ced, twitter_ced, wiki_ced
+FROM metric_rows
+"""
+
+# Metrics once every streamed log row has arrived.
+STREAMED_METRICS = _METRIC_ROWS + """
+SELECT record_id, pmid, doi, altmetric_id, altmetric_queried, paperbuzz_queried,
+       facebook_am, reddit_am, twitter_am, wiki_am, reddit_links_ced, reddit_ced, twitter_ced, wiki_ced
+FROM metric_rows
+"""
+
+# First answers once every streamed log row has arrived.
+STREAMED_FIRST_RESPONSES = "SELECT provider, run_id, part, key, log_id, resp, err, ts FROM (" + FIRST_RESPONSES + ")"
+
+# Requests per provider, hour and outcome.
+HOURLY_OUTCOMES = "WITH " + LOGS + """
+, both_logs AS (
+  SELECT 'attention' AS provider, resp, err, ts FROM att
+  UNION ALL SELECT 'events', resp, err, ts FROM ev
+)
+SELECT provider, date_trunc('hour', ts) AS hour,
+       CASE WHEN resp IS NOT NULL THEN 'hit' WHEN err IS NOT NULL THEN 'failure' ELSE 'miss' END AS outcome,
+       count(*) AS n_rows
+FROM both_logs WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+# Metrics columns in order, from the field mappings.
+METRICS_LAYOUT = """
+WITH fixed AS (
+  SELECT * FROM (VALUES (1, 'pmid'), (2, 'doi'), (3, 'pub_year'), (4, 'altmetric_id'),
+                        (5, 'altmetric_queried'), (6, 'paperbuzz_queried')) t(position, column_name)
+), aliases AS (
+  SELECT alias, provider,
+         row_number() OVER (ORDER BY CASE provider WHEN 'attention' THEN 0 ELSE 1 END, alias COLLATE "binary") AS k
+  FROM field_mappings
+)
+SELECT position::INT AS position, column_name, CAST(NULL AS VARCHAR) AS provider FROM fixed
+UNION ALL
+SELECT (6 + k)::INT, alias, provider FROM aliases
+"""
