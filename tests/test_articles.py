@@ -44,6 +44,7 @@ def test_export_cells(records):
 
 
 def test_malformed_batch_is_quarantined_whole(spark):
+    # A batch deliberately cut in half for the test: not well-formed XML.
     cut = golden.BATCH_XML[: len(golden.BATCH_XML) // 2]
     batches = spark.createDataFrame(
         [(1, "r", "p", golden.BATCH_XML), (2, "r", "p", cut)],

@@ -79,6 +79,7 @@ def test_xml_files_are_read_whole(spark):
     with open(os.path.join(root, "records_1.xml"), "w", encoding="utf-8") as f:
         f.write(golden.BATCH_XML)
     with open(os.path.join(root, "records_2.xml"), "w", encoding="utf-8") as f:
+        # Deliberately truncated for the test.
         f.write(golden.BATCH_XML[:300])
     records, bad = xml_source.scan_citation_files(spark, root)
     assert records.count() == 5

@@ -29,3 +29,22 @@ def test_scan_prunes_nested_columns(spark, sf0001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = reports.top_articles_by_attention(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_first_answer_combines_before_the_shuffle(spark, sf0001):
+    plan = metrics.first_response_per_key(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
+
+
+def test_hot_key_keeps_one_first_row(spark):
+    # Made-up log: one key holds a third of the rows, spread over many partitions.
+    import datetime as dt
+
+    from citepulse.operators.logs import first_per_key
+
+    rows = [(i, "r", "p", 7 if i % 3 == 0 else i, f"resp{i}", dt.datetime(2020, 1, 1)) for i in range(3000)]
+    log = spark.createDataFrame(rows, "log_id long, run_id string, part string, pmid long, resp string, ts timestamp_ntz")
+    first = first_per_key(log.repartition(16), ["run_id", "part", "pmid"], ["resp"])
+    hot = first.where("pmid = 7").collect()
+    assert [(r.log_id, r.resp) for r in hot] == [(0, "resp0")]
+    assert first.count() == 2001
