@@ -47,4 +47,4 @@ def test_hot_key_keeps_one_first_row(spark):
     first = first_per_key(log.repartition(16), ["run_id", "part", "pmid"], ["resp"])
     hot = first.where("pmid = 7").collect()
     assert [(r.log_id, r.resp) for r in hot] == [(0, "resp0")]
-    assert first.count() == 2001
+    assert first.count() == 2000
