@@ -84,3 +84,43 @@ def test_xml_files_are_read_whole(spark):
     records, bad = xml_source.scan_citation_files(spark, root)
     assert records.count() == 5
     assert [r.file_name.endswith("records_2.xml") for r in bad.collect()] == [True]
+
+
+def test_logs_without_ids_keep_file_order(spark):
+    from citepulse.operators.logs import first_per_key, with_null_markers
+
+    root = tempfile.mkdtemp()
+    # A made-up log in the one-request-per-line layout, without log ids; the first
+    # request for 102 failed and a later one succeeded.
+    with open(os.path.join(root, "attention.csv"), "w", encoding="utf-8") as f:
+        f.write("pmid,doi,resp,err,ts\n"
+                '101,10.5555/a,"{""altmetric_id"": 9001}",None,2019-03-01 10:00:00.000001\n'
+                "102,10.5555/b,null,timed out,2019-03-01 10:00:01\n"
+                '102,10.5555/b,"{""altmetric_id"": 9002}",None,2019-03-01 10:00:02\n'
+                '103.0,,"{""altmetric_id"": 9003}",None,2019-03-01 10:00:03\n')
+    log = csv_source.read_log_csv(spark, root).withColumn("run_id", F.lit("r")).withColumn("part", F.lit("p"))
+    first = {r.pmid: r for r in first_per_key(with_null_markers(log), ["pmid"], ["resp", "err"]).collect()}
+    assert first[102].resp is None and first[102].err == "timed out"
+    assert sorted(first) == [101, 102, 103]
+    assert log.where("doi is null").count() == 1
+
+
+def test_article_csv_columns_are_matched_by_name(spark):
+    root = tempfile.mkdtemp()
+    # A made-up export without record ids, with its columns in another order.
+    with open(os.path.join(root, "articles.csv"), "w", encoding="utf-8") as f:
+        f.write('doi,pmid,title,error\n10.1/a,101.0,"Blood, ""early"" cancer",\n,,,InvalidRecord: Unknown\n')
+    rows = sorted(csv_source.scan_articles_csv(spark, root).collect(), key=lambda r: str(r.pmid))
+    assert [(r.pmid, r.doi, r.title, r.error, r.record_id) for r in rows] == [
+        (101, "10.1/a", 'Blood, "early" cancer', None, None), (None, None, None, "InvalidRecord: Unknown", None)]
+
+
+def test_metrics_csv_accepts_alias_headers(spark):
+    root = tempfile.mkdtemp()
+    # Made-up metrics rows whose header spells an alias with '-'.
+    with open(os.path.join(root, "metrics.csv"), "w", encoding="utf-8") as f:
+        f.write("pmid,doi,pub_year,altmetric_id,reddit-links_ced\n101,10.1/a,2017.0,9001.0,3\n")
+    got = csv_source.scan_metrics_csv(
+        spark, root, ["pmid", "doi", "pub_year", "altmetric_id", "reddit_links_ced"],
+        ["pmid", "altmetric_id", "reddit_links_ced"], [], {"reddit_links_ced": "reddit-links_ced"}).first()
+    assert (got.pmid, got.altmetric_id, got.reddit_links_ced, got.pub_year) == (101, 9001, 3, "2017.0")
