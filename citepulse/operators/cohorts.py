@@ -26,6 +26,11 @@ from citepulse.operators.articles import is_article
 # Upper bound for a search table; it is configuration, read to the driver.
 MAX_SEARCHES = 10_000
 
+# Up to this many searches are compiled into one column expression; beyond it
+# the searches are matched with a join on words, which grows with the data
+# instead of with the size of one expression.
+MAX_COMPILED_SEARCHES = 256
+
 
 @dataclass(frozen=True)
 class Search:
@@ -103,9 +108,25 @@ def searched_words(searches: list[Search]) -> Column:
     return F.array_intersect(lower_words(search_text()), _string_array(vocabulary))
 
 
-def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | None = None) -> DataFrame:
-    """One row per record and matching search part, with cohort, part_no and part."""
+def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | None = None,
+                compiled_limit: int = MAX_COMPILED_SEARCHES) -> DataFrame:
+    """One row per record and matching search part, with cohort, part_no and part.
+
+    Few searches (the usual case) are compiled into a single projection with no
+    shuffle.  Many searches are matched by a join on words; searches without
+    required words stay compiled, since they match records without any word.
+    """
     carry = carry or ["record_id"]
+    if len(searches) <= compiled_limit:
+        return _tag_compiled(records, searches, carry)
+    open_ended = [s for s in searches if not s.all_words]
+    if len(open_ended) > compiled_limit:
+        raise ValueError(f"more than {compiled_limit} searches without required words")
+    joined = _tag_by_words(records, [s for s in searches if s.all_words], carry)
+    return joined.unionByName(_tag_compiled(records, open_ended, carry)) if open_ended else joined
+
+
+def _tag_compiled(records: DataFrame, searches: list[Search], carry: list[str]) -> DataFrame:
     words = F.col("_words")
     tags = F.array(*[
         F.when(search_predicate(s, words),
@@ -120,6 +141,53 @@ def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | N
     )
 
 
+def _search_words_table(spark, searches: list[Search]) -> DataFrame:
+    rows = []
+    for i, s in enumerate(searches):
+        required = sorted({w.lower() for w in s.all_words})
+        rows += [(i, w, True, len(required)) for w in required]
+        rows += [(i, w, False, len(required)) for w in sorted({w.lower() for w in s.none_words})]
+    return spark.createDataFrame(rows, "search_idx int, word string, required boolean, n_required int")
+
+
+def _search_info_table(spark, searches: list[Search]) -> DataFrame:
+    rows = [(i, s.cohort, s.part_no, s.part, s.language) for i, s in enumerate(searches)]
+    return spark.createDataFrame(rows, "search_idx int, cohort string, part_no int, part string, language string")
+
+
+def _tag_by_words(records: DataFrame, searches: list[Search], carry: list[str]) -> DataFrame:
+    """Match searches with required words by joining each record's distinct words to them.
+
+    Records are reduced to (record_id, word) pairs for the words some search
+    names, so the join input shrinks to the searched vocabulary; the per
+    (record, search) counts are aggregates that combine map-side.
+    """
+    spark = records.sparkSession
+    search_words = _search_words_table(spark, searches)
+    info = _search_info_table(spark, searches)
+    articles = records.where(is_article())
+    words = articles.select("record_id", F.explode(lower_words(search_text())).alias("word"))
+    hits = words.join(search_words, "word")
+    per_search = (
+        hits.groupBy("record_id", "search_idx")
+        .agg(
+            F.count_distinct(F.when(F.col("required"), F.col("word"))).alias("n_found"),
+            F.max((~F.col("required")).cast("int")).alias("banned"),
+            F.first("n_required").alias("n_required"),
+        )
+        .where((F.col("n_found") == F.col("n_required")) & (F.col("banned") == 0))
+    )
+    langs = articles.select("record_id", F.col("medline_citation.Article.Language").alias("_langs"), *[
+        c for c in carry if c != "record_id"])
+    return (
+        per_search.join(info, "search_idx")
+        .join(langs, "record_id")
+        .where(F.col("language").isNull()
+               | F.coalesce(F.array_contains(F.col("_langs"), F.col("language")), F.lit(False)))
+        .select(*carry, "cohort", "part_no", "part")
+    )
+
+
 def search_articles(records: DataFrame, search: Search) -> DataFrame:
     """Records that match one search."""
     return records.where(search_predicate(search, searched_words([search])))

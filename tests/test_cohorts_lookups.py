@@ -70,3 +70,16 @@ def test_language_is_required_when_set(spark):
     search = C.Search("x", None, ("cancer",), (), "fre")
     assert C.search_articles(records, search).count() == 0
     assert A.is_article() is not None
+
+
+def test_word_join_agrees_with_compiled_searches(spark, sf001):
+    from citepulse.plans import cohorts as plans
+    from citepulse.sources.tables import read_table
+
+    records = read_table(spark, sf001, "citation_records")
+    found = plans.searches(spark, sf001)
+    compiled = C.tag_cohorts(records, found)
+    joined = C.tag_cohorts(records, found, compiled_limit=0)
+    a = sorted(map(tuple, compiled.collect()), key=str)
+    b = sorted(map(tuple, joined.select(*compiled.columns).collect()), key=str)
+    assert a == b and len(a) > 0
