@@ -22,6 +22,13 @@ WIKIPEDIA_ATTENTION = "cited_by_wikipedia_count"
 TWITTER_SOURCE = "twitter"
 WIKIPEDIA_SOURCE = "wikipedia"
 
+# Counts that both providers report, as (metric, attention field, events source).
+SHARED_COUNTS = [
+    ("twitter", "cited_by_tweeters_count", "twitter"),
+    ("wikipedia", "cited_by_wikipedia_count", "wikipedia"),
+    ("reddit", "cited_by_rdts_count", "reddit"),
+]
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CITATION_RECORDS)
@@ -223,3 +230,34 @@ def run_collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.timestamp_diff("MICROSECOND", start, F.col("last_ts")) / F.lit(3.6e9)).alias("hours_to_last"),
         )
     )
+
+
+def provider_disagreement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article rows of the newest run where the providers report different counts of one kind.
+
+    One row per article row and shared metric (tweeters, Wikipedia, Reddit)
+    that both providers answered with a count and where the counts differ;
+    ``gap`` is the events count minus the attention count.  Metrics whose
+    field or source is not mapped are left out.  The unpivot is a narrow
+    projection of the article metrics, so it adds no shuffle.
+    """
+    m = mappings(spark, tables_dir)
+    mapped_att = {f for _, f in m.attention}
+    mapped_ev = {f for _, f in m.events}
+    shared = [(name, m.alias_for(L.ATTENTION, f), m.alias_for(L.EVENTS, src))
+              for name, f, src in SHARED_COUNTS if f in mapped_att and src in mapped_ev]
+    if not shared:
+        return spark.createDataFrame(
+            [], "record_id long, pmid long, doi string, metric string, "
+                "attention_count long, events_count long, gap long")
+    run = newest_run_id(_records(spark, tables_dir))
+    rows = article_metrics_for(spark, tables_dir, run).where(F.col("pmid").isNotNull())
+    pairs = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(a).alias("attention_count"), F.col(e).alias("events_count"))
+        for name, a, e in shared
+    ]))
+    return (
+        rows.select("record_id", "pmid", "doi", pairs)
+        .where(F.col("attention_count") != F.col("events_count"))
+        .withColumn("gap", F.col("events_count") - F.col("attention_count"))
+    )

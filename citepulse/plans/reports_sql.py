@@ -2,7 +2,7 @@
 
 from citepulse.plans.articles_sql import ARTICLE_ROWS
 from citepulse.plans.cohorts_sql import COHORT_METRICS
-from citepulse.plans.metrics_sql import METRIC_ROWS
+from citepulse.plans.metrics_sql import METRIC_ROWS, NEWEST_RUN
 
 _RUN_TIME = "try_strptime(run_id, '%Y%m%d_%H%M%S')"
 
@@ -96,3 +96,18 @@ SELECT provider, run_id, count(*) AS n_requests, count(resp) AS n_answered,
        (epoch_us(max(ts)) - epoch_us(try_strptime(run_id, '%Y%m%d_%H%M%S'))) / 3600000000.0 AS hours_to_last
 FROM l GROUP BY provider, run_id
 """
+
+# Newest-run article rows where both providers count a shared metric differently.
+PROVIDER_DISAGREEMENTS = METRIC_ROWS + ", " + NEWEST_RUN + """
+, pairs AS (
+  SELECT record_id, pmid, doi, 'twitter' AS metric, twitter_am AS attention_count, twitter_ced AS events_count
+  FROM metric_rows WHERE run_id = (SELECT run_id FROM newest) AND pmid IS NOT NULL
+  UNION ALL
+  SELECT record_id, pmid, doi, 'wikipedia', wiki_am, wiki_ced
+  FROM metric_rows WHERE run_id = (SELECT run_id FROM newest) AND pmid IS NOT NULL
+  UNION ALL
+  SELECT record_id, pmid, doi, 'reddit', reddit_am, reddit_ced
+  FROM metric_rows WHERE run_id = (SELECT run_id FROM newest) AND pmid IS NOT NULL
+)
+SELECT *, events_count - attention_count AS gap FROM pairs WHERE attention_count <> events_count
+"""
