@@ -34,4 +34,9 @@ def newest_run_ids(df: DataFrame, n: int = 1, column: str = "run_id") -> list[st
 
 
 def newest_run_id(df: DataFrame, column: str = "run_id") -> str:
-    return newest_run_ids(df, 1, column)[0]
+    """The newest run id of a table: one fixed-size global aggregate (a max)."""
+    rid = F.col(column)
+    found = df.agg(F.max(F.when(run_time(rid).isNotNull(), rid)).alias("run")).first().run
+    if found is None:
+        raise ValueError(f"no {column} parses as {RUN_ID_FORMAT}")
+    return found

@@ -238,9 +238,21 @@ def dedup_by_pmid(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def cohort_results(rows: DataFrame, searches: list[Search]) -> DataFrame:
-    """Rows per cohort: list-valued cohorts merged by pmid, the others passed through."""
+    """Rows per cohort: list-valued cohorts merged by pmid, the others passed through.
+
+    One aggregate does both, so the input is computed once: a list-valued
+    cohort groups by pmid (smallest part_no, then smallest record_id wins), a
+    single-search cohort groups by its own record_id, which keeps every row.
+    The partial step combines a hot pmid map-side; single-cohort rows spread
+    over the shuffle by record_id.
+    """
     tagged = with_cohort(rows, searches)
     lists = sorted(list_valued(searches))
-    merged = dedup_by_pmid(tagged.where(F.col("cohort").isin(lists)), ["cohort"])
-    single = tagged.where(~F.col("cohort").isin(lists))
-    return single.unionByName(merged)
+    own_row = F.when(~F.col("cohort").isin(lists), F.col("record_id"))
+    cols = [c for c in tagged.columns if c not in ("cohort", "pmid")]
+    return (
+        tagged.withColumn("_row", own_row)
+        .groupBy("cohort", "pmid", "_row")
+        .agg(F.min_by(F.struct(*cols), F.struct("part_no", "record_id")).alias("_w"))
+        .select("cohort", "pmid", "_w.*")
+    )
