@@ -56,3 +56,13 @@ def pending(rows: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
     Null keys never match, so a row without a key is always pending.
     """
     return rows.join(log.select(*keys).distinct(), keys, "left_anti")
+
+
+def answered_flag(rows: DataFrame, log: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """``rows`` with ``flag`` true when the log has a row with the same ``keys``, else false.
+
+    A left join with the log's distinct keys, so the row count is kept; null
+    keys never match.
+    """
+    answered = log.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return rows.join(answered, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -119,15 +119,27 @@ def upsert_current_metrics(spark: SparkSession, tables_dir: str, out: str | None
 
 
 def mesh_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged articles per cohort of the newest run that carry each MeSH descriptor.
+
+    One pass: every article emits one row without a descriptor (map keys are
+    never null, so null marks it) and one row per descriptor.  After the
+    aggregate, each cohort's null row holds its size; a window over the
+    aggregated rows of a cohort, bounded by the descriptor vocabulary, attaches it.
+    """
     meta = cohort_results_metadata(spark, tables_dir)
-    sizes = meta.groupBy("cohort").agg(F.count(F.lit(1)).alias("_rows"))
+    descriptors = F.concat(F.array(F.lit(None).cast("string")),
+                           F.coalesce(F.map_keys("mesh_terms"), F.array().cast("array<string>")))
     counts = (
-        meta.select("cohort", F.explode(F.map_keys("mesh_terms")).alias("descriptor"))
+        meta.select("cohort", F.explode(descriptors).alias("descriptor"))
         .groupBy("cohort", "descriptor")
         .agg(F.count(F.lit(1)).alias("n_articles"))
     )
-    return counts.join(sizes, "cohort").select(
-        "cohort", "descriptor", "n_articles", (F.col("n_articles") / F.col("_rows")).alias("share"))
+    size = F.max(F.when(F.col("descriptor").isNull(), F.col("n_articles"))).over(Window.partitionBy("cohort"))
+    return (
+        counts.withColumn("_rows", size)
+        .where(F.col("descriptor").isNotNull())
+        .select("cohort", "descriptor", "n_articles", (F.col("n_articles") / F.col("_rows")).alias("share"))
+    )
 
 
 def top_articles_by_attention(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
