@@ -1,16 +1,17 @@
 """Provider response logs: one row per request, in request order (``log_id``).
 
 Logs spell a missing answer as the text ``null`` and a missing error as the
-text ``None``.  "First" always means smallest ``log_id``.  First rows are found
-with an aggregate (``min`` over a struct led by ``log_id``) rather than a
-window: the aggregate combines map-side, so a hot key that holds a large share
-of the log is reduced inside each task before the shuffle.
+text ``None``.  "First" always means smallest ``log_id``, which is unique within
+a log (it is the request order).  First rows are found with an aggregate rather
+than a window: the aggregate combines map-side, so a hot key that holds a large
+share of the log is reduced inside each task before the shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NULL_RESP = "null"
 NULL_ERR = "None"
@@ -42,24 +43,40 @@ def outcome() -> Column:
     )
 
 
+# Types whose aggregate buffers have a fixed width, so Spark can hash-aggregate them.
+FIXED_WIDTH_TYPES = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def _fixed_width(log: DataFrame, columns: list[str]) -> bool:
+    types = {f.name: f.dataType for f in log.schema.fields}
+    return all(isinstance(types[c], FIXED_WIDTH_TYPES) for c in columns)
+
+
 def first_per_key(log: DataFrame, keys: list[str], values: list[str], count_as: str | None = None) -> DataFrame:
     """The first row (smallest log_id) per key, whatever its content; null keys dropped.
 
     ``values`` are carried from the winning row.  ``count_as`` names an optional
-    column with the number of rows of each key.
+    column with the number of rows of each key.  When every value has a fixed
+    width (counts and times), each is taken with ``min_by(value, log_id)``:
+    log_id is unique, so all come from the same row, and Spark plans a hash
+    aggregate.  Otherwise the minimum of a struct led by log_id is taken,
+    which Spark plans as a sort-based aggregate.
     """
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    first = F.min(F.struct("log_id", *values)).alias("_first")
-    aggs = [first] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-    return (
-        log.where(not_null)
-        .groupBy(*keys)
-        .agg(*aggs)
-        .select(*keys, "_first.*", *([count_as] if count_as else []))
-    )
+    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    rows = log.where(not_null).groupBy(*keys)
+    if _fixed_width(log, values):
+        return rows.agg(
+            F.min("log_id").alias("log_id"), *[F.min_by(c, "log_id").alias(c) for c in values], *counted
+        ).select(*keys, "log_id", *values, *([count_as] if count_as else []))
+    return rows.agg(F.min(F.struct("log_id", *values)).alias("_first"), *counted).select(
+        *keys, "_first.*", *([count_as] if count_as else []))
 
 
 def provider_logs(attention_log: DataFrame, events_log: DataFrame) -> DataFrame:
