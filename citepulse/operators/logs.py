@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from citepulse.functions.aggregates import values_of_min
+from citepulse.functions.runs import run_time
 
 NULL_RESP = "null"
 NULL_ERR = "None"
@@ -43,40 +45,19 @@ def outcome() -> Column:
     )
 
 
-# Types whose aggregate buffers have a fixed width, so Spark can hash-aggregate them.
-FIXED_WIDTH_TYPES = (
-    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-    T.DateType, T.TimestampType, T.TimestampNTZType,
-)
-
-
-def _fixed_width(log: DataFrame, columns: list[str]) -> bool:
-    types = {f.name: f.dataType for f in log.schema.fields}
-    return all(isinstance(types[c], FIXED_WIDTH_TYPES) for c in columns)
-
-
 def first_per_key(log: DataFrame, keys: list[str], values: list[str], count_as: str | None = None) -> DataFrame:
     """The first row (smallest log_id) per key, whatever its content; null keys dropped.
 
     ``values`` are carried from the winning row.  ``count_as`` names an optional
-    column with the number of rows of each key.  When every value has a fixed
-    width (counts and times), each is taken with ``min_by(value, log_id)``:
-    log_id is unique, so all come from the same row, and Spark plans a hash
-    aggregate.  Otherwise the minimum of a struct led by log_id is taken,
-    which Spark plans as a sort-based aggregate.
+    column with the number of rows of each key.  Unpacked counts and times are
+    hash-aggregated; rows that carry text use a sort-based aggregate.
     """
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
-    rows = log.where(not_null).groupBy(*keys)
-    if _fixed_width(log, values):
-        return rows.agg(
-            F.min("log_id").alias("log_id"), *[F.min_by(c, "log_id").alias(c) for c in values], *counted
-        ).select(*keys, "log_id", *values, *([count_as] if count_as else []))
-    return rows.agg(F.min(F.struct("log_id", *values)).alias("_first"), *counted).select(
-        *keys, "_first.*", *([count_as] if count_as else []))
+    counted = {count_as: F.count(F.lit(1))} if count_as else {}
+    return values_of_min(log.where(not_null), keys, "log_id", values, counted)
 
 
 def provider_logs(attention_log: DataFrame, events_log: DataFrame) -> DataFrame:
@@ -117,8 +98,6 @@ def outcome_counts(attention_log: DataFrame, events_log: DataFrame) -> DataFrame
 
 def late_rows(attention_log: DataFrame, events_log: DataFrame, hours: float = 24.0) -> DataFrame:
     """Log rows stamped more than ``hours`` after their run started."""
-    from citepulse.functions.runs import run_time
-
     logs = provider_logs(attention_log, events_log)
     start = run_time(F.col("run_id"))
     lag = F.timestamp_diff("MICROSECOND", start, F.col("ts")) / F.lit(3.6e9)
