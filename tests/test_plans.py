@@ -48,3 +48,22 @@ def test_hot_key_keeps_one_first_row(spark):
     hot = first.where("pmid = 7").collect()
     assert [(r.log_id, r.resp) for r in hot] == [(0, "resp0")]
     assert first.count() == 2000
+
+
+def test_metrics_first_answers_are_hash_aggregated(spark, sf0001):
+    plan = metrics.article_metrics(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan and "SortAggregate" not in plan
+
+
+def test_hot_key_keeps_one_first_row_of_counts(spark):
+    # Made-up log of unpacked counts: one key holds a third of the rows (and row 7), with nulls among the values.
+    from citepulse.operators.logs import first_per_key
+
+    rows = [(i, "r", "p", 7 if i % 3 == 0 else i, None if i % 2 else i * 10) for i in range(3000)]
+    log = spark.createDataFrame(rows, "log_id long, run_id string, part string, pmid long, count long")
+    first = first_per_key(log.repartition(16), ["run_id", "part", "pmid"], ["count"], count_as="n")
+    assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
+    assert [(r.log_id, r["count"], r.n) for r in first.where("pmid = 7").collect()] == [(0, 0, 1001)]
+    # The first row's null value wins over later non-null ones.
+    assert [(r.log_id, r["count"]) for r in first.where("pmid = 1").collect()] == [(1, None)]
+    assert first.count() == 2000
