@@ -1,6 +1,7 @@
 """DuckDB SQL that states what the lookup and DOI-list jobs return, used to test them."""
 
 from citepulse.plans.articles_sql import ARTICLE_ROWS
+from citepulse.plans.cohorts_sql import COHORT_METADATA
 from citepulse.plans.metrics_sql import ATTENTION_UNPACKED, LOGS, source_count
 
 
@@ -108,3 +109,16 @@ SELECT 'events', q.record_id, q.run_id, q.part, q.pmid, q.doi,
        s.fetched_at
 FROM q LEFT JOIN events_source s ON q.doi = s.doi
 """
+
+# Per DOI list and cohort of the newest run: distinct list DOIs the cohort carries.
+DOI_LIST_COHORT_RECALL = "WITH cm AS (" + COHORT_METADATA + "), " + _ENTRIES + """
+, listed AS (SELECT DISTINCT list, doi FROM entries WHERE doi IS NOT NULL)
+, sizes AS (SELECT list, count(*) AS n_list_dois FROM listed GROUP BY list)
+, found AS (
+  SELECT l.list, c.cohort, count(DISTINCT l.doi) AS n_found
+  FROM listed l JOIN (SELECT DISTINCT cohort, doi FROM cm) c ON l.doi = c.doi
+  GROUP BY l.list, c.cohort
+)
+SELECT f.list, f.cohort, s.n_list_dois, f.n_found, f.n_found / s.n_list_dois AS recall
+FROM found f JOIN sizes s USING (list)
+"""
