@@ -27,6 +27,37 @@ RECOMMENDED_CONF = {
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+GIB = 1 << 30
+MIB = 1 << 20
+
+
+def sized_conf(input_bytes: int, total_cores: int, split_bytes: int = 256 * MIB,
+               shuffle_partition_bytes: int = 128 * MIB, shuffle_fraction: float = 0.05) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans are split at ``split_bytes`` of compressed Parquet; nested citation
+    records grow several times when decoded, so splits stay well below
+    executor memory per core.  The jobs prune columns, parse answers into a
+    few integers and combine map-side before each shuffle, so a shuffle moves
+    about ``shuffle_fraction`` of the input.  The initial shuffle partition
+    count lets that pass at ``shuffle_partition_bytes`` each, kept between two
+    and sixteen waves of the cluster's cores (more would multiply the shuffle
+    blocks for no gain).  Adaptive execution then coalesces partitions to the
+    advisory size from the real shuffle sizes and splits skewed partitions
+    over four times that size.
+    """
+    if input_bytes < 0 or total_cores < 1 or not 0 < shuffle_fraction <= 1:
+        raise ValueError("need input_bytes >= 0, total_cores >= 1 and 0 < shuffle_fraction <= 1")
+    wanted = -(-int(input_bytes * shuffle_fraction) // shuffle_partition_bytes)
+    initial = min(max(wanted, 2 * total_cores), 16 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * shuffle_partition_bytes),
+    }
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

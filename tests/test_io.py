@@ -124,3 +124,15 @@ def test_metrics_csv_accepts_alias_headers(spark):
         spark, root, ["pmid", "doi", "pub_year", "altmetric_id", "reddit_links_ced"],
         ["pmid", "altmetric_id", "reddit_links_ced"], [], {"reddit_links_ced": "reddit-links_ced"}).first()
     assert (got.pmid, got.altmetric_id, got.reddit_links_ced, got.pub_year) == (101, 9001, 3, "2017.0")
+
+
+def test_sized_conf_scales_with_the_input():
+    from citepulse.config import GIB, sized_conf
+
+    small = sized_conf(GIB, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    large = sized_conf(100 * 1024 * GIB, total_cores=8000)
+    # 5% of 100 TiB at 128 MiB per partition: 40,960, between 2 and 16 waves of 8,000 cores.
+    assert int(large["spark.sql.shuffle.partitions"]) == 40_960
+    assert sized_conf(100 * 1024 * GIB, total_cores=1000)["spark.sql.shuffle.partitions"] == "16000"
+    assert large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == large["spark.sql.shuffle.partitions"]
