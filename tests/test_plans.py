@@ -67,3 +67,42 @@ def test_hot_key_keeps_one_first_row_of_counts(spark):
     # The first row's null value wins over later non-null ones.
     assert [(r.log_id, r["count"]) for r in first.where("pmid = 1").collect()] == [(1, None)]
     assert first.count() == 2000
+
+
+def test_hot_and_null_article_keys_are_split_in_the_metrics_join(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from citepulse.operators import metrics as M
+    from citepulse.plans.metrics import mappings
+    from citepulse.sources.tables import read_table
+
+    small = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        # Made-up article rows: a third share one key, a third have no pmid and no doi.
+        n = 30000
+        hot = F.col("id") % 3 == 0
+        keyless = F.col("id") % 3 == 1
+        articles = spark.range(n).select(
+            F.col("id").alias("record_id"), F.lit("20251117_044521").alias("run_id"), F.lit("cardio1").alias("part"),
+            F.when(hot, F.lit(29999917)).when(~keyless, F.col("id")).cast("long").alias("pmid"),
+            F.when(~keyless, F.concat(F.lit("10.1/"), F.col("id").cast("string"))).alias("doi"),
+            F.lit("2020").alias("pub_year"))
+        rows = M.article_metrics(articles, read_table(spark, sf001, "attention_log"),
+                                 read_table(spark, sf001, "events_log"), mappings(spark, sf001))
+        assert len(rows.collect()) == n
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
