@@ -159,31 +159,31 @@ def top_articles_by_attention(spark: SparkSession, tables_dir: str, n: int = 10)
 def cohort_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct PMIDs shared by each pair of search parts in the newest run.
 
-    Parts come from the search configuration, so each pmid is reduced to one
-    membership flag per part and the pair counts are sums of flag products:
-    no self-join and no pairs emitted per pmid.
+    Each pmid is reduced to the sorted set of parts it occurs in (at most the
+    number of searches; duplicates are dropped map-side), and pmids are counted
+    per distinct set.  Pairs are expanded only once per distinct set, after
+    both aggregates, so no pair is emitted per record or per pmid and the work
+    per pmid does not grow with the square of the number of parts.
     """
-    found = searches(spark, tables_dir)
-    parts = sorted({s.part for s in found})
+    parts = sorted({s.part for s in searches(spark, tables_dir)})
     records = _records(spark, tables_dir)
     run = newest_run_id(records)
-    pairs = (
+    memberships = (
         records.where(F.col("run_id") == F.lit(run))
         .select("part", A.pmid().alias("pmid"))
         .where(F.col("pmid").isNotNull() & F.col("part").isin(parts))
+        .groupBy("pmid")
+        .agg(F.array_sort(F.collect_set("part")).alias("parts"))
+    )
+    per_set = memberships.groupBy("parts").agg(F.count(F.lit(1)).alias("n"))
+    s = F.col("parts")
+    pairs = F.flatten(F.transform(s, lambda a, i: F.transform(
+        F.slice(s, i + 2, F.size(s)), lambda b: F.struct(a.alias("part_a"), b.alias("part_b")))))
+    return (
+        per_set.select(F.explode(pairs).alias("_p"), "n")
+        .groupBy(F.col("_p.part_a").alias("part_a"), F.col("_p.part_b").alias("part_b"))
+        .agg(F.sum("n").cast("long").alias("n_shared"))
     )
-    flags = pairs.groupBy("pmid").agg(
-        *[F.max((F.col("part") == F.lit(p)).cast("long")).alias(f"_f{i}") for i, p in enumerate(parts)])
-    combos = [(i, j) for i in range(len(parts)) for j in range(i + 1, len(parts))]
-    if not combos:
-        return spark.createDataFrame([], "part_a string, part_b string, n_shared long")
-    totals = flags.agg(*[F.sum(F.col(f"_f{i}") * F.col(f"_f{j}")).alias(f"_p{i}_{j}") for i, j in combos])
-    stacked = F.inline(F.array(*[
-        F.struct(F.lit(parts[i]).alias("part_a"), F.lit(parts[j]).alias("part_b"),
-                 F.coalesce(F.col(f"_p{i}_{j}"), F.lit(0)).cast("long").alias("n_shared"))
-        for i, j in combos
-    ]))
-    return totals.select(stacked).where(F.col("n_shared") > 0)
 
 
 def approx_distinct_articles_per_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
