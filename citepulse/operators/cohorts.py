@@ -204,9 +204,25 @@ def part_lookup(searches: list[Search]) -> Column:
     return F.create_map(*entries)
 
 
-def with_cohort(rows: DataFrame, searches: list[Search], only_lists: bool = False) -> DataFrame:
-    """Attach cohort and part_no by the rows' part; rows of unknown parts are dropped."""
+# Up to this many parts are looked up in a literal map; a map lookup scans its
+# keys, so more parts are attached with a broadcast join instead.
+MAX_LITERAL_PARTS = 64
+
+
+def with_cohort(rows: DataFrame, searches: list[Search], only_lists: bool = False,
+                literal_limit: int = MAX_LITERAL_PARTS) -> DataFrame:
+    """Attach cohort and part_no by the rows' part; rows of unknown parts are dropped.
+
+    The search list is bounded (``MAX_SEARCHES``) when it is loaded, so the
+    broadcast side of the join for many parts has a proven size bound.
+    """
     chosen = [s for s in searches if s.part_no is not None] if only_lists else searches
+    if len(chosen) > literal_limit:
+        if len(chosen) > MAX_SEARCHES:
+            raise ValueError(f"more than {MAX_SEARCHES} searches")
+        table = rows.sparkSession.createDataFrame(
+            [(s.part, s.cohort, s.part_no) for s in chosen], "part string, cohort string, part_no int")
+        return rows.join(F.broadcast(table), "part").select(*rows.columns, "cohort", "part_no")
     info = part_lookup(chosen)[F.col("part")]
     return (
         rows.withColumn("_c", info)

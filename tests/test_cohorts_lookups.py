@@ -83,3 +83,20 @@ def test_word_join_agrees_with_compiled_searches(spark, sf001):
     a = sorted(map(tuple, compiled.collect()), key=str)
     b = sorted(map(tuple, joined.select(*compiled.columns).collect()), key=str)
     assert a == b and len(a) > 0
+
+
+def test_cohort_join_agrees_with_the_literal_lookup(spark, sf001):
+    from citepulse.plans import cohorts as plans
+    from citepulse.sources.tables import read_table
+
+    found = plans.searches(spark, sf001)
+    # Made-up rows of a part no search names, which both paths must drop.
+    rows = read_table(spark, sf001, "citation_records").select("record_id", "part").unionByName(
+        spark.createDataFrame([(-1, "no_such_part")], "record_id long, part string"))
+    for only_lists in (False, True):
+        literal = C.with_cohort(rows, found, only_lists)
+        joined = C.with_cohort(rows, found, only_lists, literal_limit=0)
+        assert literal.columns == joined.columns
+        a = sorted(map(tuple, literal.collect()), key=str)
+        b = sorted(map(tuple, joined.collect()), key=str)
+        assert a == b and len(a) > 0 and all(r[0] != -1 for r in a)
