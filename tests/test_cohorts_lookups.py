@@ -100,3 +100,18 @@ def test_cohort_join_agrees_with_the_literal_lookup(spark, sf001):
         a = sorted(map(tuple, literal.collect()), key=str)
         b = sorted(map(tuple, joined.collect()), key=str)
         assert a == b and len(a) > 0 and all(r[0] != -1 for r in a)
+
+
+def test_list_recall_matches_dois_exactly(spark):
+    from citepulse.operators.doi_lists import list_recall
+
+    # Made-up list lines: a repeated DOI, an upper-cased and a padded copy, a null.
+    entries = spark.createDataFrame(
+        [("a", "10.1/x"), ("a", "10.1/x"), ("a", "10.1/X"), ("a", " 10.1/y"), ("a", None), ("b", "10.1/y")],
+        "list string, doi string")
+    cohort_rows = spark.createDataFrame(
+        [("c1", "10.1/x"), ("c1", "10.1/x"), ("c1", "10.1/y"), ("c2", None), ("c2", "10.1/y")],
+        "cohort string, doi string")
+    got = {(r.list, r.cohort): (r.n_list_dois, r.n_found, r.recall)
+           for r in list_recall(entries, cohort_rows).collect()}
+    assert got == {("a", "c1"): (3, 1, 1 / 3), ("b", "c1"): (1, 1, 1.0), ("b", "c2"): (1, 1, 1.0)}
