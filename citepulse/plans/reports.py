@@ -11,6 +11,7 @@ from citepulse.operators import articles as A
 from citepulse.operators import cohorts as C
 from citepulse.operators import history as H
 from citepulse.operators import logs as L
+from citepulse.operators import metrics as M
 from citepulse.operators import quality as Q
 from citepulse.plans.cohorts import cohort_results_metadata, cohort_results_metrics, searches
 from citepulse.plans.metrics import article_metrics_for, mappings
@@ -273,3 +274,35 @@ def provider_disagreement_report(spark: SparkSession, tables_dir: str) -> DataFr
         .where(F.col("attention_count") != F.col("events_count"))
         .withColumn("gap", F.col("events_count") - F.col("attention_count"))
     )
+
+
+def top_journals_by_attention(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` journals per cohort of the newest run whose merged articles have the most tweeters.
+
+    The newest run is normalized once: its metrics carry the journal, are
+    merged per cohort, then summed per (cohort, journal).  The ranking window
+    runs over those aggregated rows, so a cohort's group is bounded by its
+    number of journals, and the top-k limit applies before the shuffle.
+    Articles without a journal are left out; journals whose articles have no
+    tweeter count rank last.
+    """
+    m = mappings(spark, tables_dir)
+    tw = m.alias_for(L.ATTENTION, TWEETERS)
+    records = _records(spark, tables_dir)
+    run = newest_run_id(records)
+    this_run = F.col("run_id") == F.lit(run)
+    rows = M.article_metrics(A.normalize_articles(records.where(this_run)),
+                             read_table(spark, tables_dir, ATTENTION_LOG).where(this_run),
+                             read_table(spark, tables_dir, EVENTS_LOG).where(this_run), m, carry=["journal"])
+    merged = C.cohort_results(rows.select("record_id", "part", "pmid", "journal", tw), searches(spark, tables_dir))
+    per_journal = (
+        merged.where(F.col("journal").isNotNull())
+        .groupBy("cohort", "journal")
+        .agg(F.count(F.lit(1)).alias("n_articles"), F.sum(tw).alias("tweeters"))
+    )
+    w = Window.partitionBy("cohort").orderBy(F.col("tweeters").desc_nulls_last(), "journal")
+    return (
+        per_journal.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("cohort", "rank", "journal", "n_articles", "tweeters")
+    )

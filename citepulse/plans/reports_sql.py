@@ -111,3 +111,16 @@ PROVIDER_DISAGREEMENTS = METRIC_ROWS + ", " + NEWEST_RUN + """
 )
 SELECT *, events_count - attention_count AS gap FROM pairs WHERE attention_count <> events_count
 """
+
+# The ten journals per cohort of the newest run with the most tweeters.
+TOP_JOURNALS = "WITH cm AS (" + COHORT_METRICS + "), j AS (" + ARTICLE_ROWS + """
+SELECT record_id, journal FROM articles
+), per_journal AS (
+  SELECT cm.cohort, j.journal, count(*) AS n_articles, sum(cm.twitter_am) AS tweeters
+  FROM cm JOIN j USING (record_id) WHERE j.journal IS NOT NULL GROUP BY cm.cohort, j.journal
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY tweeters DESC NULLS LAST, journal) AS rank
+  FROM per_journal
+)
+SELECT cohort, rank::INT AS rank, journal, n_articles, tweeters FROM ranked WHERE rank <= 10
+"""

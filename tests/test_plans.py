@@ -10,7 +10,8 @@ JOBS = [
     cohorts.cohort_results_metadata, cohorts.cohort_results_metrics, lookups.lookup_events_by_doi,
     lookups.doi_list_metrics, lookups.resume_lookups, pipelines.scan_citations_xml, pipelines.article_report,
     reports.cohort_overlap, reports.dedup_citation_deliveries, reports.top_articles_by_attention,
-    reports.metrics_change_between_runs, reports.events_source_coverage,
+    reports.metrics_change_between_runs, reports.events_source_coverage, reports.top_journals_by_attention,
+    reports.mesh_term_frequency, lookups.doi_list_cohort_recall,
 ]
 
 
@@ -26,8 +27,10 @@ def test_scan_prunes_nested_columns(spark, sf0001):
     assert "AbstractText" not in plan and "MeshHeading" not in plan
 
 
-def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
-    plan = reports.top_articles_by_attention(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [reports.top_articles_by_attention, reports.top_journals_by_attention],
+                         ids=lambda j: j.__name__)
+def test_top_k_is_limited_before_the_shuffle(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
 
 
