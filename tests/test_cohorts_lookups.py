@@ -115,3 +115,18 @@ def test_list_recall_matches_dois_exactly(spark):
     got = {(r.list, r.cohort): (r.n_list_dois, r.n_found, r.recall)
            for r in list_recall(entries, cohort_rows).collect()}
     assert got == {("a", "c1"): (3, 1, 1 / 3), ("b", "c1"): (1, 1, 1.0), ("b", "c2"): (1, 1, 1.0)}
+
+
+def test_cohort_results_merge_rules_on_odd_rows(spark):
+    searches = [C.Search("solo", None, ("a",), (), None),
+                C.Search("multi", 1, ("a",), (), None), C.Search("multi", 2, ("b",), (), None)]
+    # Made-up article rows: repeated and null pmids in both kinds of cohort, and an unknown part.
+    rows = spark.createDataFrame([
+        (1, "solo", 5), (2, "solo", 5), (3, "solo", None), (4, "solo", None),
+        (10, "multi2", 5), (11, "multi1", 5), (12, "multi1", 5),
+        (13, "multi2", None), (14, "multi1", None), (15, "multi2", 6),
+        (20, "other", 5),
+    ], "record_id long, part string, pmid long")
+    got = sorted((r.cohort, r.record_id) for r in C.cohort_results(rows, searches).collect())
+    assert got == [("multi", 11), ("multi", 14), ("multi", 15),
+                   ("solo", 1), ("solo", 2), ("solo", 3), ("solo", 4)]
