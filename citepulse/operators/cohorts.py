@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citepulse.functions.text import lower_words
+from citepulse.functions.text import NON_WORD, lower_words
 from citepulse.operators.articles import is_article
 
 # Upper bound for a search table; it is configuration, read to the driver.
@@ -103,9 +103,14 @@ def search_predicate(s: Search, words: Column) -> Column:
 
 
 def searched_words(searches: list[Search]) -> Column:
-    """The record's words that some search names: one hash pass over the text."""
-    vocabulary = sorted({w.lower() for s in searches for w in s.all_words + s.none_words})
-    return F.array_intersect(lower_words(search_text()), _string_array(vocabulary))
+    """The record's words that some search names: one hash pass over the text.
+
+    The intersection yields each word once, so the text's words need no
+    separate de-duplication; the empty string is never a word, so it is kept
+    out of the vocabulary instead of filtered out of every text.
+    """
+    vocabulary = sorted({w.lower() for s in searches for w in s.all_words + s.none_words} - {""})
+    return F.array_intersect(F.split(F.lower(search_text()), NON_WORD), _string_array(vocabulary))
 
 
 def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | None = None,
