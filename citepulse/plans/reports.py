@@ -23,6 +23,9 @@ WIKIPEDIA_ATTENTION = "cited_by_wikipedia_count"
 TWITTER_SOURCE = "twitter"
 WIKIPEDIA_SOURCE = "wikipedia"
 
+# Merges between two compactions of the keyed table's (pmid, run time) keys.
+KEY_COMPACTION_INTERVAL = 8
+
 # Counts that both providers report, as (metric, attention field, events source).
 SHARED_COUNTS = [
     ("twitter", "cited_by_tweeters_count", "twitter"),
@@ -90,9 +93,17 @@ def metrics_change_between_runs(spark: SparkSession, tables_dir: str) -> DataFra
 def upsert_current_metrics(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Apply each run's metrics, oldest first, as a merge into a table keyed by pmid.
 
-    Each run's rows come from a table partitioned by run (partition pruning);
-    each merge result is written as a new version and read back, which bounds
-    the lineage.  The newest run is replayed at the end: a no-op by design.
+    The table is kept merge-on-read: each merge writes, as a new version, only
+    the run's rows that win (pmids the table lacks or holds from an older
+    run).  Winners are decided against the table's keys, a narrow table of
+    (pmid, run time) stored every ``KEY_COMPACTION_INTERVAL`` merges, plus the
+    keys of the versions written since.  A merge thus reads two columns per
+    pmid and writes only its own run's winners, instead of rewriting the
+    whole table.  Each run's rows come from a table partitioned
+    by run (partition pruning), and every version is read back from storage,
+    which bounds the lineage.  The newest run is replayed at the end: its
+    version is empty by design.  The result resolves the versions: per pmid,
+    the row of its newest run.
     """
     m = mappings(spark, tables_dir)
     out = out or new_work_dir(spark, "current-metrics")
@@ -110,13 +121,23 @@ def upsert_current_metrics(spark: SparkSession, tables_dir: str, out: str | None
     runs = [r.run_id for r in by_run.select("run_id").distinct()
             .where(run_time(F.col("run_id")).isNotNull()).orderBy(run_time(F.col("run_id"))).collect()]
     columns = ["pmid", "run_id", "record_id", "altmetric_id", *cols.keys()]
-    state = None
+    def read_versions(paths: list[str]) -> DataFrame:
+        # Version folders named one by one: each is complete and never changes.
+        return spark.read.option("basePath", f"{out}/versions").parquet(*paths)
+
+    written: list[str] = []
+    keys = None  # the stored key table, compacted every KEY_COMPACTION_INTERVAL merges
+    recent: list[str] = []  # versions written since
     for i, run in enumerate(runs + runs[-1:]):
+        stored = H.merge_keys(keys, read_versions(recent)) if recent else keys
         incoming = by_run.where(F.col("run_id") == F.lit(run)).select(*columns)
-        merged = H.merge_run(state, incoming).select(*columns)
-        merged.write.mode("overwrite").parquet(f"{out}/state/v{i:05d}")
-        state = spark.read.parquet(f"{out}/state/v{i:05d}")
-    return state
+        written.append(f"{out}/versions/v={i:05d}")
+        recent.append(written[-1])
+        H.winning_rows(stored, incoming).write.mode("overwrite").parquet(written[-1])
+        if len(recent) == KEY_COMPACTION_INTERVAL:
+            H.merge_keys(keys, read_versions(recent)).write.mode("overwrite").parquet(f"{out}/keys/k={i:05d}")
+            keys, recent = spark.read.parquet(f"{out}/keys/k={i:05d}"), []
+    return H.resolve(read_versions(written).select(*columns)).select(*columns)
 
 
 def mesh_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
