@@ -84,3 +84,20 @@ def test_first_row_is_independent_of_partitioning(spark):
     a = first_per_key(log, ["pmid"], ["resp"]).collect()
     b = first_per_key(log.repartition(3), ["pmid"], ["resp"]).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_stream_reader_before_any_batch_gives_null_metrics(spark):
+    from citepulse.config import new_work_dir
+    from citepulse.operators.metrics import FieldMappings
+    from citepulse.streaming import metrics as SM
+
+    m = FieldMappings.of({"twitter_am": "cited_by_tweeters_count"}, {"reddit-links_ced": "reddit-links"})
+    # Made-up article rows, one without keys.
+    articles = spark.createDataFrame([(1, "r", "p", 5, "10.1/a"), (2, "r", "p", None, None)],
+                                     "record_id long, run_id string, part string, pmid long, doi string")
+    got = SM.read_article_metrics(spark, articles, m, new_work_dir(spark, "no-batches"))
+    assert got.columns == ["record_id", "pmid", "doi", "altmetric_id", "altmetric_queried", "paperbuzz_queried",
+                           "twitter_am", "reddit_links_ced"]
+    assert dict(got.dtypes)["altmetric_queried"] == "timestamp_ntz" and dict(got.dtypes)["twitter_am"] == "bigint"
+    rows = sorted(got.collect())
+    assert [r.record_id for r in rows] == [1, 2] and all(r.twitter_am is None for r in rows)
