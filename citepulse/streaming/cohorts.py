@@ -26,7 +26,8 @@ def cohort_members(articles: DataFrame, searches: list[C.Search]) -> DataFrame:
 
 def run_cohort_results(spark: SparkSession, articles: DataFrame, run_id: str, searches: list[C.Search],
                        m: M.FieldMappings, attention_landing: str, events_landing: str,
-                       checkpoint: str, out: str, files_per_batch: int = 1) -> StreamingQuery:
+                       checkpoint: str, out: str, files_per_batch: int = 1,
+                       interval: str | None = None) -> StreamingQuery:
     """Store the members of ``run_id``'s cohorts, then process the logs that have landed.
 
     ``articles`` are normalized article rows (record_id, run_id, part, pmid,
@@ -37,7 +38,7 @@ def run_cohort_results(spark: SparkSession, articles: DataFrame, run_id: str, se
     cohort_members(newest, searches).write.mode("overwrite").parquet(f"{out}/members")
     return SM.run_article_metrics(spark, newest.select("record_id", "run_id", "part", "pmid", "doi"), m,
                                   attention_landing, events_landing, checkpoint, out,
-                                  files_per_batch, run_id=run_id)
+                                  files_per_batch, run_id=run_id, interval=interval)
 
 
 def read_cohort_results(spark: SparkSession, articles: DataFrame, run_id: str, m: M.FieldMappings,

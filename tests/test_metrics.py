@@ -101,3 +101,25 @@ def test_stream_reader_before_any_batch_gives_null_metrics(spark):
     assert dict(got.dtypes)["altmetric_queried"] == "timestamp_ntz" and dict(got.dtypes)["twitter_am"] == "bigint"
     rows = sorted(got.collect())
     assert [r.record_id for r in rows] == [1, 2] and all(r.twitter_am is None for r in rows)
+
+
+def test_first_responses_stream_continuously_with_an_interval(spark, sf0001):
+    from citepulse.config import new_work_dir
+    from citepulse.operators.logs import first_response_per_key
+    from citepulse.sources.tables import read_table
+    from citepulse.streaming import logs as S
+
+    root = new_work_dir(spark, "continuous")
+    att, ev = read_table(spark, sf0001, "attention_log"), read_table(spark, sf0001, "events_log")
+    att.write.parquet(f"{root}/attention")
+    ev.write.parquet(f"{root}/events")
+    query = S.run_first_responses(spark, f"{root}/attention", f"{root}/events", f"{root}/ckpt", f"{root}/sink",
+                                  files_per_batch=10, interval="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = S.read_first_responses(spark, f"{root}/sink")
+    expected = first_response_per_key(att, ev).drop("n_rows")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
