@@ -136,3 +136,14 @@ def test_sized_conf_scales_with_the_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 40_960
     assert sized_conf(100 * 1024 * GIB, total_cores=1000)["spark.sql.shuffle.partitions"] == "16000"
     assert large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == large["spark.sql.shuffle.partitions"]
+
+
+def test_sized_conf_rejects_impossible_inputs():
+    import pytest
+
+    from citepulse.config import sized_conf
+
+    for kwargs in ({"input_bytes": -1, "total_cores": 8}, {"input_bytes": 1, "total_cores": 0},
+                   {"input_bytes": 1, "total_cores": 8, "shuffle_fraction": 0}):
+        with pytest.raises(ValueError):
+            sized_conf(**kwargs)
