@@ -6,5 +6,7 @@ row that arrives late still counts) and writes the changed keys of every
 micro-batch with ``foreachBatch`` into a batch-keyed table.  A micro-batch
 that is retried after a failure overwrites its own folder, so the sink is
 idempotent, and the checkpoint lets a stopped job resume without losing or
-repeating rows.  Readers compact that table into the current answer.
+repeating rows.  A job either processes what has landed and stops (for
+scheduled runs) or, given an interval, keeps running with a processing-time
+trigger.  Readers compact that table into the current answer.
 """
