@@ -12,11 +12,15 @@ Null and empty texts hold only the end id.
 
 from __future__ import annotations
 
+import json
+import re
+import struct
 from collections import deque
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -25,49 +29,68 @@ END_ID = 0
 SENTENCE_COST = 12  # in tokens of padding
 BREAK_COST = 48
 STRETCH = 1 << 19
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+
+# How byte-level BPE tokenizers cut a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPACES = re.compile(r"\s(?: |\Z)")
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+def byte_of_character() -> dict[str, int]:
+    """Vocabularies of byte-level tokenizers write printable bytes as themselves, others from character 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
+
+
+class WordIds(dict):
+    """The ids, as little-endian 32-bit numbers, of words that follow a space; found once, then remembered."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        super().__init__()
+        self.encoding = encoding
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = as_bytes(self.encoding.encode_ordinary(" " + word))
+        return found
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
-    """Token ids of texts.
+    """Token ids of texts, by the vocabulary of a byte-level BPE tokenizer file.
 
-    Before a single space that follows a word, the tokenizer always splits, so
-    texts are encoded by such chunks, and chunks seen before come from a cache.
+    Its merges rank as their ids do, so the vocabulary alone gives the same
+    ids as the file's own tokenizer, and several times faster.  Before a single
+    space that follows a word the tokenizer always splits, so words are encoded
+    once and then remembered.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        words = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.closes = np.zeros(max(words.values()) + 1, bool)
-        for word, k in words.items():
-            self.closes[k] = word.rstrip('"\')*')[-1:] in (".", "!", "?", "Ċ")  # Ċ stands for a line feed
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        split = [self.chunks(text) for text in texts]
-        new = list({chunk for chunks in split for chunk in chunks if chunk not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list({chunk for chunks in split for chunk in chunks})
-        for first in range(0, len(new), 4096):
-            part = new[first : first + 4096]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        if "" in rest or any(word[-1:].isspace() for word in (first, *rest)):
-            return [text] if text else []
-        return ([first] if first else []) + [" " + word for word in rest]
+        with open(tokenizer_file, encoding="utf-8") as file:
+            found = json.load(file)
+        special = {token["content"] for token in found.get("added_tokens", ())}
+        of = byte_of_character()
+        ranks = {bytes(map(of.__getitem__, word)): k for word, k in found["model"]["vocab"].items() if word not in special}
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.words = WordIds(self.encoding)
+        self.closes = np.zeros(max(found["model"]["vocab"].values()) + 1, bool)
+        for word, k in ranks.items():
+            self.closes[k] = word.rstrip(b"\"')*")[-1:] in (b".", b"!", b"?", b"\n")
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers."""
+        if _SPACES.search(text) or text[:1] == " ":
+            return as_bytes(self.encoding.encode_ordinary(text))
+        first, *words = text.split(" ")
+        return as_bytes(self.encoding.encode_ordinary(first)) + b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -186,7 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 names, texts = part.column("doc_id").to_pylist(), part.column("text").to_pylist()
-                for doc_id, ids in zip(names, encode.encode([text or "" for text in texts])):
+                for doc_id, ids in zip(names, (encode.encode(text or "") for text in texts)):
                     packer.docs.append((doc_id, len(ids) // 4 + 1, 0))
                     waiting += [ids, end]
                     size += len(ids) // 4 + 1
