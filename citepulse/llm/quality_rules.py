@@ -13,6 +13,7 @@ null language are judged like all others but shape no reference.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -114,12 +115,15 @@ def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[
     return {row["lang"]: (share(row, "classes"), share(row, "words")) for row in rows}
 
 
-def divergence(counts: Column, total: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon divergence, in bits, of a histogram of counts from reference shares."""
-    part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(F.lit(0.0))
-    each = F.zip_with(counts, F.array(*map(F.lit, reference)), lambda n, q: let(
-        n / total, lambda p: (part(p, (p + q) / 2) + part(q, (p + q) / 2)) / 2))
-    return F.aggregate(each, F.lit(0.0), lambda a, x: a + x)
+def divergence(shares: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon divergence, in bits, of a histogram's shares from reference shares.
+
+    With h(x) = x log2 x it is 1 + (sum h(p) + sum h(q) - sum h(p + q)) / 2.
+    """
+    h = lambda x: x * F.log2(F.greatest(x, F.lit(1e-300)))
+    each = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: h(p) - h(p + q))
+    constant = sum(q * math.log2(q) for q in reference if q > 0)
+    return F.aggregate(each, F.lit(2.0 + constant), lambda a, x: a + x) / 2
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -127,8 +131,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     counts = staged(document_counts(docs), "rule-counts")
     references = language_references(counts)
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    nearest = lambda k, name: F.least(*[divergence(F.col(name), F.greatest(F.aggregate(
-        name, F.lit(0).cast("long"), lambda a, n: a + n), F.lit(1)), r[k]) for r in references.values()], F.lit(1.0), F.lit(1.0))
+    total = lambda name: F.greatest(F.aggregate(name, F.lit(0).cast("long"), lambda a, n: a + n), F.lit(1))
+    shares = lambda name: let(total(name), lambda n: F.transform(name, lambda x: x / n))
+    nearest = lambda k, name: let(shares(name), lambda p: F.least(
+        *[divergence(p, r[k]) for r in references.values()], F.lit(1.0), F.lit(1.0)))
     judged = counts.withColumns({
         "base_failed": base, "class_divergence": nearest(0, "classes"), "word_divergence": nearest(1, "words")})
     allowed = lambda most, more: most + more / F.greatest(F.col("n_words"), F.lit(1))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citepulse.llm import html_text, licences, mixing, packing, quality_rules
+from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, quality_rules
 from citepulse.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -48,3 +48,8 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """The known licences that each document states."""
     return licences.find_licences(read_table(spark, tables, "documents"), licences.known_licences(spark))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by two-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), shingle_words=2)
