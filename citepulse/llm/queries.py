@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, quality_rules
+from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, quality_rules, vector_search
 from citepulse.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -53,3 +53,9 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by two-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), shingle_words=2)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, tables, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), wanted=20)
