@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, quality_rules, vector_search
+from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, quality_model, quality_rules, vector_search
 from citepulse.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -59,3 +59,11 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = read_table(spark, tables, "embeddings")
     return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), wanted=20)
+
+
+def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, tables, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_model.score_documents(read_table(spark, tables, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
