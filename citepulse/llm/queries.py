@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, quality_model, quality_rules, vector_search
+from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, vector_search
 from citepulse.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -67,3 +67,11 @@ def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_table(spark, tables, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
     scores = quality_model.score_documents(read_table(spark, tables, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the strict rules find."""
+    found = personal_data.personal_spans(read_table(spark, tables, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.RULES), F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.written(F.col("spans")).alias("spans"))
