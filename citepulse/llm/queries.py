@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citepulse.llm import html_text, licences, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, vector_search
+from citepulse.llm import html_text, licences, line_dedup, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, vector_search
 from citepulse.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -75,3 +75,9 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.RULES), F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
                         personal_data.written(F.col("spans")).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return line_dedup.without_repeats(docs).select("doc_id", "text", "removed", F.size("removed").alias("n_removed"))
