@@ -6,9 +6,11 @@ only lines that share such a word are compared, if their lengths, the places of
 the shared word and a 128-bit outline of the sets allow the similarity.  What is
 left is verified on the full sets.
 
-Lines of equal sets count as one.  Lines are first compared with the earliest one
-that shares a rare word; only those that this does not settle are compared with
-the others, so large groups of copies cost no more than their number.
+Lines of equal sets count as one.  A line needs only one earlier match, so it is
+first paired with the earliest line that it may match for each rare word.  Only
+lines whose pairs all fail are compared with every other candidate, so large
+groups of copies cost no more than their number.  Lines that share a word too
+frequent for one task are met by joins that Spark can split.
 
 A line is removed if any earlier line, by document id and then by place, matches
 it.  Lines of fewer than five different words stay.  Null texts stay null, and
@@ -19,7 +21,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citepulse.llm.staging import staged
@@ -27,130 +30,223 @@ from citepulse.llm.words import hashed_words, mixed, slices, span_hashes, text_b
 
 PERCENT = 80
 MIN_WORDS = 5
-BUCKETS, PART = 1 << 19, 1 << 13
+BUCKET_BITS, PART = 22, 1 << 14
+FREQUENT = 1 << 17  # occurrences from which a word's lines may be too many for one task
+TOGETHER = 1 << 17  # rows that are compared at a time
+SMALL = 2_000_000  # keys of 8 bytes that may be broadcast
+
+
+def buckets(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often words occur over all documents, by hash bucket: a table of fixed size."""
+    n_parts = (1 << BUCKET_BITS) // PART
 
     def counted(batches):
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for part in slices(batch):
-                words, _ = hashed_words(part.column("text"))
-                total += np.bincount((words % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(BUCKETS // PART), pa.int32()), pa.array(
-                [part.astype("<i8").tobytes() for part in total.reshape(-1, PART)], pa.binary())], names=["part", "counts"])
+                np.add.at(total, buckets(hashed_words(part.column("text"))[0]), 1)
+        found = total.reshape(-1, PART)
+        some = np.flatnonzero(found.any(axis=1))
+        group = TaskContext.get().partitionId() % 256
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(some, pa.int32()), pa.array(np.full(len(some), group), pa.int32()), pa.array([found[k].tobytes() for k in some], pa.binary())],
+            names=["part", "group", "counts"])
 
     def summed(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts.as_py(), "<i8") for counts in table.column("counts"))
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "part int, counts binary"
-    out = np.zeros((BUCKETS // PART, PART), np.int64)
-    for row in docs.select("text").mapInArrow(counted, schema).groupBy("part").applyInArrow(summed, schema).collect():
-        out[row["part"]] = np.frombuffer(row["counts"], "<i8")
+        total = np.zeros(PART, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.int64)
+        return pa.table({"part": table.column("part")[:1], "group": table.column("group")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part int, group int, counts binary"
+    sums = docs.select("text").mapInArrow(counted, schema).groupBy("part", "group").applyInArrow(summed, schema)
+    out = np.zeros((n_parts, PART), np.int64)
+    for row in sums.groupBy("part").applyInArrow(summed, schema).toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["counts"], np.int64)
     return out.ravel()
 
 
-def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each line of enough words: its place, a digest and an outline of its set, and its words, rarest first."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 1 << 30).astype(np.int32))  # 2 MB
+def rarity_levels(counts: np.ndarray) -> np.ndarray:
+    """A byte for each bucket: 0 for a word that occurs once, and more for more frequent ones."""
+    return np.minimum(255, np.ceil(4 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
+
+
+def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequent: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """The lines with enough different words, and the columns that describe their sets.
+
+    ``line`` numbers the line of each word, ascending from 0 and below 2**24.
+    A word is 32 bits of its hash, the last of which marks frequent words.
+    """
+    level = levels[buckets(words)].astype(np.uint64)
+    short = (words & np.uint64(0xFFFFFFFE)) | (level >= np.uint64(4 * np.log2(frequent)))
+    keys = np.sort((line.astype(np.uint64) << np.uint64(40)) | (level << np.uint64(32)) | short)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+    of = (keys >> np.uint64(40)).astype(np.int64)
+    n = np.bincount(of)
+    keys, of = keys[n[of] >= MIN_WORDS], of[n[of] >= MIN_WORDS]
+    lines = np.flatnonzero(n >= MIN_WORDS)
+    if not len(lines):
+        return lines, []
+    n = n[lines]
+    ends = np.cumsum(n)
+    starts = ends - n
+    short = keys & np.uint64(0xFFFFFFFF)
+    spread = mixed(short + np.uint64(1))
+    bit = np.uint64(1) << (spread & np.uint64(63))
+    upper = (spread & np.uint64(64)) > 0
+    parity = lambda half: pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64))
+    place = np.arange(len(keys)) - np.repeat(starts, n)
+    rare = (place < np.repeat(n - -(-n * PERCENT // 100) + 1, n)) & ((keys >> np.uint64(32) & np.uint64(255)) > 0)
+    bounds = lambda ends: pa.array(np.append(0, ends), pa.int32())
+    return lines, [
+        pa.array(n, pa.int32()), pa.array(np.add.reduceat(mixed(spread), starts).view(np.int64)), parity(~upper), parity(upper),
+        pa.ListArray.from_arrays(bounds(np.cumsum(rare)[ends - 1]), pa.array((place[rare] << 32) | short[rare].astype(np.int64))),
+        pa.ListArray.from_arrays(bounds(ends), pa.array(short.astype(np.uint32).view(np.int32))),
+    ]
+
+
+def line_sets(docs: DataFrame, counts: np.ndarray, frequent: int) -> DataFrame:
+    """Each line of enough words: its place, and the size, digest, outline, rarest words and all words of its set.
+
+    An item of ``rare`` has the word in its lower 32 bits and the word's place in the upper ones.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rarity_levels(counts))  # 4 MB
 
     def split(batches):
-        rarity = shared.value
         for batch in batches:
-            for part in slices(batch):
-                ids = part.column("doc_id").to_pylist()
+            for part in slices(batch.filter(batch.column("doc_id").is_valid())):
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends = word_spans(data, offsets)
                 words = span_hashes(data, starts, ends)
                 breaks = np.flatnonzero(data == 10)
                 firsts = np.union1d(offsets[:-1], breaks + 1)
                 at = np.searchsorted(starts, np.append(firsts, len(data)))
-                of = np.searchsorted(offsets, firsts, "right") - 1
-                number = np.searchsorted(breaks, firsts) - np.searchsorted(breaks, offsets)[np.minimum(of, len(ids))]
-                rows = []
-                for k in np.flatnonzero(np.diff(at) >= MIN_WORDS):
-                    own = np.unique(words[at[k] : at[k + 1]])
-                    if len(own) < MIN_WORDS or ids[of[k]] is None:
-                        continue
-                    own = own[np.argsort(rarity[(own % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")]
-                    bits = np.zeros(128, np.uint8)
-                    bits[(own >> np.uint64(57)).astype(np.int64)] = 1
-                    low, high = np.packbits(bits).view(np.int64)
-                    digest = int(mixed(own).sum(dtype=np.uint64).astype(np.int64))
-                    rows.append((ids[of[k]], int(number[k]), len(own), digest, int(low), int(high), (own >> np.uint64(20)).astype(np.uint32).view(np.int32)))
-                if rows:
-                    columns = list(zip(*rows))
-                    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values, kind) for values, kind in zip(columns, kinds)],
-                        names=["doc_id", "line", "n", "digest", "low", "high", "words"])
+                full = np.flatnonzero(np.diff(at) >= MIN_WORDS)
+                for first in range(0, len(full), 1 << 20):
+                    here = full[first : first + (1 << 20)]
+                    size = at[here + 1] - at[here]
+                    chosen = np.arange(size.sum()) + np.repeat(at[here] - (np.cumsum(size) - size), size)
+                    lines, columns = sets_of_lines(words[chosen], np.repeat(np.arange(len(here)), size), shared.value, frequent)
+                    if len(lines):
+                        begin = firsts[here[lines]]
+                        doc = np.searchsorted(offsets, begin, "right") - 1
+                        number = np.searchsorted(breaks, begin) - np.searchsorted(breaks, offsets[doc])
+                        yield pa.RecordBatch.from_arrays(
+                            [part.column("doc_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
+                            names=["doc_id", "line", "n", "digest", "low", "high", "rare", "words"])
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
-        split, "doc_id long, line int, n int, digest long, low long, high long, words array<int>")
-
-
-def needed(a: Column, b: Column) -> Column:
-    """The overlap that sets of these sizes need."""
-    return F.ceil((a + b) * PERCENT / (100 + PERCENT))
+        split, "doc_id long, line int, n int, digest long, low long, high long, rare array<long>, words array<int>")
+
+
+def first_matches(batches):
+    """Pair each row with the first earlier row of its word that it may match.
+
+    Rows come sorted by word and place, so all rows of a word follow each other.
+    """
+    names = ("word", "n", "k", "low", "high", "digest")
+
+    def matched(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        word, n, k, low, high, digest = (rows[name] for name in names)
+        new = np.append(True, word[1:] != word[:-1])
+        start = np.flatnonzero(new)[np.cumsum(new) - 1]
+        open_, step, found = np.flatnonzero(~new), 0, []
+        while len(open_):
+            other = start[open_] + step
+            need = -(-(n[open_] + n[other]) * PERCENT // (100 + PERCENT))
+            good = np.minimum(n[open_] - k[open_], n[other] - k[other]) >= need
+            x, y = open_[good], other[good]
+            differ = np.bitwise_count((low[x] ^ low[y]).view(np.uint64)).astype(np.int64) + np.bitwise_count((high[x] ^ high[y]).view(np.uint64))
+            near = differ <= n[x] + n[y] - 2 * need[good]
+            found.append(np.stack([digest[x[near]], digest[y[near]]]))
+            good[good] = near
+            step += 1
+            open_ = open_[~good & (start[open_] + step < open_)]
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["later", "earlier"])
+
+    waiting: list[dict[str, np.ndarray]] = []
+    size = 0
+    for batch in batches:
+        waiting.append({name: batch.column(name).to_numpy().astype(np.int64) for name in names})
+        size += len(batch)
+        if size >= TOGETHER and len(batch):
+            rows = {name: np.concatenate([part[name] for part in waiting]) for name in names}
+            whole = int(np.searchsorted(rows["word"], rows["word"][-1]))
+            yield matched({name: values[:whole] for name, values in rows.items()})
+            waiting, size = [{name: values[whole:] for name, values in rows.items()}], size - whole
+    if size:
+        yield matched({name: np.concatenate([part[name] for part in waiting]) for name in names})
 
 
 def possible(x: str, y: str) -> Column:
-    """Whether two lines that share the word at their places ``k`` can be similar enough."""
+    """Whether two lines that share the word at their places ``k``, and none before it, can be similar enough."""
     c = lambda side, name: F.col(f"{side}.{name}")
-    most = F.least(c(x, "n") - c(x, "k"), c(y, "n") - c(y, "k"))
     differ = F.bit_count(c(x, "low").bitwiseXOR(c(y, "low"))) + F.bit_count(c(x, "high").bitwiseXOR(c(y, "high")))
-    need = needed(c(x, "n"), c(y, "n"))
-    lengths = (100 * c(x, "n") >= PERCENT * c(y, "n")) & (100 * c(y, "n") >= PERCENT * c(x, "n"))
-    # ``k`` is the place of the first shared word, as other pairs of places only repeat a pair.
-    return lengths & (most + F.least(c(x, "k"), c(y, "k")) >= need) & (2 * need <= c(x, "n") + c(y, "n") - differ)
+    need = F.ceil((c(x, "n") + c(y, "n")) * PERCENT / (100 + PERCENT))
+    return (F.least(c(x, "n") - c(x, "k"), c(y, "n") - c(y, "k")) >= need) & (2 * need <= c(x, "n") + c(y, "n") - differ)
+
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` is among the stored ``keys``, which are broadcast only if they are few."""
+    return rows.join(F.broadcast(keys) if keys.count() <= SMALL else keys, "digest", "left_semi")
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The digests of the pairs' later lines whose full sets are similar enough to the earlier one's."""
+
+def similar(pairs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The pairs of digests whose full sets are similar enough."""
+    pairs = staged(pairs.distinct(), "line-pairs")
+    ends = staged(pairs.select(F.explode(F.array("later", "earlier")).alias("digest")).distinct(), "paired-lines")
+    places = among(firsts.select("digest", "first.*"), ends)
+    sets = among(lines.select("digest", "doc_id", "line", "words"), ends).join(places, ["digest", "doc_id", "line"])
+    sets = staged(sets.select("digest", "words").dropDuplicates(["digest"]), "line-sets")
     side = lambda name: sets.select(F.col("digest").alias(name), F.col("words").alias(f"{name}_words"))
     both = F.size(F.array_intersect("later_words", "earlier_words"))
     total = F.size("later_words") + F.size("earlier_words")
     return pairs.join(side("later"), "later").join(side("earlier"), "earlier").filter(
-        100 * both >= PERCENT * (total - both)).select(F.col("later").alias("digest")).distinct()
+        100 * both >= PERCENT * (total - both)).select("later", "earlier")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     """``doc_id`` and the sorted numbers of its lines that nearly repeat an earlier one, from 0."""
-    lines = staged(line_sets(docs, word_counts(docs)), "lines")
-    first = F.min(F.struct("doc_id", "line")).alias("first")
-    firsts = staged(lines.groupBy("digest").agg(first, F.count("*").alias("copies")), "first-lines")
+    lines = staged(line_sets(docs, word_counts(docs), frequent), "lines")
     place = F.struct("doc_id", "line")
-    sets = lines.join(firsts.select("digest", "first"), "digest").filter(place == F.col("first")).dropDuplicates(["digest"])
-    sets = staged(sets.select("digest", "first", "n", "low", "high", "words"), "line-sets")
-
-    prefix = F.expr(f"slice(words, 1, cast(n - ceil(n * {PERCENT} / 100) + 1 as int))")
-    rare = sets.select("digest", "first", "n", "low", "high", F.posexplode(prefix).alias("k", "word"))
-    shared = Window.partitionBy("word")
-    one = F.struct("first", "digest", "n", "low", "high", "k")
-    rare = rare.withColumns({"one": one, "earliest": F.min(one).over(shared), "latest": F.max("first").over(shared)})
-    rare = staged(rare.filter("earliest.first < latest").select("word", "one", "earliest"), "rare-words")
-
-    stars = rare.filter((F.col("one.first") > F.col("earliest.first")) & possible("one", "earliest"))
-    settled = staged(similar(stars.select(F.col("one.digest").alias("later"), F.col("earliest.digest").alias("earlier")).distinct(), sets), "settled")
-
-    open_ = rare.join(settled, F.col("one.digest") == F.col("digest"), "left_anti").select("word", F.col("one").alias("x"))
-    others = rare.select(F.col("word").alias("other"), F.col("one").alias("y"))
-    met = open_.join(others, (F.col("word") == F.col("other")) & (F.col("x.first") > F.col("y.first")) & possible("x", "y"))
-    more = similar(met.select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct(), sets)
-    near = settled.union(more).select("digest", F.lit(True).alias("near"))
-
-    repeats = firsts.join(near, "digest", "left").filter("copies > 1 or near").select("digest", "first", "near")
+    firsts = staged(lines.groupBy("digest").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("n", "low", "high", "rare")]), "first-lines")
+
+    rare = firsts.select("first", "digest", "n", "low", "high", F.explode("rare").alias("item")).withColumns({
+        "word": F.col("item").bitwiseAND(F.lit(0xFFFFFFFF)), "k": F.shiftright("item", 32).cast("int")}).drop("item")
+    often_met = F.col("word").bitwiseAND(F.lit(1)) == 1
+    one = F.struct("first", "digest", "n", "k", "low", "high")
+
+    grouped = rare.filter(~often_met).repartition("word").sortWithinPartitions("word", "first", "digest")
+    pairs = grouped.select("word", "n", "k", "low", "high", "digest").mapInArrow(first_matches, "later long, earlier long")
+    often = rare.filter(often_met).select("word", one.alias("x"))
+    stars = often.join(often.groupBy("word").agg(F.min("x").alias("y")), "word").filter((F.col("x") > F.col("y")) & possible("x", "y"))
+    pairs = staged(pairs.union(stars.select("x.digest", "y.digest")), "first-pairs")
+    settled = staged(similar(pairs, lines, firsts).select(F.col("later").alias("digest")).distinct(), "settled")
+
+    failed = pairs.select(F.col("later").alias("digest")).distinct().join(settled, "digest", "left_anti")
+    again = among(rare.filter(~often_met), staged(failed, "failed")).select("word", one.alias("x"))
+    open_ = often.join(settled, F.col("x.digest") == F.col("digest"), "left_anti").select("word", "x").union(again)
+    met = open_.join(rare.select("word", one.alias("y")), "word").filter((F.col("x") > F.col("y")) & possible("x", "y"))
+    more = similar(met.select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")), lines, firsts)
+    near = settled.union(more.select("later")).distinct().select("digest", F.lit(True).alias("near"))
+
+    repeats = firsts.select("digest", "first", "copies").join(near, "digest", "left").filter("copies > 1 or near")
     removed = lines.select("doc_id", "line", "digest").join(repeats, "digest").filter(F.col("near") | (place != F.col("first")))
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines in ``text``, and with the numbers of the ``removed`` ones."""
-    found = staged(repeated_lines(docs), "removed-lines").select(F.col("doc_id").alias("_found"), F.col("removed").alias("_removed"))
+def without_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``docs`` without repeated lines in ``text``, and with the numbers of the ``removed`` ones.
+
+    From ``frequent`` occurrences on, the lines that share a word are met by joins.
+    """
+    found = staged(repeated_lines(docs, frequent), "removed-lines").select(F.col("doc_id").alias("_found"), F.col("removed").alias("_removed"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_removed", k)), "\n")
     joined = docs.join(found, F.col("doc_id") == F.col("_found"), "left")
     return joined.withColumns({
