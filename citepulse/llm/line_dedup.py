@@ -14,7 +14,8 @@ frequent for one task are met by joins that Spark can split.
 
 A line is removed if any earlier line, by document id and then by place, matches
 it.  Lines of fewer than five different words stay.  Null texts stay null, and
-documents with a null id keep all their lines.
+documents with a null id keep all their lines.  Rows with the same id lose the same
+lines.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ MIN_WORDS = 5
 BUCKET_BITS, PART = 22, 1 << 14
 FREQUENT = 1 << 17  # occurrences from which a word's lines may be too many for one task
 TOGETHER = 1 << 17  # rows that are compared at a time
-SMALL = 2_000_000  # keys of 8 bytes that may be broadcast
+SMALL = 1_000_000  # keys that may be broadcast
+
+PAIR = ["doc_id", "line", "other_doc", "other_line"]
+PAIR_TYPES = "doc_id long, line int, other_doc long, other_line int"
 
 
 def buckets(words: np.ndarray) -> np.ndarray:
@@ -101,20 +105,21 @@ def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequ
     parity = lambda half: pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64))
     place = np.arange(len(keys)) - np.repeat(starts, n)
     rare = (place < np.repeat(n - -(-n * PERCENT // 100) + 1, n)) & ((keys >> np.uint64(32) & np.uint64(255)) > 0)
+    listed = short.astype(np.uint32).view(np.int32)
     bounds = lambda ends: pa.array(np.append(0, ends), pa.int32())
     return lines, [
         pa.array(n, pa.int32()), pa.array(np.add.reduceat(mixed(spread), starts).view(np.int64)), parity(~upper), parity(upper),
-        pa.ListArray.from_arrays(bounds(np.cumsum(rare)[ends - 1]), pa.array((place[rare] << 32) | short[rare].astype(np.int64))),
-        pa.ListArray.from_arrays(bounds(ends), pa.array(short.astype(np.uint32).view(np.int32))),
+        pa.ListArray.from_arrays(bounds(np.cumsum(rare)[ends - 1]), pa.array(listed[rare])),
+        pa.ListArray.from_arrays(bounds(ends), pa.array(listed)),
     ]
 
 
-def line_sets(docs: DataFrame, counts: np.ndarray, frequent: int) -> DataFrame:
+def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
     """Each line of enough words: its place, and the size, digest, outline, rarest words and all words of its set.
 
-    An item of ``rare`` has the word in its lower 32 bits and the word's place in the upper ones.
+    ``rare`` are the words that a similar line may share first, without those that occur once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(rarity_levels(counts))  # 4 MB
+    shared = docs.sparkSession.sparkContext.broadcast(levels)  # 4 MB
 
     def split(batches):
         for batch in batches:
@@ -139,45 +144,50 @@ def line_sets(docs: DataFrame, counts: np.ndarray, frequent: int) -> DataFrame:
                             [part.column("doc_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
                             names=["doc_id", "line", "n", "digest", "low", "high", "rare", "words"])
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
-        split, "doc_id long, line int, n int, digest long, low long, high long, rare array<long>, words array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        split, "doc_id long, line int, n int, digest long, low long, high long, rare array<int>, words array<int>")
 
 
 def first_matches(batches):
     """Pair each row with the first earlier row of its word that it may match.
 
     Rows come sorted by word and place, so all rows of a word follow each other.
+    ``word`` has the word's place in its upper half, and ``line`` the size of the set.
     """
-    names = ("word", "n", "k", "low", "high", "digest")
+    names = ("word", "doc_id", "line", "low", "high")
 
     def matched(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        word, n, k, low, high, digest = (rows[name] for name in names)
+        word, k, line, n = rows["word"] & 0xFFFFFFFF, rows["word"] >> 32, rows["line"] & 0xFFFFFFFF, rows["line"] >> 32
+        low, high = rows["low"].view(np.uint64), rows["high"].view(np.uint64)
         new = np.append(True, word[1:] != word[:-1])
         start = np.flatnonzero(new)[np.cumsum(new) - 1]
-        open_, step, found = np.flatnonzero(~new), 0, []
+        open_, step, found = np.flatnonzero(~new), 0, [np.zeros((2, 0), np.int64)]
         while len(open_):
             other = start[open_] + step
             need = -(-(n[open_] + n[other]) * PERCENT // (100 + PERCENT))
             good = np.minimum(n[open_] - k[open_], n[other] - k[other]) >= need
             x, y = open_[good], other[good]
-            differ = np.bitwise_count((low[x] ^ low[y]).view(np.uint64)).astype(np.int64) + np.bitwise_count((high[x] ^ high[y]).view(np.uint64))
+            differ = np.bitwise_count(low[x] ^ low[y]).astype(np.int64) + np.bitwise_count(high[x] ^ high[y])
             near = differ <= n[x] + n[y] - 2 * need[good]
-            found.append(np.stack([digest[x[near]], digest[y[near]]]))
+            found.append(np.stack([x[near], y[near]]))
             good[good] = near
             step += 1
             open_ = open_[~good & (start[open_] + step < open_)]
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["later", "earlier"])
+        x, y = np.concatenate(found, axis=1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows["doc_id"][x]), pa.array(line[x], pa.int32()), pa.array(rows["doc_id"][y]), pa.array(line[y], pa.int32())], names=PAIR)
 
     waiting: list[dict[str, np.ndarray]] = []
     size = 0
     for batch in batches:
-        waiting.append({name: batch.column(name).to_numpy().astype(np.int64) for name in names})
+        waiting.append({name: batch.column(name).to_numpy() for name in names})
         size += len(batch)
         if size >= TOGETHER and len(batch):
             rows = {name: np.concatenate([part[name] for part in waiting]) for name in names}
-            whole = int(np.searchsorted(rows["word"], rows["word"][-1]))
-            yield matched({name: values[:whole] for name, values in rows.items()})
+            words = rows["word"] & 0xFFFFFFFF
+            whole = int(np.argmax(words == words[-1]))
+            if whole:
+                yield matched({name: values[:whole] for name, values in rows.items()})
             waiting, size = [{name: values[whole:] for name, values in rows.items()}], size - whole
     if size:
         yield matched({name: np.concatenate([part[name] for part in waiting]) for name in names})
@@ -192,52 +202,59 @@ def possible(x: str, y: str) -> Column:
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose ``digest`` is among the stored ``keys``, which are broadcast only if they are few."""
-    return rows.join(F.broadcast(keys) if keys.count() <= SMALL else keys, "digest", "left_semi")
+    """The rows whose key columns are among the stored ``keys``, which are broadcast only if they are few."""
+    return rows.join(F.broadcast(keys) if keys.count() <= SMALL else keys, keys.columns, "left_semi")
 
 
-def similar(pairs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The pairs of digests whose full sets are similar enough."""
-    pairs = staged(pairs.distinct(), "line-pairs")
-    ends = staged(pairs.select(F.explode(F.array("later", "earlier")).alias("digest")).distinct(), "paired-lines")
-    places = among(firsts.select("digest", "first.*"), ends)
-    sets = among(lines.select("digest", "doc_id", "line", "words"), ends).join(places, ["digest", "doc_id", "line"])
-    sets = staged(sets.select("digest", "words").dropDuplicates(["digest"]), "line-sets")
-    side = lambda name: sets.select(F.col("digest").alias(name), F.col("words").alias(f"{name}_words"))
-    both = F.size(F.array_intersect("later_words", "earlier_words"))
-    total = F.size("later_words") + F.size("earlier_words")
-    return pairs.join(side("later"), "later").join(side("earlier"), "earlier").filter(
-        100 * both >= PERCENT * (total - both)).select("later", "earlier")
+def similar(pairs: DataFrame, docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
+    """The later lines of the stored pairs whose full sets are similar enough."""
+    ends = staged(pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct(), "paired-lines")
+    texts = among(docs, staged(ends.select("doc_id").distinct(), "paired-documents"))
+    sets = staged(among(line_sets(texts, levels, frequent).select("doc_id", "line", "words"), ends), "line-sets")
+    others = sets.toDF("other_doc", "other_line", "other_words")
+    both = F.size(F.array_intersect("words", "other_words"))
+    total = F.size("words") + F.size("other_words")
+    return pairs.join(sets, ["doc_id", "line"]).join(others, ["other_doc", "other_line"]).filter(
+        100 * both >= PERCENT * (total - both)).select("doc_id", "line").distinct()
 
 
 def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     """``doc_id`` and the sorted numbers of its lines that nearly repeat an earlier one, from 0."""
-    lines = staged(line_sets(docs, word_counts(docs), frequent), "lines")
-    place = F.struct("doc_id", "line")
+    docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
+    levels = rarity_levels(word_counts(docs))
+    lines = staged(line_sets(docs, levels, frequent).drop("words"), "lines")
     firsts = staged(lines.groupBy("digest").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("n", "low", "high", "rare")]), "first-lines")
-
-    rare = firsts.select("first", "digest", "n", "low", "high", F.explode("rare").alias("item")).withColumns({
-        "word": F.col("item").bitwiseAND(F.lit(0xFFFFFFFF)), "k": F.shiftright("item", 32).cast("int")}).drop("item")
-    often_met = F.col("word").bitwiseAND(F.lit(1)) == 1
-    one = F.struct("first", "digest", "n", "k", "low", "high")
-
-    grouped = rare.filter(~often_met).repartition("word").sortWithinPartitions("word", "first", "digest")
-    pairs = grouped.select("word", "n", "k", "low", "high", "digest").mapInArrow(first_matches, "later long, earlier long")
-    often = rare.filter(often_met).select("word", one.alias("x"))
-    stars = often.join(often.groupBy("word").agg(F.min("x").alias("y")), "word").filter((F.col("x") > F.col("y")) & possible("x", "y"))
-    pairs = staged(pairs.union(stars.select("x.digest", "y.digest")), "first-pairs")
-    settled = staged(similar(pairs, lines, firsts).select(F.col("later").alias("digest")).distinct(), "settled")
-
-    failed = pairs.select(F.col("later").alias("digest")).distinct().join(settled, "digest", "left_anti")
-    again = among(rare.filter(~often_met), staged(failed, "failed")).select("word", one.alias("x"))
-    open_ = often.join(settled, F.col("x.digest") == F.col("digest"), "left_anti").select("word", "x").union(again)
-    met = open_.join(rare.select("word", one.alias("y")), "word").filter((F.col("x") > F.col("y")) & possible("x", "y"))
-    more = similar(met.select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")), lines, firsts)
-    near = settled.union(more.select("later")).distinct().select("digest", F.lit(True).alias("near"))
-
-    repeats = firsts.select("digest", "first", "copies").join(near, "digest", "left").filter("copies > 1 or near")
-    removed = lines.select("doc_id", "line", "digest").join(repeats, "digest").filter(F.col("near") | (place != F.col("first")))
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
+        *[F.first(c).alias(c) for c in ("n", "low", "high", "rare")]).select("first.*", "*").drop("first"), "first-lines")
+
+    # Words that occur once come first in a set, and ``rare`` holds what follows them.
+    skipped = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - F.size("rare")
+    rare = firsts.select("doc_id", "line", "n", "low", "high", skipped.alias("skipped"), F.posexplode("rare").alias("k", "word")).withColumn(
+        "k", (F.col("k") + F.col("skipped")).cast("int")).drop("skipped")
+    often = F.col("word").bitwiseAND(F.lit(1)) == 1
+    one = F.struct("doc_id", "line", "n", "k", "low", "high")
+    beside = lambda upper, lower: F.shiftleft(F.col(upper).cast("long"), 32).bitwiseOR(F.col(lower).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    as_pair = lambda met: met.filter((F.col("x") > F.col("y")) & possible("x", "y")).select("x.doc_id", "x.line", "y.doc_id", "y.line").toDF(*PAIR)
+
+    packed = rare.filter(~often).select(beside("k", "word").alias("word"), "doc_id", beside("n", "line").alias("line"), "low", "high")
+    word, line = (F.col(name).bitwiseAND(F.lit(0xFFFFFFFF)) for name in ("word", "line"))
+    pairs = packed.repartition(word).sortWithinPartitions(word, "doc_id", line).mapInArrow(first_matches, PAIR_TYPES)
+    frequent_rows = rare.filter(often).select("word", one.alias("x"))
+    stars = as_pair(frequent_rows.join(frequent_rows.groupBy("word").agg(F.min("x").alias("y")), "word"))
+    pairs = staged(pairs.union(stars).distinct(), "first-pairs")
+    settled = staged(similar(pairs, docs, levels, frequent), "settled")
+
+    failed = staged(pairs.select("doc_id", "line").distinct().join(settled, ["doc_id", "line"], "left_anti"), "failed")
+    again = among(rare.filter(~often), failed).select("word", one.alias("x"))
+    unsettled = rare.filter(often).join(settled, ["doc_id", "line"], "left_anti").select("word", one.alias("x"))
+    open_ = staged(unsettled.union(again), "open-lines")
+    others = among(rare, staged(open_.select("word").distinct(), "open-words")).select("word", one.alias("y"))
+    more = similar(staged(as_pair(open_.join(others, "word")).distinct(), "other-pairs"), docs, levels, frequent)
+    near = settled.union(more).distinct().withColumn("near", F.lit(True))
+
+    repeats = firsts.select("doc_id", "line", "digest", "copies").join(near, ["doc_id", "line"], "left").filter("copies > 1 or near")
+    repeats = repeats.select("digest", "near", F.struct("doc_id", "line").alias("first"))
+    removed = lines.select("doc_id", "line", "digest").join(repeats, "digest").filter(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
