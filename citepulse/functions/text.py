@@ -33,17 +33,17 @@ def nonempty(c: Column) -> Column:
 
 def strip_point_zero(c: Column) -> Column:
     """Remove one trailing '.0', as left by tools that turned integers into floats."""
-    return F.regexp_replace(c, r"\.0$", "")
+    return F.regexp_replace(c, r"\.0\z", "")
 
 
 def digits_to_long(c: Column) -> Column:
     """A text of digits only as a long; null for anything else or on overflow."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def integer_value(c: Column) -> Column:
     """A JSON-ish integer: digits with an optional trailing '.0', as a long."""
-    return F.when(c.rlike(r"^[0-9]+(\.0)?$"), strip_point_zero(c).try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+(\.0)?\z"), strip_point_zero(c).try_cast("long"))
 
 
 def lower_words(text: Column) -> Column:

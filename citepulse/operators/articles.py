@@ -47,7 +47,8 @@ def _article() -> Column:
 
 
 def is_article() -> Column:
-    return _citation().isNotNull()
+    """Whether a record holds a citation; also reading one small field keeps Spark from reading them all."""
+    return _citation().isNotNull() & (F.coalesce(_citation()["PMID"], F.lit("")) >= F.lit(""))
 
 
 def article_ids(id_type: str) -> Column:

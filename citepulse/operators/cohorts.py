@@ -2,8 +2,8 @@
 
 A cohort is a named search, or a list of searches whose parts are numbered
 from 1.  The part name is the cohort, followed by the part number if any.
-Searches are configuration: they are read once, checked for size and compiled
-into one literal column expression, so tagging every record with every part
+Searches are configuration: they are read once and compiled
+into one constant array, so tagging every record with every part
 is a single narrow projection (no join with the search table, no shuffle).
 
 Search semantics: a record's searchable text is its title, abstract, MeSH
@@ -15,22 +15,16 @@ language.  Missing text matches no word.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citepulse.functions.text import NON_WORD, lower_words
+from citepulse.functions.text import NON_WORD
 from citepulse.operators.articles import is_article
 
-# Upper bound for a search table; it is configuration, read to the driver.
-MAX_SEARCHES = 10_000
-
-# Up to this many searches are compiled into one column expression; beyond it
-# the searches are matched with a join on words, which grows with the data
-# instead of with the size of one expression.
-MAX_COMPILED_SEARCHES = 256
-
 
 @dataclass(frozen=True)
 class Search:
@@ -47,10 +41,7 @@ class Search:
 
 def load_searches(searches: DataFrame) -> list[Search]:
     """Read a search table into validated Search objects."""
-    rows = searches.select("cohort", "part_no", "all_words", "none_words", "language") \
-        .limit(MAX_SEARCHES + 1).collect()
-    if len(rows) > MAX_SEARCHES:
-        raise ValueError(f"more than {MAX_SEARCHES} searches")
+    rows = searches.select("cohort", "part_no", "all_words", "none_words", "language").collect()
     out = [
         Search(r.cohort, r.part_no, tuple(r.all_words or ()), tuple(r.none_words or ()), r.language)
         for r in rows
@@ -113,83 +104,38 @@ def searched_words(searches: list[Search]) -> Column:
     return F.array_intersect(F.split(F.lower(search_text()), NON_WORD), _string_array(vocabulary))
 
 
-def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | None = None,
-                compiled_limit: int = MAX_COMPILED_SEARCHES) -> DataFrame:
-    """One row per record and matching search part, with cohort, part_no and part.
-
-    Few searches (the usual case) are compiled into a single projection with no
-    shuffle.  Many searches are matched by a join on words; searches without
-    required words stay compiled, since they match records without any word.
-    """
-    carry = carry or ["record_id"]
-    if len(searches) <= compiled_limit:
-        return _tag_compiled(records, searches, carry)
-    open_ended = [s for s in searches if not s.all_words]
-    if len(open_ended) > compiled_limit:
-        raise ValueError(f"more than {compiled_limit} searches without required words")
-    joined = _tag_by_words(records, [s for s in searches if s.all_words], carry)
-    return joined.unionByName(_tag_compiled(records, open_ended, carry)) if open_ended else joined
-
-
-def _tag_compiled(records: DataFrame, searches: list[Search], carry: list[str]) -> DataFrame:
-    words = F.col("_words")
-    tags = F.array(*[
-        F.when(search_predicate(s, words),
-               F.struct(F.lit(s.cohort).alias("cohort"),
-                        F.lit(s.part_no).cast("int").alias("part_no"),
-                        F.lit(s.part).alias("part")))
-        for s in searches
-    ])
-    return (
-        records.select(*carry, "medline_citation", searched_words(searches).alias("_words"))
-        .select(*carry, F.inline(F.filter(tags, lambda t: t.isNotNull())))
-    )
+SEARCH_TYPE = ("array<struct<cohort:string,part_no:int,part:string,required:array<string>,"
+               "banned:array<string>,language:string>>")
 
 
-def _search_words_table(spark, searches: list[Search]) -> DataFrame:
-    rows = []
-    for i, s in enumerate(searches):
-        required = sorted({w.lower() for w in s.all_words})
-        rows += [(i, w, True, len(required)) for w in required]
-        rows += [(i, w, False, len(required)) for w in sorted({w.lower() for w in s.none_words})]
-    return spark.createDataFrame(rows, "search_idx int, word string, required boolean, n_required int")
+def search_literal(searches: list[Search]) -> Column:
+    """The searches as one constant array, however many there are."""
+    lower = lambda words: sorted({w.lower() for w in words})
+    return F.from_json(F.lit(json.dumps([
+        {"cohort": s.cohort, "part_no": s.part_no, "part": s.part, "required": lower(s.all_words),
+         "banned": lower(s.none_words), "language": s.language} for s in searches
+    ])), SEARCH_TYPE)
 
 
-def _search_info_table(spark, searches: list[Search]) -> DataFrame:
-    rows = [(i, s.cohort, s.part_no, s.part, s.language) for i, s in enumerate(searches)]
-    return spark.createDataFrame(rows, "search_idx int, cohort string, part_no int, part string, language string")
+def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | None = None) -> DataFrame:
+    """One row per record and matching search part, with cohort, part_no and part.
 
+    Every record is held against the constant array of searches: one projection
+    without a shuffle for any number of searches.
+    """
+    carry = carry or ["record_id"]
+    words, languages = F.col("_words"), F.col("_languages")
 
-def _tag_by_words(records: DataFrame, searches: list[Search], carry: list[str]) -> DataFrame:
-    """Match searches with required words by joining each record's distinct words to them.
+    def matches(s: Column) -> Column:
+        return ((F.size(F.array_except(s["required"], words)) == 0) & ~F.arrays_overlap(s["banned"], words)
+                & (s["language"].isNull() | F.coalesce(F.array_contains(languages, s["language"]), F.lit(False))))
 
-    Records are reduced to (record_id, word) pairs for the words some search
-    names, so the join input shrinks to the searched vocabulary; the per
-    (record, search) counts are aggregates that combine map-side.
-    """
-    spark = records.sparkSession
-    search_words = _search_words_table(spark, searches)
-    info = _search_info_table(spark, searches)
-    articles = records.where(is_article())
-    words = articles.select("record_id", F.explode(lower_words(search_text())).alias("word"))
-    hits = words.join(search_words, "word")
-    per_search = (
-        hits.groupBy("record_id", "search_idx")
-        .agg(
-            F.count_distinct(F.when(F.col("required"), F.col("word"))).alias("n_found"),
-            F.max((~F.col("required")).cast("int")).alias("banned"),
-            F.first("n_required").alias("n_required"),
-        )
-        .where((F.col("n_found") == F.col("n_required")) & (F.col("banned") == 0))
-    )
-    langs = articles.select("record_id", F.col("medline_citation.Article.Language").alias("_langs"), *[
-        c for c in carry if c != "record_id"])
     return (
-        per_search.join(info, "search_idx")
-        .join(langs, "record_id")
-        .where(F.col("language").isNull()
-               | F.coalesce(F.array_contains(F.col("_langs"), F.col("language")), F.lit(False)))
-        .select(*carry, "cohort", "part_no", "part")
+        records.where(is_article())
+        .select(*carry, searched_words(searches).alias("_words"),
+                F.col("medline_citation.Article.Language").alias("_languages"))
+        .select(*carry, F.explode(F.filter(search_literal(searches), matches)).alias("_tag"))
+        .select(*carry, "_tag.cohort", "_tag.part_no", "_tag.part")
     )
 
 
@@ -198,44 +144,19 @@ def search_articles(records: DataFrame, search: Search) -> DataFrame:
     return records.where(search_predicate(search, searched_words([search])))
 
 
-def part_lookup(searches: list[Search]) -> Column:
-    """Map from part name to (cohort, part_no) as a literal: a lookup without a join."""
-    if not searches:
-        return F.lit(None).cast("map<string,struct<cohort:string,part_no:int>>")
-    entries = []
-    for s in searches:
-        entries += [F.lit(s.part), F.struct(F.lit(s.cohort).alias("cohort"),
-                                           F.lit(s.part_no).cast("int").alias("part_no"))]
-    return F.create_map(*entries)
-
-
-# Up to this many parts are looked up in a literal map; a map lookup scans its
-# keys, so more parts are attached with a broadcast join instead.
-MAX_LITERAL_PARTS = 64
-
-
-def with_cohort(rows: DataFrame, searches: list[Search], only_lists: bool = False,
-                literal_limit: int = MAX_LITERAL_PARTS) -> DataFrame:
+def with_cohort(rows: DataFrame, searches: list[Search], only_lists: bool = False) -> DataFrame:
     """Attach cohort and part_no by the rows' part; rows of unknown parts are dropped.
 
-    The search list is bounded (``MAX_SEARCHES``) when it is loaded, so the
-    broadcast side of the join for many parts has a proven size bound.
+    The searches join as a local table of known size, so Spark broadcasts them
+    as long as they are small enough.
     """
     chosen = [s for s in searches if s.part_no is not None] if only_lists else searches
-    if len(chosen) > literal_limit:
-        if len(chosen) > MAX_SEARCHES:
-            raise ValueError(f"more than {MAX_SEARCHES} searches")
-        table = rows.sparkSession.createDataFrame(
-            [(s.part, s.cohort, s.part_no) for s in chosen], "part string, cohort string, part_no int")
-        return rows.join(F.broadcast(table), "part").select(*rows.columns, "cohort", "part_no")
-    info = part_lookup(chosen)[F.col("part")]
-    return (
-        rows.withColumn("_c", info)
-        .where(F.col("_c").isNotNull())
-        .withColumn("cohort", F.col("_c.cohort"))
-        .withColumn("part_no", F.col("_c.part_no"))
-        .drop("_c")
-    )
+    table = rows.sparkSession.createDataFrame(pa.table({
+        "part": pa.array([s.part for s in chosen], pa.string()),
+        "cohort": pa.array([s.cohort for s in chosen], pa.string()),
+        "part_no": pa.array([s.part_no for s in chosen], pa.int32()),
+    }))
+    return rows.join(table, "part").select(*rows.columns, "cohort", "part_no")
 
 
 def union_parts(records: DataFrame, searches: list[Search]) -> DataFrame:

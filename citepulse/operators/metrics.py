@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from citepulse.functions import payloads
 from citepulse.operators.logs import ATTENTION, EVENTS, first_per_key, with_null_markers
 
-# Upper bound for a mapping table; it is configuration, read to the driver.
-MAX_MAPPINGS = 10_000
 
 FIXED_METRIC_COLUMNS = [
     "pmid",
@@ -81,9 +79,7 @@ class FieldMappings:
 
 def load_field_mappings(mappings: DataFrame) -> FieldMappings:
     """Read a mapping table (provider, alias, field) into a validated FieldMappings."""
-    rows = mappings.select("provider", "alias", "field").limit(MAX_MAPPINGS + 1).collect()
-    if len(rows) > MAX_MAPPINGS:
-        raise ValueError(f"more than {MAX_MAPPINGS} field mappings")
+    rows = mappings.select("provider", "alias", "field").collect()
     attention: dict[str, str] = {}
     events: dict[str, str] = {}
     for r in rows:

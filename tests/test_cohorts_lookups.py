@@ -69,37 +69,27 @@ def test_language_is_required_when_set(spark):
     records = _records(spark)
     search = C.Search("x", None, ("cancer",), (), "fre")
     assert C.search_articles(records, search).count() == 0
-    assert A.is_article() is not None
 
 
-def test_word_join_agrees_with_compiled_searches(spark, sf001):
-    from citepulse.plans import cohorts as plans
+def test_any_number_of_searches_tags_records(spark, sf001):
+    from citepulse.functions.text import lower_words
     from citepulse.sources.tables import read_table
 
-    records = read_table(spark, sf001, "citation_records")
-    found = plans.searches(spark, sf001)
-    compiled = C.tag_cohorts(records, found)
-    joined = C.tag_cohorts(records, found, compiled_limit=0)
-    a = sorted(map(tuple, compiled.collect()), key=str)
-    b = sorted(map(tuple, joined.select(*compiled.columns).collect()), key=str)
-    assert a == b and len(a) > 0
-
-
-def test_cohort_join_agrees_with_the_literal_lookup(spark, sf001):
-    from citepulse.plans import cohorts as plans
-    from citepulse.sources.tables import read_table
-
-    found = plans.searches(spark, sf001)
-    # Made-up rows of a part no search names, which both paths must drop.
-    rows = read_table(spark, sf001, "citation_records").select("record_id", "part").unionByName(
-        spark.createDataFrame([(-1, "no_such_part")], "record_id long, part string"))
-    for only_lists in (False, True):
-        literal = C.with_cohort(rows, found, only_lists)
-        joined = C.with_cohort(rows, found, only_lists, literal_limit=0)
-        assert literal.columns == joined.columns
-        a = sorted(map(tuple, literal.collect()), key=str)
-        b = sorted(map(tuple, joined.collect()), key=str)
-        assert a == b and len(a) > 0 and all(r[0] != -1 for r in a)
+    records = read_table(spark, sf001, "citation_records").limit(50).cache()
+    # Made-up searches: each bans one common word and requires none.
+    searches = [C.Search("many", k, (), (word,), None) for k, word in enumerate(["the", "of", "and"] * 100)]
+    found = C.tag_cohorts(records, searches).groupBy("part_no").count().collect()
+    texts = [set(r[0] or []) for r in records.where(A.is_article()).select(
+        lower_words(C.search_text())).collect()]
+    expected = {k: sum(not set(s.none_words) & text for text in texts) for k, s in enumerate(searches)}
+    assert {r.part_no: r["count"] for r in found} == {k: n for k, n in expected.items() if n}
+
+
+def test_rows_of_unknown_parts_have_no_cohort(spark):
+    searches = [C.Search("a", None, ("x",), (), None), C.Search("b", 1, ("y",), (), None)]
+    rows = spark.createDataFrame([(1, "a"), (2, "b1"), (3, "no_such_part")], "record_id long, part string")
+    assert sorted(map(tuple, C.with_cohort(rows, searches).collect())) == [(1, "a", "a", None), (2, "b1", "b", 1)]
+    assert [r.record_id for r in C.with_cohort(rows, searches, only_lists=True).collect()] == [2]
 
 
 def test_list_recall_matches_dois_exactly(spark):

@@ -109,3 +109,15 @@ def test_hot_and_null_article_keys_are_split_in_the_metrics_join(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_record_labels_read_no_author_lists(spark, sf0001):
+    from citepulse.plans import articles, cohorts
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        for job in (articles.classify_records, articles.valid_articles, articles.extract_ids, cohorts.tag_cohorts):
+            plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+            assert "PMID:string" in plan and "AuthorList" not in plan, job
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
