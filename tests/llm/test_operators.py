@@ -147,6 +147,24 @@ def test_licences_in_any_spelling(spark):
     assert found == {0: (["MIT"], "MIT"), 1: (["MIT"], None), 2: ([], None), 3: ([], None), 4: ([], None)}
 
 
+def test_full_licence_texts_alone_and_inside_longer_documents(spark):
+    known = licences.known_licences(spark)
+    full = {}
+    for row in known.collect():
+        full[row.licence] = max(full.get(row.licence, ""), row.text, key=len)
+    names = sorted(full)
+    assert names == sorted(licences.NOTICES)
+    texts = [full[name] for name in names]
+    for name in names:
+        terms = min(licences.versions(name, full[name]), key=len)
+        wrapped = re.sub(r"(.{60,}?) ", r"\1\n * ", " ".join(terms.split()))
+        texts.append(f"/* Copyright 2020 A. Person\n * {wrapped}\n */\nint main() {{ return 0; }}\n")
+    texts.append(full["MIT"].replace("without restriction", "with restriction"))
+    found = {r.doc_id: (r.licences, r.licence_text) for r in licences.find_licences(documents(spark, texts), known).collect()}
+    assert found == {k: ([name], name) for k, name in enumerate(names)} | {
+        k: ([name], None) for k, name in enumerate(names, len(names))} | {2 * len(names): ([], None)}
+
+
 def test_quality_scores_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = pq.read_table(f"{sf001}/labels.parquet").to_pandas().set_index("doc_id")["quality"].dropna()
