@@ -52,7 +52,6 @@ contentinfo complementary search
 SHORT = 70
 LONG = 200
 MANY_LINKS = 0.3
-STOP_LOW = 0.15
 STOP_HIGH = 0.3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -147,10 +146,9 @@ def decided(block: Block) -> bool | None:
     if size < SHORT:
         return None
     if stops >= STOP_HIGH:
-        return True if size > LONG else None
-    if stops >= STOP_LOW:
-        return True if size > LONG else None
-    return False
+        return True
+    # Few stop words may also mean a language that isn't listed, so length decides.
+    return True if size > LONG else None
 
 
 def settled(labels: list[bool | None], headings: list[bool]) -> list[bool]:
@@ -178,7 +176,10 @@ def settled(labels: list[bool | None], headings: list[bool]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The main text of a page, a line for each block."""
     found = list(blocks(html or ""))
-    keep = settled([decided(block) for block in found], [block.heading for block in found])
+    labels = [decided(block) for block in found]
+    if True not in labels:  # short paragraphs in an unlisted language: the longer open blocks are all there is
+        labels = [True if label is None and len(block.text) >= SHORT else label for block, label in zip(found, labels)]
+    keep = settled(labels, [block.heading for block in found])
     return "\n".join(block.text for block, good in zip(found, keep) if good)
 
 

@@ -133,6 +133,17 @@ def test_pages_keep_the_article_alone():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_pages_without_an_article_keep_short_paragraphs_and_any_language():
+    menu = '<div><a href="/a">Home</a> <a href="/b">All the news of the day</a></div>'
+    short = ["The river rose in the night and the people of the town left for the hills.",
+             "By the morning it was in the streets, and the bridge to the south was closed."]
+    finnish = "Joki nousi yöllä, ja kaupungin asukkaat lähtivät kukkuloille. " * 4
+    japanese = "川は夜のうちに増水し、町の人々は丘へ避難した。" * 4
+    for paragraphs in (short, [finnish.strip()], [japanese], [finnish.strip(), "Silta suljettiin aamulla.", finnish.strip()]):
+        page = f"<body>{menu}{''.join(f'<p>{p}</p>' for p in paragraphs)}<div>© 2020 Us</div></body>"
+        assert html_text.main_text(page) == "\n".join(paragraphs)
+
+
 def test_personal_data_by_kind(spark):
     # Made-up contact data.
     texts = ["ü mail a.b@example.org now", "host 10.0.0.255 and 300.1.1.1", "card 4111 1111 1111 1111.", "call +49 (30) 1234-5678", None, "", "x" * 50000]
