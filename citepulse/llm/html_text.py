@@ -48,6 +48,12 @@ disqus footer gdpr header masthead menu nav navbar navigation newsletter notice
 reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 contentinfo complementary search
 """.split())
+# Words that may stand beside those in a name, as in "site-footer"; with any other word it names something else.
+PLACE_NAMES = frozenset("""
+area bar body block bottom box container desktop first global inner item items last left link links list main mobile outer
+page post primary right secondary section site sub top wrap wrapper
+""".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 SHORT = 70
 LONG = 200
@@ -55,7 +61,7 @@ MANY_LINKS = 0.3
 STOP_HIGH = 0.3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[A-Za-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -69,22 +75,31 @@ class Block(NamedTuple):
     inside: bool | None
 
 
-def hidden(tag: str, attributes: str) -> bool:
-    """Whether an element by its tag or names never holds main text."""
-    if tag in HIDDEN_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+def named_hidden(tag: str, attributes: str, inside: bool | None) -> bool:
+    """Whether the names of an element say that it isn't main text.
+
+    Ids of headings and of an article's sections are often made from their titles, so they say nothing.
+    """
+    if not attributes or tag in ("html", "body"):
         return False
-    names = (value for found in _NAMED.findall(attributes) for value in found if value)
-    return any(part.lower() in HIDDEN_NAMES for name in names for part in _PART.findall(name))
+    titled = tag in HEADINGS or (tag == "section" and inside is True)
+    for kind, *values in _NAMED.findall(attributes):
+        if titled and kind.lower() == "id":
+            continue
+        for name in "".join(values).lower().split():
+            parts = set(_PART.findall(name))
+            if parts & HIDDEN_NAMES and parts <= HIDDEN_NAMES | PLACE_NAMES:
+                return True
+    return False
 
 
 def blocks(html: str) -> Iterator[Block]:
     """The non-empty text blocks of a page, in order."""
-    stack: list[tuple[str, bool | None]] = []
+    stack: list[tuple[str, bool | None, bool]] = []
     parts: list[str] = []
     linked, links, at, heading = 0, 0, 0, False
     inside: bool | None = None
+    by_name = met = False  # whether only a name hides this place, and whether an article container came before
 
     def taken() -> str:
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
@@ -108,16 +123,17 @@ def blocks(html: str) -> Iterator[Block]:
             parts.append(" ")
         if tag == "a":
             links = 0 if closing else 1
-        turns = tag in BLOCK_TAGS or tag in HIDDEN_TAGS or (not closing and hidden(tag, found[3]))
-        if turns or (closing and any(name == tag and state is not None for name, state in stack)):
+        named = not closing and named_hidden(tag, found[3], inside)
+        turns = tag in BLOCK_TAGS or tag in HIDDEN_TAGS or (named and tag not in MAIN_TAGS)
+        if turns or (closing and any(name == tag and state is not None for name, state, _ in stack)):
             if text := taken():
                 yield Block(text, linked, heading, inside)
             linked = 0
-        heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing if turns else heading
+        heading = tag in HEADINGS and not closing if turns else heading
         if closing:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
-                    inside = stack[k][1]
+                    _, inside, by_name = stack[k]
                     del stack[k:]
                     break
         elif tag in RAW_TAGS:
@@ -125,11 +141,15 @@ def blocks(html: str) -> Iterator[Block]:
             at = end.end() if end else len(html)
         elif tag not in VOID_TAGS and not found[0].endswith("/>"):
             if tag in BLOCK_TAGS or turns:
-                stack.append((tag, inside))
-            if hidden(tag, found[3]) or (tag == "header" and inside is None):
-                inside = False
-            elif tag in MAIN_TAGS and inside is None:
-                inside = True
+                stack.append((tag, inside, by_name))
+            if tag in MAIN_TAGS:
+                # A comment or a teaser may be an article too, but not the first one, or its name tells.
+                if inside is None or (by_name and not met and not named):
+                    inside, by_name, met = True, False, True
+            elif tag in HIDDEN_TAGS or (tag == "header" and inside is None):
+                inside, by_name = False, False
+            elif named:
+                inside, by_name = False, by_name or inside is not False
     if text := taken():
         yield Block(text, linked, heading, inside)
 

@@ -144,6 +144,16 @@ def test_pages_without_an_article_keep_short_paragraphs_and_any_language():
         assert html_text.main_text(page) == "\n".join(paragraphs)
 
 
+def test_names_hide_only_what_they_name():
+    article = '<article><h2 id="related-work">Related work</h2><section id="social-history"><p>Text</p></section></article>'
+    for name in ("has-sidebar", "no-sidebar", "sidebar"):
+        assert html_text.main_text(f'<div class="{name}">{article}</div>') == "Related work\nText"
+    comments = '<div class="comments-area"><article class="comment-body"><p>Nice</p></article><article><p>Post</p></article></div>'
+    for around in ("{}", "<main>{}</main>"):
+        page = around.format(f'{article}{comments}<div class="site-footer widget">Us</div>')
+        assert html_text.main_text(page) == "Related work\nText"
+
+
 def test_personal_data_by_kind(spark):
     # Made-up contact data.
     texts = ["ü mail a.b@example.org now", "host 10.0.0.255 and 300.1.1.1", "card 4111 1111 1111 1111.", "call +49 (30) 1234-5678", None, "", "x" * 50000]
