@@ -4,7 +4,9 @@ Vectors are dealt at random to shards.  Each shard's task builds a hierarchical
 navigable small-world graph as flat neighbour arrays, then streams the queries
 through it and passes on its best; the best of all shards are merged.  To turn
 largest inner product into smallest distance, vectors get one more component
-that brings all to the same length.  Equal vectors are one node of the graph.
+that brings all to the same length.  Links are chosen by distances from
+component differences, so one very long vector doesn't round away how the others
+differ.  Equal vectors are one node of the graph.
 
 Vectors that are null, zero, or hold null or non-finite components take no
 part, nor do rows with a null id.
@@ -23,8 +25,19 @@ SHARDS, SHARD_ROWS = 8, 250_000
 TOGETHER = 512  # vectors that search the graph in step
 
 
+def products(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products of each vector with its own row of others."""
+    return np.einsum("ij,ikj->ik", one, others)
+
+
+def closeness(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Negative squared distances of each vector to its own row of others."""
+    apart = others - one[:, None]
+    return -np.einsum("ikj,ikj->ik", apart, apart)
+
+
 class Graph:
-    """A hierarchical navigable small-world graph over vectors of equal length.
+    """A hierarchical navigable small-world graph over vectors.
 
     ``levels[l]`` holds a row of neighbours for each node, -1 where there are
     fewer.  Searches run for many vectors at once, one step of each at a time.
@@ -48,15 +61,15 @@ class Graph:
                     self.join(level, new[here], found[here], near[here])
             done += len(new)
 
-    def search(self, queries: np.ndarray, entry: np.ndarray, level: int, breadth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest nodes found on a level for each query, nearest first, with their products; -1 for none."""
+    def search(self, queries: np.ndarray, entry: np.ndarray, level: int, breadth: int, measure=closeness) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest nodes found on a level for each query, nearest first, with their measure; -1 for none."""
         links, m = self.levels[level], len(queries)
         rows = np.arange(m)
         found = np.full((m, breadth), -1, np.int64)
         near = np.full((m, breadth), -np.inf, np.float32)
         open_ = np.zeros((m, breadth), bool)
         found[:, 0], open_[:, 0] = entry, True
-        near[:, 0] = np.einsum("ij,ij->i", queries, self.vectors[entry])
+        near[:, 0] = measure(queries, self.vectors[entry][:, None])[:, 0]
         seen = np.zeros((m, len(links)), bool)
         seen[rows, entry] = True
         active = rows
@@ -70,8 +83,8 @@ class Graph:
             next_ = links[found[active, best]].astype(np.int64)
             fresh = (next_ >= 0) & ~seen[active[:, None], next_]
             seen[active[:, None], np.where(fresh, next_, entry[active][:, None])] = True
-            products = np.where(fresh, np.einsum("ij,ikj->ik", queries[active], self.vectors[next_]), -np.inf)
-            all_near = np.concatenate([near[active], products], axis=1)
+            measured = np.where(fresh, measure(queries[active], self.vectors[next_]), -np.inf)
+            all_near = np.concatenate([near[active], measured], axis=1)
             order = np.argsort(-all_near, axis=1, kind="stable")[:, :breadth]
             at = np.arange(len(active))[:, None]
             near[active] = all_near[at, order]
@@ -83,11 +96,10 @@ class Graph:
         """Choose neighbours: those nearer to the node than to a chosen one come first, the nearest others fill up."""
         out = np.full((len(node), most), -1, np.int32)
         vectors = self.vectors[found]
-        between = np.einsum("ikd,ijd->ikj", vectors, vectors)
         chosen = np.zeros(found.shape, bool)
         valid = (found >= 0) & np.isfinite(near)
         for k in range(found.shape[1]):
-            hidden = (chosen & (between[:, k] > near[:, k : k + 1])).any(axis=1)
+            hidden = (chosen & (closeness(vectors[:, k], vectors) > near[:, k : k + 1])).any(axis=1)
             chosen[:, k] = valid[:, k] & ~hidden & (chosen.sum(axis=1) < most)
         order = np.argsort(np.where(chosen, 0, np.where(valid, 1, 2)), axis=1, kind="stable")[:, :most]
         at = np.arange(len(node))[:, None]
@@ -112,16 +124,17 @@ class Graph:
             place = np.arange(int(n.max()))[None, :] < n[:, None]
             more[place] = starts[begin[0] : begin[-1] + n[-1]]
             every = np.concatenate([links[part].astype(np.int64), more], axis=1)
-            close = np.where(every >= 0, np.einsum("id,ikd->ik", self.vectors[part], self.vectors[every]), -np.inf)
+            close = np.where(every >= 0, closeness(self.vectors[part], self.vectors[every]), -np.inf)
             order = np.argsort(-close, axis=1, kind="stable")[:, : 3 * LINKS]
             at = np.arange(len(part))[:, None]
             links[part] = self.spread(part, every[at, order], close[at, order], most)
 
     def nearest(self, queries: np.ndarray, breadth: int) -> np.ndarray:
+        """The nodes of largest inner product with each query, largest first."""
         entry = np.zeros(len(queries), np.int64)
         for level in range(len(self.levels) - 1, 0, -1):
-            entry = self.search(queries, entry, level, 1)[0][:, 0]
-        return self.search(queries, entry, 0, breadth)[0]
+            entry = self.search(queries, entry, level, 1, products)[0][:, 0]
+        return self.search(queries, entry, 0, breadth, products)[0]
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -135,7 +148,9 @@ class Shard:
         self.values, self.of = np.unique(vectors, axis=0, return_inverse=True)
         order = np.lexsort((names, self.of.ravel()))
         self.names, self.first = names[order], np.searchsorted(self.of.ravel()[order], np.arange(len(self.values) + 1))
-        rest = np.sqrt(np.maximum(0, longest**2 - (self.values.astype(np.float64) ** 2).sum(axis=1, keepdims=True)))
+        square = (self.values.astype(np.float64) ** 2).sum(axis=1, keepdims=True)
+        # The added component less the greatest length: distances stay, and it is small for all but long vectors.
+        rest = -square / (longest + np.sqrt(np.maximum(0, longest**2 - square)))
         order = np.random.default_rng(2).permutation(len(self.values))
         self.order, self.graph = order, Graph(np.hstack([self.values, rest]).astype(np.float32)[order])
 

@@ -125,6 +125,20 @@ def test_vector_search_finds_the_nearest(spark):
     assert sum(len(set(found[20 * k].values()) & set(best[k])) for k in range(100)) >= 900
 
 
+def test_one_very_long_vector_leaves_the_others_found():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(6000, 32)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[17] *= 5000
+    shard = vector_search.Shard(np.arange(6000), vectors, 5000.0)
+    asked = np.arange(100, 200)
+    query, found, _ = shard.best(vectors[asked], asked, 20)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(100), asked] = -np.inf
+    best = {(q, v) for q, row in zip(asked, np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert len(best & set(zip(query, found))) >= 0.9 * len(best)
+
+
 def test_pages_keep_the_article_alone():
     page = """<html><head><title>T</title><script>x = "<p>no</p>"</script></head><body><nav><a href=/>Home</a></nav>
     <article><h1>Head &amp; line</h1><p>First  <b>par</b>agraph\nhere.</p><div class="comments">Nice post</div></article>
