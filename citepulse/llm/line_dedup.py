@@ -13,7 +13,9 @@ groups of copies cost no more than their number.  Lines that share a word too
 frequent for one task are met by joins that Spark can split.
 
 A line is removed if any earlier line, by document id and then by place, matches
-it.  Lines of fewer than five different words stay.  Null texts stay null, and
+it.  Lines of fewer than five different words, as most are in scripts without
+spaces, match only if they have the same words in the same order; they stay if
+they are shorter than 20 bytes or hold no word that begins with a letter or digit.  Null texts stay null, and
 documents with a null id keep all their lines.  Rows with the same id lose the same
 lines.
 """
@@ -31,6 +33,7 @@ from citepulse.llm.words import hashed_words, mixed, slices, span_hashes, text_b
 
 PERCENT = 80
 MIN_WORDS = 5
+MIN_BYTES = 20  # of lines with fewer words
 BUCKET_BITS, PART = 22, 1 << 14
 FREQUENT = 1 << 17  # occurrences from which a word's lines may be too many for one task
 TOGETHER = 1 << 17  # rows that are compared at a time
@@ -114,8 +117,30 @@ def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequ
     ]
 
 
+def long_lines_of_few_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, at: np.ndarray,
+                            few: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Those of the ``few`` lines that are long enough, and columns that let only equal lines match.
+
+    ``at`` has the first word of each line.  The digest takes whole hashes, as one word may be all there is.
+    """
+    few = few[ends[at[few + 1] - 1] - starts[at[few]] >= MIN_BYTES]
+    if not len(few):
+        return few, []
+    size = at[few + 1] - at[few]
+    begins = np.cumsum(size) - size
+    place = np.arange(size.sum()) - np.repeat(begins, size)
+    chosen = place + np.repeat(at[few], size)
+    first = data[starts[chosen]]
+    lettered = (first >= 128) | ((first >= 48) & (first <= 57)) | (((first | 32) >= 97) & ((first | 32) <= 122))
+    digest = np.add.reduceat(mixed(words[chosen] + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
+    good = np.logical_or.reduceat(lettered, begins)
+    n = int(good.sum())
+    none, empty = pa.array(np.zeros(n, np.int64)), pa.ListArray.from_arrays(pa.array(np.zeros(n + 1), pa.int32()), pa.array([], pa.int32()))
+    return few[good], [pa.array(size[good], pa.int32()), pa.array(digest[good].view(np.int64)), none, none, empty, empty]
+
+
 def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
-    """Each line of enough words: its place, and the size, digest, outline, rarest words and all words of its set.
+    """Each line of enough words or bytes: its place, and the size, digest, outline, rarest words and all words of its set.
 
     ``rare`` are the words that a similar line may share first, without those that occur once.
     """
@@ -131,18 +156,27 @@ def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
                 firsts = np.union1d(offsets[:-1], breaks + 1)
                 at = np.searchsorted(starts, np.append(firsts, len(data)))
                 full = np.flatnonzero(np.diff(at) >= MIN_WORDS)
+                few = [np.flatnonzero((np.diff(at) > 0) & (np.diff(at) < MIN_WORDS))]
+
+                def placed(lines, columns):
+                    begin = firsts[lines]
+                    doc = np.searchsorted(offsets, begin, "right") - 1
+                    number = np.searchsorted(breaks, begin) - np.searchsorted(breaks, offsets[doc])
+                    return pa.RecordBatch.from_arrays(
+                        [part.column("doc_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
+                        names=["doc_id", "line", "n", "digest", "low", "high", "rare", "words"])
+
                 for first in range(0, len(full), 1 << 20):
                     here = full[first : first + (1 << 20)]
                     size = at[here + 1] - at[here]
                     chosen = np.arange(size.sum()) + np.repeat(at[here] - (np.cumsum(size) - size), size)
                     lines, columns = sets_of_lines(words[chosen], np.repeat(np.arange(len(here)), size), shared.value, frequent)
+                    few.append(np.delete(here, lines))
                     if len(lines):
-                        begin = firsts[here[lines]]
-                        doc = np.searchsorted(offsets, begin, "right") - 1
-                        number = np.searchsorted(breaks, begin) - np.searchsorted(breaks, offsets[doc])
-                        yield pa.RecordBatch.from_arrays(
-                            [part.column("doc_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
-                            names=["doc_id", "line", "n", "digest", "low", "high", "rare", "words"])
+                        yield placed(here[lines], columns)
+                lines, columns = long_lines_of_few_words(data, starts, ends, words, at, np.concatenate(few))
+                if len(lines):
+                    yield placed(lines, columns)
 
     return docs.select("doc_id", "text").mapInArrow(
         split, "doc_id long, line int, n int, digest long, low long, high long, rare array<int>, words array<int>")

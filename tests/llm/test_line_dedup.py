@@ -55,3 +55,11 @@ def test_odd_rows_keep_their_lines_and_columns(spark):
     assert [found[k]["text"] for k in range(1, 7)] == [same, None, "", f"{same}\nshort line\n", "", "a\n" * 2999 + "a"]
     assert found[4]["removed"] == [3]
     assert line_dedup.without_repeats(frame.limit(0)).count() == 0
+
+
+def test_repeated_lines_of_few_words_are_removed(spark):
+    chinese = "河水在夜里上涨，镇上的居民逃到了山上。"
+    texts = [f"All rights reserved.\n{chinese}\n| --- | --- | --------- |\nYes", f"{chinese}\nAll rights reserved.\nYes\n| --- | --- | --------- |",
+             "reserved. rights All\nhahaha hahaha hahaha hahaha hahaha hahaha", "hahaha hahaha hahaha hahaha hahaha hahaha\nhahaha hahaha hahaha"]
+    found = line_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["removed"] for row in found} == {0: [], 1: [0, 1], 2: [], 3: [0]}
