@@ -4,8 +4,9 @@ Strict rules find e-mail and IP addresses, card and phone numbers; these spans
 always stay.  High-recall generators propose further spans: anything like an
 address, a long number or a key.  Each candidate is described by yes-or-no
 features of its format and of the words before it.  Boosted trees learn from the
-candidates that strict formats confirm, over counts of all candidates by
-feature pattern, and the threshold is calibrated for precision.  Candidates
+candidates that a strict format or their context confirms, over counts of all
+candidates by feature pattern, and the threshold is calibrated for precision.
+Plausible phone numbers that nothing confirms count neither as good nor as bad.  Candidates
 above it that overlap no strict span are added.
 
 Positions are code points from 0, ends exclusive.  Null and empty texts have no
@@ -38,6 +39,12 @@ OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 SECRET_CUES = r"(?:pass(?:word|wd|wort)?|pwd|token|secret|api.?key|auth|kennwort|contraseña|mot de passe)\W*$"
 CONTACT_CUES = r"(?:tel|phone|fon|call|fax|mobile|mail|e-mail|card|karte|carte|tarjeta|iban|konto)\W*$"
 
+PHONE_CUES = r"(?:tel|phone|fon|call|fax|mobile)\W*$"
+# An area code in brackets, a leading zero, or groups of 3, 3 and 4 digits.
+PHONE_FORMAT = (r"^(?:\([0-9]{2,5}\)\x20?[0-9][0-9\x20./-]{4,}[0-9]|0[1-9][0-9]{1,4}[\x20./-][0-9][0-9\x20./-]{3,}[0-9]"
+                r"|(?:1[\x20.-])?[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4})$")
+SPELLED_ADDRESS = r"^[A-Za-z0-9._%+-]+\x20?[(\[]at[)\]]\x20?(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}$"
+
 # Format and context features of a candidate's text ``v`` and the text ``b`` before it.
 FEATURES = [
     lambda v, b: v.contains("@"),
@@ -51,6 +58,7 @@ FEATURES = [
     lambda v, b: F.length(v) >= 32,
     lambda v, b: v.rlike(r"[\x20()/-]"),
     lambda v, b: v.rlike(r"\.[A-Za-z]{2,}$"),
+    lambda v, b: v.rlike(PHONE_FORMAT),
     lambda v, b: F.lower(b).rlike(SECRET_CUES),
     lambda v, b: F.lower(b).rlike(CONTACT_CUES),
     lambda v, b: b.rlike(r"[=:\"']\s*$"),
@@ -74,10 +82,12 @@ def valid(kind: str, value: Column) -> Column:
 
 
 def confirmed(value: Column, before: Column) -> Column:
-    """Whether a strict format confirms a candidate: the labels to learn from."""
+    """Whether a strict format or the context confirms a candidate, null if that is open: the labels to learn from."""
     whole = lambda kind: value.rlike(f"^(?:{RULES[kind]})$") & valid(kind, value)
     secret = value.rlike("^AKIA[0-9A-Z]{16}$") | (value.rlike("^[0-9a-f]{16,}$") & F.lower(before).rlike(SECRET_CUES))
-    return whole("email") | whole("ip") | whole("card") | whole("phone") | secret
+    phone = value.rlike(PHONE_FORMAT) & digits(value).between(8, 15)
+    good = whole("email") | whole("ip") | whole("card") | whole("phone") | secret | value.rlike(SPELLED_ADDRESS)
+    return F.when(good | (phone & F.lower(before).rlike(PHONE_CUES)), True).when(~phone, False)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -145,7 +155,7 @@ def boosted_scores(features: np.ndarray, good: np.ndarray, bad: np.ndarray) -> n
 def selected_patterns(spans: DataFrame) -> list[int]:
     """The feature patterns whose candidates are redacted; there are a few thousand patterns at most."""
     found = spans.select(F.explode("candidates").alias("c")).groupBy("c.pattern").agg(
-        F.sum(F.col("c.sure").cast("int")).alias("good"), F.count("*").alias("n")).orderBy("pattern").collect()
+        F.count_if("c.sure").alias("good"), F.count("c.sure").alias("n")).orderBy("pattern").collect()
     if not found:
         return []
     patterns, good, n = (np.array([row[name] for row in found]) for name in ("pattern", "good", "n"))

@@ -175,6 +175,15 @@ def test_personal_data_by_kind(spark):
     assert found == {0: [("email", 7, 22)], 1: [("ip", 5, 15)], 2: [("card", 5, 24)], 3: [("phone", 5, 23)], 4: [], 5: [], 6: []}
 
 
+def test_phone_numbers_after_a_cue_and_spelled_addresses_are_found(spark):
+    # Made-up contact data.
+    kinds = [lambda k: ("call ", f"(555) 123-{4000 + k}"), lambda k: ("write to ", f"name{k} [at] example.org"), lambda k: ("mail ", f"a{k}@example.org"), lambda k: ("part ", f"{k}-3-16-148410-0")]
+    parts = [(n, *kind(k)) for k in range(100, 200) for n, kind in enumerate(kinds)]
+    rows = personal_data.personal_spans(documents(spark, [f"{before}{value} now" for _, before, value in parts])).collect()
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in rows}
+    assert found == {k: [(len(before), len(before + value))] if n < 3 else [] for k, (n, before, value) in enumerate(parts)}
+
+
 def test_licences_in_any_spelling(spark):
     texts = [licences.TEXTS["MIT"].upper() + "\nCopyright (c) 2020 A. Person", "text\nlicensed under the MIT Licence\nmore", "licensed under nothing", None, ""]
     known = licences.known_licences(spark)
