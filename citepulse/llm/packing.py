@@ -7,7 +7,7 @@ inside a sentence than after one.  The best earlier cut within reach is the
 minimum of a sliding window, which a monotone queue keeps.  No rows are
 shuffled, and memory is bounded by a stretch of the stream.
 
-Null and empty texts hold only the end id.
+Null and empty texts hold only the end id.  Repeated rows are packed each.
 """
 
 from __future__ import annotations
@@ -70,18 +70,20 @@ class Encoder:
     Its merges rank as their ids do, so the vocabulary alone gives the same
     ids as the file's own tokenizer, and several times faster.  Before a single
     space that follows a word the tokenizer always splits, so words are encoded
-    once and then remembered.
+    once and then remembered.  Special tokens count as such only in
+    ``encode_marked``.
     """
 
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as file:
             found = json.load(file)
-        special = {token["content"] for token in found.get("added_tokens", ())}
+        self.special = special = {token["content"]: as_bytes([token["id"]]) for token in found.get("added_tokens", ())}
+        self.marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         of = byte_of_character()
         ranks = {bytes(map(of.__getitem__, word)): k for word, k in found["model"]["vocab"].items() if word not in special}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.words = WordIds(self.encoding)
-        self.closes = np.zeros(max(found["model"]["vocab"].values()) + 1, bool)
+        self.closes = np.zeros(max([*found["model"]["vocab"].values(), *(token["id"] for token in found.get("added_tokens", ()))]) + 1, bool)
         for word, k in ranks.items():
             self.closes[k] = word.rstrip(b"\"')*")[-1:] in (b".", b"!", b"?", b"\n")
 
@@ -92,6 +94,14 @@ class Encoder:
         first, *words = text.split(" ")
         return as_bytes(self.encoding.encode_ordinary(first)) + b"".join(map(self.words.__getitem__, words))
 
+    def encode_marked(self, text: str) -> bytes:
+        """The ids of a text in which the names of special tokens stand for these."""
+        out, done = [], 0
+        for mark in self.marks.finditer(text):
+            out += [self.encode(text[done : mark.start()]), self.special[mark[0]]]
+            done = mark.end()
+        return b"".join(out) + self.encode(text[done:])
+
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> Encoder:
@@ -209,7 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 names, texts = part.column("doc_id").to_pylist(), part.column("text").to_pylist()
-                for doc_id, ids in zip(names, (encode.encode(text or "") for text in texts)):
+                for doc_id, ids in zip(names, (encode.encode_marked(text or "") for text in texts)):
                     packer.docs.append((doc_id, len(ids) // 4 + 1, 0))
                     waiting += [ids, end]
                     size += len(ids) // 4 + 1

@@ -7,15 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citepulse.llm import html_text, licences, line_dedup, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, vector_search
+from citepulse.llm import html_text, licences, line_dedup, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, sentence_pieces, token_alignment, vector_search
+from citepulse.llm.staging import staged
 from citepulse.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,3 +83,26 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return line_dedup.without_repeats(docs).select("doc_id", "text", "removed", F.size("removed").alias("n_removed"))
+
+
+def piece_encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many pieces each document has, with digests of their ids and of the text that these give back."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = read_table(spark, tables, "documents").select("doc_id", sentence_pieces.piece_ids(F.col("text"), model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(sentence_pieces.piece_text(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    groups = token_alignment.token_groups(F.col("text"), tokenizer_file(), tokenizer_file(PIECE_MODEL))
+    groups = staged(read_table(spark, tables, "documents").select("doc_id", groups.alias("groups")).select("doc_id", "groups.*"), "groups")
+    written = lambda ids: F.array_join(ids.cast("array<string>"), ",")
+    listed = F.array_join(F.zip_with("a", "b", lambda a, b: F.concat(written(a), F.lit("|"), written(b))), ";")
+    tokens = lambda side: F.size(F.flatten(side)).cast("long")
+    strength = token_alignment.link_strength(groups)
+    return groups.withColumn("strength", strength).select(
+        "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("a").cast("long").alias("n_groups"),
+        F.size("a").cast("long").alias("n_links"), F.col("strength.best").alias("n_best"), F.col("strength.total").alias("count_sum"),
+        F.when(F.size("a") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))

@@ -94,7 +94,6 @@ def test_mix_takes_what_the_targets_say(spark):
 def test_packed_pieces_hold_every_token_once(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     texts = random_texts(5, 40) + ["a  b\n\n c <|endoftext|> 漢字 it's " * 40]
     pieces = packing.pack_documents(documents(spark, texts), file, 256).orderBy("doc_id", "start").collect()
     ids, sequences = {}, {}
