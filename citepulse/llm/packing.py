@@ -29,7 +29,7 @@ END_ID = 0
 SENTENCE_COST = 12  # in tokens of padding
 BREAK_COST = 48
 STRETCH = 1 << 19
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 # How byte-level BPE tokenizers cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,7 +89,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
-        if _SPACES.search(text) or text[:1] == " ":
+        if _SPACES.search(text):
             return as_bytes(self.encoding.encode_ordinary(text))
         first, *words = text.split(" ")
         return as_bytes(self.encoding.encode_ordinary(first)) + b"".join(map(self.words.__getitem__, words))

@@ -98,11 +98,9 @@ def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
     groups = token_alignment.token_groups(F.col("text"), tokenizer_file(), tokenizer_file(PIECE_MODEL))
     groups = staged(read_table(spark, tables, "documents").select("doc_id", groups.alias("groups")).select("doc_id", "groups.*"), "groups")
-    written = lambda ids: F.array_join(ids.cast("array<string>"), ",")
-    listed = F.array_join(F.zip_with("a", "b", lambda a, b: F.concat(written(a), F.lit("|"), written(b))), ";")
-    tokens = lambda side: F.size(F.flatten(side)).cast("long")
+    count = lambda name: F.size(name).cast("long")
     strength = token_alignment.link_strength(groups)
-    return groups.withColumn("strength", strength).select(
-        "doc_id", tokens("a").alias("n_a"), tokens("b").alias("n_b"), F.size("a").cast("long").alias("n_groups"),
-        F.size("a").cast("long").alias("n_links"), F.col("strength.best").alias("n_best"), F.col("strength.total").alias("count_sum"),
-        F.when(F.size("a") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))
+    return groups.withColumns({"strength": strength, "written": token_alignment.written_groups()}).select(
+        "doc_id", count("a").alias("n_a"), count("b").alias("n_b"), count("a_ends").alias("n_groups"), count("a_ends").alias("n_links"),
+        F.col("strength.best").alias("n_best"), F.col("strength.total").alias("count_sum"),
+        F.when(F.size("a") > 0, F.sha2("written", 256)).otherwise("").alias("groups_sha256"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space in pieces
-CACHED_PARTS, CACHED_LENGTH = 1_000_000, 40
+CACHED_PARTS, CACHED_LENGTH, CACHED_PAIRS = 400_000, 40, 1 << 18
 
 
 class PieceEncoder(dict):
@@ -47,6 +47,7 @@ class PieceEncoder(dict):
             raise ValueError(f"{model_file} lacks byte pieces or a piece for each character")
         self.lengths = {k: len(piece) for piece, k in self.pieces.items()}
         self.learn_merges()
+        self.apart = lru_cache(CACHED_PAIRS)(self.apart)
         self.ending = ahocorasick.Automaton()
         for piece, k in self.pieces.items():
             if k in self.rank:

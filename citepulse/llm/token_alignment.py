@@ -24,58 +24,88 @@ from citepulse.llm.packing import encoder
 from citepulse.llm.sentence_pieces import SPACE, piece_encoder
 
 
+class TokenText(dict):
+    """Maps four times an id, plus 0 to 3, to the id in digits and the sign that follows it."""
+
+    def __missing__(self, mark: int) -> str:
+        found = self[mark] = f"{mark >> 2}{',,|;'[mark & 3]}"
+        return found
+
+
+TOKEN_TEXT = TokenText()
+
+
 @lru_cache(maxsize=1)
-def spellings(byte_file: str, piece_file: str) -> tuple[list[bytes], list[bytes]]:
-    """The bytes that each id of the two tokenizers stands for."""
+def byte_lengths(byte_file: str, piece_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes each id of the two tokenizers stands for."""
     encoding, model = encoder(byte_file).encoding, piece_encoder(piece_file).model
-    bytes_of = dict(zip((encoding.encode_single_token(token) for token in encoding.token_byte_values()), encoding.token_byte_values()))
-    pieces = (bytes([int(model.id_to_piece(k)[1:-1], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace(SPACE, " ").encode()
-              for k in range(model.get_piece_size()))
-    return [bytes_of.get(k, b"") for k in range(max(bytes_of) + 1)], list(pieces)
+    length_of = {encoding.encode_single_token(token): len(token) for token in encoding.token_byte_values()}
+    pieces = (1 if model.is_byte(k) else len(model.id_to_piece(k).replace(SPACE, " ").encode()) for k in range(model.get_piece_size()))
+    return np.array([length_of.get(k, 0) for k in range(max(length_of) + 1)]), np.array(list(pieces))
 
 
-def index_by_end(tokens: list[bytes]) -> dict[int, int]:
+def index_by_end(lengths: np.ndarray) -> dict[int, int]:
     """How many tokens there are up to each byte offset where one ends."""
-    return dict(zip(np.cumsum(list(map(len, tokens))).tolist(), range(1, len(tokens) + 1)))
+    return dict(zip(np.cumsum(lengths).tolist(), range(1, len(lengths) + 1)))
 
 
-def nested(ids: list[np.ndarray], ends: list[list[int]]) -> pa.Array:
-    """Lists of groups of ids: each row's ids, cut at its ends."""
-    before = np.cumsum([0, *map(len, ids)])
-    cuts = np.concatenate([[0], *(np.asarray(e, np.int64) + start for e, start in zip(ends, before))])
-    groups = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ends)]), pa.int32()), groups)
+def lists(rows: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]), pa.int32()))
+
+
+def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column and how many each row has."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def token_groups(text: Column, byte_file: str, piece_file: str) -> Column:
-    """The groups of each text: ``a`` lists the ids of a byte-level tokenizer group by group, ``b`` those of a piece model."""
+    """The tokens of each text and where its groups end.
+
+    ``a`` holds the ids of a byte-level tokenizer, ``b`` those of a piece model;
+    ``a_ends`` and ``b_ends`` tell how many of them lie up to the end of each group.
+    """
 
-    @F.arrow_udf("struct<a:array<array<int>>,b:array<array<int>>>")
+    @F.arrow_udf("struct<a:array<int>,b:array<int>,a_ends:array<int>,b_ends:array<int>>")
     def aligned(texts: pa.Array) -> pa.Array:
-        encoders = encoder(byte_file), piece_encoder(piece_file)
-        spelled = spellings(byte_file, piece_file)
+        byte_level, pieces = encoder(byte_file), piece_encoder(piece_file)
+        lengths = byte_lengths(byte_file, piece_file)
         ids: tuple[list, list] = [], []
         ends: tuple[list, list] = [], []
         for value in texts:
             value = value.as_py() or ""
-            own = [np.frombuffer(e.encode(t), "<i4") for e, t in zip(encoders, (" " + value if value else "", value))]
-            tokens = [list(map(table.__getitem__, side.tolist())) for table, side in zip(spelled, own)]
-            if value and any(b"".join(side) != b" " + value.encode() for side in tokens):
-                own, tokens = [side[:0] for side in own], [[], []]
-            a, b = map(index_by_end, tokens)
+            # The byte-level ids always spell their text; pieces spell what the model makes of it.
+            if pieces.model.normalize(value).replace(SPACE, " ") != " " + value:
+                value = ""
+            own = [np.frombuffer(side, "<i4") for side in (byte_level.encode(" " + value if value else ""), pieces.encode(value))]
+            a, b = (index_by_end(table[side]) for table, side in zip(lengths, own))
             common = sorted(a.keys() & b.keys())
             for side, index in enumerate((a, b)):
                 ids[side].append(own[side])
-                ends[side].append(list(map(index.__getitem__, common)))
-        return pa.StructArray.from_arrays([nested(ids[0], ends[0]), nested(ids[1], ends[1])], names=["a", "b"])
+                ends[side].append(np.fromiter(map(index.__getitem__, common), np.int32, len(common)))
+        return pa.StructArray.from_arrays(list(map(lists, (*ids, *ends))), names=["a", "b", "a_ends", "b_ends"])
 
     return aligned(text)
 
 
+def links(a: pa.Array, b: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> np.ndarray:
+    """The ids that end together, a pair a group, as one number: the first id above the second."""
+    last = []
+    for ids, ends in ((a, a_ends), (b, b_ends)):
+        (values, sizes), (places, groups) = flat(ids), flat(ends)
+        last.append(values[np.repeat(np.cumsum(sizes) - sizes, groups) + places - 1])
+    return last[0] << 32 | last[1]
+
+
 def link_counts(groups: DataFrame) -> DataFrame:
-    """How often each pair of ids ends together, from columns ``a`` and ``b`` as of ``token_groups``."""
-    last = F.zip_with("a", "b", lambda a, b: F.struct(F.element_at(a, -1).alias("a"), F.element_at(b, -1).alias("b")))
-    return groups.select(F.inline(last)).groupBy("a", "b").agg(F.count("*").alias("links"))
+    """How often each pair of ids ends together, from the columns of ``token_groups``."""
+
+    def counted(batches):
+        for batch in batches:
+            pairs, n = np.unique(links(*batch.columns), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["a", "b", "links"])
+
+    parts = groups.select("a", "b", "a_ends", "b_ends").mapInArrow(counted, "a long, b long, links long")
+    return parts.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
 def link_strength(groups: DataFrame) -> Column:
@@ -86,21 +116,39 @@ def link_strength(groups: DataFrame) -> Column:
     and 32,000 ids; their counts are handed to every task.
     """
     pairs = link_counts(groups).toArrow()
-    a, b, links = (pairs.column(name).to_numpy().astype(np.int64) for name in ("a", "b", "links"))
+    a, b, n = (pairs.column(name).to_numpy() for name in ("a", "b", "links"))
     keys = a << 32 | b
     order = np.argsort(keys)
     highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(highest, b, links)
-    shared = groups.sparkSession.sparkContext.broadcast((keys[order], links[order], links[order] == highest[b[order]]))
+    np.maximum.at(highest, b, n)
+    shared = groups.sparkSession.sparkContext.broadcast((keys[order], n[order], (n == highest[b])[order]))
 
     @F.arrow_udf("struct<best:bigint,total:bigint>")
-    def strength(a: pa.Array, b: pa.Array) -> pa.Array:
-        known, links, best = shared.value
-        last = [side.flatten().flatten().to_numpy()[np.cumsum(side.flatten().value_lengths().to_numpy()) - 1].astype(np.int64)
-                if len(side.flatten()) else np.zeros(0, np.int64) for side in (a, b)]
-        at = np.searchsorted(known, last[0] << 32 | last[1])
-        ends = np.cumsum([0, *a.value_lengths().to_pylist()])
-        sums = [np.diff(np.cumsum([0, *values[at]])[ends]) for values in (best.astype(np.int64), links)]
+    def strength(a: pa.Array, b: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> pa.Array:
+        known, counts, best = shared.value
+        found, of = np.unique(links(a, b, a_ends, b_ends), return_inverse=True)
+        at = np.searchsorted(known, found)[of]
+        ends = np.cumsum([0, *flat(a_ends)[1]])
+        sums = [np.diff(np.cumsum(np.concatenate([[0], values[at]]), dtype=np.int64)[ends]) for values in (best, counts)]
         return pa.StructArray.from_arrays([pa.array(side, pa.int64()) for side in sums], names=["best", "total"])
 
-    return strength("a", "b")
+    return strength("a", "b", "a_ends", "b_ends")
+
+
+def written_groups() -> Column:
+    """Each row's groups as text such as ``a1,a2|b1;a3|b2,b3``, from the columns of ``token_groups``."""
+
+    @F.arrow_udf("string")
+    def written(*columns: pa.Array) -> pa.Array:
+        out = []
+        for row in zip(*columns):
+            a, b, a_ends, b_ends = (side.values.to_numpy(zero_copy_only=False) for side in row)
+            # An id and what follows it as one number; all are put in the order of their groups, a before b.
+            marks = np.concatenate([a, b]) << 2 | np.repeat([0, 1], [len(a), len(b)])
+            marks[a_ends - 1] += 2
+            marks[len(a) + b_ends - 1] += 2
+            turn = np.concatenate([np.repeat(np.arange(len(ends)) * 2 + side, np.diff(ends, prepend=0)) for side, ends in enumerate((a_ends, b_ends))])
+            out.append("".join(map(TOKEN_TEXT.__getitem__, marks[np.argsort(turn, kind="stable")].tolist()))[:-1])
+        return pa.array(out, pa.string())
+
+    return written("a", "b", "a_ends", "b_ends")
