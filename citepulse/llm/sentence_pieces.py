@@ -45,13 +45,12 @@ class PieceEncoder(dict):
         characters = {piece for piece in self.pieces if len(piece) == 1}
         if not all(map(model.is_byte, self.bytes)) or not characters.issuperset("".join(self.pieces)):
             raise ValueError(f"{model_file} lacks byte pieces or a piece for each character")
-        self.lengths = {k: len(piece) for piece, k in self.pieces.items()}
         self.learn_merges()
         self.apart = lru_cache(CACHED_PAIRS)(self.apart)
         self.ending = ahocorasick.Automaton()
         for piece, k in self.pieces.items():
             if k in self.rank:
-                self.ending.add_word(piece, k)
+                self.ending.add_word(piece, (k, len(piece)))
         self.ending.make_automaton()
         self.parts = re.compile(self.cuts(characters - {SPACE}), re.DOTALL)
 
@@ -95,17 +94,19 @@ class PieceEncoder(dict):
                 return True
 
     def __missing__(self, part: str) -> bytes:
-        last = [-1] * (len(part) + 1)
-        for end, piece in self.ending.iter(part):
-            start = end + 1 - self.lengths[piece]
-            if last[end + 1] < 0 and (start == 0 or self.apart(last[start], piece)):
-                last[end + 1] = piece
+        last, starts, apart, done = [-1] * (len(part) + 1), [0] * (len(part) + 1), self.apart, 0
+        for end, (piece, length) in self.ending.iter(part):
+            if end >= done:
+                start = end + 1 - length
+                if not start or apart(last[start], piece):
+                    done = end + 1
+                    last[done], starts[done] = piece, start
         ids, end = [], len(part)
         if last[end] < 0:  # a character that no piece holds
             ids, end = [self.bytes[byte] for byte in reversed(part.encode())], 0
         while end:
             ids.append(last[end])
-            end -= self.lengths[last[end]]
+            end = starts[end]
         found = struct.pack(f"<{len(ids)}i", *reversed(ids))
         if len(part) <= CACHED_LENGTH:
             if len(self) >= CACHED_PARTS:

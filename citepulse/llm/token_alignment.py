@@ -13,6 +13,7 @@ byte by byte, have no tokens.  Repeated rows count each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from citepulse.llm.packing import encoder
 from citepulse.llm.sentence_pieces import SPACE, piece_encoder
 
+ROWS = 256  # lined up or counted together
+
 
 class TokenText(dict):
     """Maps four times an id, plus 0 to 3, to the id in digits and the sign that follows it."""
@@ -87,6 +90,12 @@ def token_groups(text: Column, byte_file: str, piece_file: str) -> Column:
     return aligned(text)
 
 
+def stretches(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
+    """The same few rows of each column at a time, which bounds what a task holds."""
+    for first in range(0, len(columns[0]), ROWS):
+        yield [column.slice(first, ROWS) for column in columns]
+
+
 def links(a: pa.Array, b: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> np.ndarray:
     """The ids that end together, a pair a group, as one number: the first id above the second."""
     last = []
@@ -101,8 +110,9 @@ def link_counts(groups: DataFrame) -> DataFrame:
 
     def counted(batches):
         for batch in batches:
-            pairs, n = np.unique(links(*batch.columns), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["a", "b", "links"])
+            for rows in stretches(batch.columns):
+                pairs, n = np.unique(links(*rows), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["a", "b", "links"])
 
     parts = groups.select("a", "b", "a_ends", "b_ends").mapInArrow(counted, "a long, b long, links long")
     return parts.groupBy("a", "b").agg(F.sum("links").alias("links"))
@@ -124,12 +134,15 @@ def link_strength(groups: DataFrame) -> Column:
     shared = groups.sparkSession.sparkContext.broadcast((keys[order], n[order], (n == highest[b])[order]))
 
     @F.arrow_udf("struct<best:bigint,total:bigint>")
-    def strength(a: pa.Array, b: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> pa.Array:
+    def strength(*columns: pa.Array) -> pa.Array:
         known, counts, best = shared.value
-        found, of = np.unique(links(a, b, a_ends, b_ends), return_inverse=True)
-        at = np.searchsorted(known, found)[of]
-        ends = np.cumsum([0, *flat(a_ends)[1]])
-        sums = [np.diff(np.cumsum(np.concatenate([[0], values[at]]), dtype=np.int64)[ends]) for values in (best, counts)]
+        sums: tuple[list, list] = [], []
+        for rows in stretches(columns):
+            found, of = np.unique(links(*rows), return_inverse=True)
+            at = np.searchsorted(known, found)[of]
+            ends = np.cumsum([0, *flat(rows[2])[1]])
+            for side, values in zip(sums, (best, counts)):
+                side.extend(np.diff(np.cumsum(np.concatenate([[0], values[at]]), dtype=np.int64)[ends]))
         return pa.StructArray.from_arrays([pa.array(side, pa.int64()) for side in sums], names=["best", "total"])
 
     return strength("a", "b", "a_ends", "b_ends")
