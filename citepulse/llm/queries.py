@@ -96,11 +96,7 @@ def piece_encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
-    groups = token_alignment.token_groups(F.col("text"), tokenizer_file(), tokenizer_file(PIECE_MODEL))
-    groups = staged(read_table(spark, tables, "documents").select("doc_id", groups.alias("groups")).select("doc_id", "groups.*"), "groups")
-    count = lambda name: F.size(name).cast("long")
-    strength = token_alignment.link_strength(groups)
-    return groups.withColumns({"strength": strength, "written": token_alignment.written_groups()}).select(
-        "doc_id", count("a").alias("n_a"), count("b").alias("n_b"), count("a_ends").alias("n_groups"), count("a_ends").alias("n_links"),
-        F.col("strength.best").alias("n_best"), F.col("strength.total").alias("count_sum"),
-        F.when(F.size("a") > 0, F.sha2("written", 256)).otherwise("").alias("groups_sha256"))
+    docs = read_table(spark, tables, "documents")
+    groups = staged(token_alignment.token_groups(docs, tokenizer_file(), tokenizer_file(PIECE_MODEL)), "token-groups")
+    return token_alignment.linked_documents(groups).withColumn(
+        "groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")

@@ -18,13 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citepulse.llm.packing import encoder
 from citepulse.llm.sentence_pieces import SPACE, piece_encoder
 
 ROWS = 256  # lined up or counted together
+SIDES = ["a", "b", "a_ends", "b_ends"]
 
 
 class TokenText(dict):
@@ -61,33 +62,32 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def token_groups(text: Column, byte_file: str, piece_file: str) -> Column:
-    """The tokens of each text and where its groups end.
+def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """The tokens of each document's text and where its groups end.
 
     ``a`` holds the ids of a byte-level tokenizer, ``b`` those of a piece model;
     ``a_ends`` and ``b_ends`` tell how many of them lie up to the end of each group.
     """
 
-    @F.arrow_udf("struct<a:array<int>,b:array<int>,a_ends:array<int>,b_ends:array<int>>")
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches):
         byte_level, pieces = encoder(byte_file), piece_encoder(piece_file)
         lengths = byte_lengths(byte_file, piece_file)
-        ids: tuple[list, list] = [], []
-        ends: tuple[list, list] = [], []
-        for value in texts:
-            value = value.as_py() or ""
-            # The byte-level ids always spell their text; pieces spell what the model makes of it.
-            if pieces.model.normalize(value).replace(SPACE, " ") != " " + value:
-                value = ""
-            own = [np.frombuffer(side, "<i4") for side in (byte_level.encode(" " + value if value else ""), pieces.encode(value))]
-            a, b = (index_by_end(table[side]) for table, side in zip(lengths, own))
-            common = sorted(a.keys() & b.keys())
-            for side, index in enumerate((a, b)):
-                ids[side].append(own[side])
-                ends[side].append(np.fromiter(map(index.__getitem__, common), np.int32, len(common)))
-        return pa.StructArray.from_arrays(list(map(lists, (*ids, *ends))), names=["a", "b", "a_ends", "b_ends"])
-
-    return aligned(text)
+        for batch in batches:
+            for names, texts in stretches(batch.columns):
+                rows = []
+                for value in texts:
+                    value = value.as_py() or ""
+                    # The byte-level ids always spell their text; pieces spell what the model makes of it.
+                    if pieces.model.normalize(value).replace(SPACE, " ") != " " + value:
+                        value = ""
+                    own = [np.frombuffer(side, "<i4") for side in (byte_level.encode(" " + value if value else ""), pieces.encode(value))]
+                    a, b = (index_by_end(table[side]) for table, side in zip(lengths, own))
+                    common = sorted(a.keys() & b.keys())
+                    rows.append([*own, *(np.fromiter(map(index.__getitem__, common), np.int32, len(common)) for index in (a, b))])
+                yield pa.RecordBatch.from_arrays([names, *map(lists, zip(*rows))], names=["doc_id", *SIDES])
+
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
+        aligned, "doc_id long, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>")
 
 
 def stretches(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
@@ -114,16 +114,28 @@ def link_counts(groups: DataFrame) -> DataFrame:
                 pairs, n = np.unique(links(*rows), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["a", "b", "links"])
 
-    parts = groups.select("a", "b", "a_ends", "b_ends").mapInArrow(counted, "a long, b long, links long")
+    parts = groups.select(*SIDES).mapInArrow(counted, "a long, b long, links long")
     return parts.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
-def link_strength(groups: DataFrame) -> Column:
-    """For each row of ``groups``: its links whose count is the highest of their ``b`` id, and the counts of all its links.
+def written(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
+    """The groups as text such as ``a1,a2|b1;a3|b2,b3``."""
+    # An id and what follows it as one number; all are put in the order of their groups, a before b.
+    marks = np.concatenate([a, b]) << 2 | np.repeat([0, 1], [len(a), len(b)])
+    marks[a_ends - 1] += 2
+    marks[len(a) + b_ends - 1] += 2
+    turn = np.concatenate([np.repeat(np.arange(len(ends)) * 2 + side, np.diff(ends, prepend=0)) for side, ends in enumerate((a_ends, b_ends))])
+    return "".join(map(TOKEN_TEXT.__getitem__, marks[np.argsort(turn, kind="stable")].tolist()))[:-1]
+
 
-    Of two tokens that end together, one is spelled as the other ends, so the
-    vocabularies alone bound the pairs, to some hundred thousand for 50,000
-    and 32,000 ids; their counts are handed to every task.
+def linked_documents(groups: DataFrame) -> DataFrame:
+    """For each row of ``token_groups``: its tokens, groups, links and how usual these are in the whole corpus.
+
+    ``n_best`` counts the links that are the most frequent of their ``b`` id,
+    ``count_sum`` adds up how often each link occurs, and ``groups`` lists the
+    groups as text.  Of two tokens that end together, one is spelled as the
+    other ends, so the vocabularies alone bound the pairs, to some hundred
+    thousand for 50,000 and 32,000 ids; their counts are handed to every task.
     """
     pairs = link_counts(groups).toArrow()
     a, b, n = (pairs.column(name).to_numpy() for name in ("a", "b", "links"))
@@ -133,35 +145,19 @@ def link_strength(groups: DataFrame) -> Column:
     np.maximum.at(highest, b, n)
     shared = groups.sparkSession.sparkContext.broadcast((keys[order], n[order], (n == highest[b])[order]))
 
-    @F.arrow_udf("struct<best:bigint,total:bigint>")
-    def strength(*columns: pa.Array) -> pa.Array:
+    def summed(batches):
         known, counts, best = shared.value
-        sums: tuple[list, list] = [], []
-        for rows in stretches(columns):
-            found, of = np.unique(links(*rows), return_inverse=True)
-            at = np.searchsorted(known, found)[of]
-            ends = np.cumsum([0, *flat(rows[2])[1]])
-            for side, values in zip(sums, (best, counts)):
-                side.extend(np.diff(np.cumsum(np.concatenate([[0], values[at]]), dtype=np.int64)[ends]))
-        return pa.StructArray.from_arrays([pa.array(side, pa.int64()) for side in sums], names=["best", "total"])
-
-    return strength("a", "b", "a_ends", "b_ends")
-
-
-def written_groups() -> Column:
-    """Each row's groups as text such as ``a1,a2|b1;a3|b2,b3``, from the columns of ``token_groups``."""
-
-    @F.arrow_udf("string")
-    def written(*columns: pa.Array) -> pa.Array:
-        out = []
-        for row in zip(*columns):
-            a, b, a_ends, b_ends = (side.values.to_numpy(zero_copy_only=False) for side in row)
-            # An id and what follows it as one number; all are put in the order of their groups, a before b.
-            marks = np.concatenate([a, b]) << 2 | np.repeat([0, 1], [len(a), len(b)])
-            marks[a_ends - 1] += 2
-            marks[len(a) + b_ends - 1] += 2
-            turn = np.concatenate([np.repeat(np.arange(len(ends)) * 2 + side, np.diff(ends, prepend=0)) for side, ends in enumerate((a_ends, b_ends))])
-            out.append("".join(map(TOKEN_TEXT.__getitem__, marks[np.argsort(turn, kind="stable")].tolist()))[:-1])
-        return pa.array(out, pa.string())
-
-    return written("a", "b", "a_ends", "b_ends")
+        for batch in batches:
+            for names, *rows in stretches(batch.columns):
+                found, of = np.unique(links(*rows), return_inverse=True)
+                at = np.searchsorted(known, found)[of]
+                sizes = [flat(side)[1] for side in rows]
+                ends = np.cumsum([0, *sizes[2]])
+                sums = [np.diff(np.cumsum(np.concatenate([[0], values[at]]), dtype=np.int64)[ends]) for values in (best, counts)]
+                texts = [written(*(side.values.to_numpy(zero_copy_only=False) for side in row)) for row in zip(*rows)]
+                yield pa.RecordBatch.from_arrays(
+                    [names, *(pa.array(c, pa.int64()) for c in (*sizes[:3], sizes[2], *sums)), pa.array(texts, pa.string())],
+                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+
+    return groups.select("doc_id", *SIDES).mapInArrow(
+        summed, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
