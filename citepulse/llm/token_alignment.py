@@ -13,19 +13,17 @@ byte by byte, have no tokens.  Repeated rows count each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citepulse.llm.packing import encoder
 from citepulse.llm.sentence_pieces import SPACE, piece_encoder
 
 ROWS = 256  # lined up or counted together
-SIDES = ["a", "b", "a_ends", "b_ends"]
 
 
 class TokenText(dict):
@@ -53,28 +51,32 @@ def index_by_end(lengths: np.ndarray) -> dict[int, int]:
     return dict(zip(np.cumsum(lengths).tolist(), range(1, len(lengths) + 1)))
 
 
-def lists(rows: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]), pa.int32()))
-
-
-def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column and how many each row has."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+def written(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
+    """The groups as text such as ``a1,a2|b1;a3|b2,b3``."""
+    # An id and what follows it as one number; all are put in the order of their groups, a before b.
+    marks = np.concatenate([a, b]) << 2 | np.repeat([0, 1], [len(a), len(b)])
+    marks[a_ends - 1] += 2
+    marks[len(a) + b_ends - 1] += 2
+    turn = np.concatenate([np.repeat(np.arange(len(ends)) * 2 + side, np.diff(ends, prepend=0)) for side, ends in enumerate((a_ends, b_ends))])
+    return "".join(map(TOKEN_TEXT.__getitem__, marks[np.argsort(turn, kind="stable")].tolist()))[:-1]
 
 
 def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """The tokens of each document's text and where its groups end.
+    """How the tokens of each document's text line up.
 
-    ``a`` holds the ids of a byte-level tokenizer, ``b`` those of a piece model;
-    ``a_ends`` and ``b_ends`` tell how many of them lie up to the end of each group.
+    ``a`` holds the ids of a byte-level tokenizer, ``b`` those of a piece model,
+    and ``groups`` the smallest groups that cover the same bytes, as text such
+    as ``a1,a2|b1;a3|b2,b3``.  ``links`` has a number for each group: the id of
+    ``a`` that ends it, times 2**32, and that of ``b``.
     """
 
     def aligned(batches):
         byte_level, pieces = encoder(byte_file), piece_encoder(piece_file)
         lengths = byte_lengths(byte_file, piece_file)
         for batch in batches:
-            for names, texts in stretches(batch.columns):
-                rows = []
+            for first in range(0, len(batch), ROWS):
+                names, texts = (column.slice(first, ROWS) for column in batch.columns)
+                rows, groups = [], []
                 for value in texts:
                     value = value.as_py() or ""
                     # The byte-level ids always spell their text; pieces spell what the model makes of it.
@@ -83,81 +85,56 @@ def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                     own = [np.frombuffer(side, "<i4") for side in (byte_level.encode(" " + value if value else ""), pieces.encode(value))]
                     a, b = (index_by_end(table[side]) for table, side in zip(lengths, own))
                     common = sorted(a.keys() & b.keys())
-                    rows.append([*own, *(np.fromiter(map(index.__getitem__, common), np.int32, len(common)) for index in (a, b))])
-                yield pa.RecordBatch.from_arrays([names, *map(lists, zip(*rows))], names=["doc_id", *SIDES])
+                    ends = [np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a, b)]
+                    last = [side[places - 1].astype(np.int64) for side, places in zip(own, ends)]
+                    rows.append((*own, last[0] << 32 | last[1]))
+                    groups.append(written(*own, *ends))
+                a, b, links = (pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, column)]), pa.int32()), pa.array(np.concatenate(column)))
+                               for column in zip(*rows))
+                yield pa.RecordBatch.from_arrays([names, a, b, links, pa.array(groups, pa.string())], names=["doc_id", "a", "b", "links", "groups"])
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
-        aligned, "doc_id long, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>")
-
-
-def stretches(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
-    """The same few rows of each column at a time, which bounds what a task holds."""
-    for first in range(0, len(columns[0]), ROWS):
-        yield [column.slice(first, ROWS) for column in columns]
-
-
-def links(a: pa.Array, b: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> np.ndarray:
-    """The ids that end together, a pair a group, as one number: the first id above the second."""
-    last = []
-    for ids, ends in ((a, a_ends), (b, b_ends)):
-        (values, sizes), (places, groups) = flat(ids), flat(ends)
-        last.append(values[np.repeat(np.cumsum(sizes) - sizes, groups) + places - 1])
-    return last[0] << 32 | last[1]
+        aligned, "doc_id long, a array<int>, b array<int>, links array<long>, groups string")
 
 
 def link_counts(groups: DataFrame) -> DataFrame:
-    """How often each pair of ids ends together, from the columns of ``token_groups``."""
+    """How often each number occurs in the column ``links``."""
 
     def counted(batches):
         for batch in batches:
-            for rows in stretches(batch.columns):
-                pairs, n = np.unique(links(*rows), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, n)], names=["a", "b", "links"])
-
-    parts = groups.select(*SIDES).mapInArrow(counted, "a long, b long, links long")
-    return parts.groupBy("a", "b").agg(F.sum("links").alias("links"))
-
+            for first in range(0, len(batch), ROWS):
+                links, n = np.unique(batch.column(0).slice(first, ROWS).flatten().to_numpy(), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(links, pa.int64()), pa.array(n, pa.int64())], names=["link", "n"])
 
-def written(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
-    """The groups as text such as ``a1,a2|b1;a3|b2,b3``."""
-    # An id and what follows it as one number; all are put in the order of their groups, a before b.
-    marks = np.concatenate([a, b]) << 2 | np.repeat([0, 1], [len(a), len(b)])
-    marks[a_ends - 1] += 2
-    marks[len(a) + b_ends - 1] += 2
-    turn = np.concatenate([np.repeat(np.arange(len(ends)) * 2 + side, np.diff(ends, prepend=0)) for side, ends in enumerate((a_ends, b_ends))])
-    return "".join(map(TOKEN_TEXT.__getitem__, marks[np.argsort(turn, kind="stable")].tolist()))[:-1]
+    return groups.select("links").mapInArrow(counted, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
-def linked_documents(groups: DataFrame) -> DataFrame:
-    """For each row of ``token_groups``: its tokens, groups, links and how usual these are in the whole corpus.
+def link_strength(groups: DataFrame) -> Column:
+    """How usual the ``links`` of each row are among those of all rows.
 
-    ``n_best`` counts the links that are the most frequent of their ``b`` id,
-    ``count_sum`` adds up how often each link occurs, and ``groups`` lists the
-    groups as text.  Of two tokens that end together, one is spelled as the
-    other ends, so the vocabularies alone bound the pairs, to some hundred
-    thousand for 50,000 and 32,000 ids; their counts are handed to every task.
+    ``best`` tells how many are the most frequent link of their id of ``b``,
+    and ``total`` adds up how often each occurs.  Of two tokens that end
+    together, one is spelled as the other ends, so the vocabularies alone bound
+    the pairs, to some hundred thousand for 50,000 and 32,000 ids; their counts
+    are handed to every task.
     """
-    pairs = link_counts(groups).toArrow()
-    a, b, n = (pairs.column(name).to_numpy() for name in ("a", "b", "links"))
-    keys = a << 32 | b
-    order = np.argsort(keys)
-    highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(highest, b, n)
-    shared = groups.sparkSession.sparkContext.broadcast((keys[order], n[order], (n == highest[b])[order]))
-
-    def summed(batches):
+    pairs = link_counts(groups).orderBy("link").toArrow()
+    known, n = (pairs.column(name).to_numpy() for name in ("link", "n"))
+    of = known & 0xFFFFFFFF
+    highest = np.zeros(int(of.max(initial=0)) + 1, np.int64)
+    np.maximum.at(highest, of, n)
+    shared = groups.sparkSession.sparkContext.broadcast((known, n, (n == highest[of]).astype(np.int64)))
+
+    @F.arrow_udf("struct<best:bigint,total:bigint>")
+    def strength(links: pa.Array) -> pa.Array:
         known, counts, best = shared.value
-        for batch in batches:
-            for names, *rows in stretches(batch.columns):
-                found, of = np.unique(links(*rows), return_inverse=True)
-                at = np.searchsorted(known, found)[of]
-                sizes = [flat(side)[1] for side in rows]
-                ends = np.cumsum([0, *sizes[2]])
-                sums = [np.diff(np.cumsum(np.concatenate([[0], values[at]]), dtype=np.int64)[ends]) for values in (best, counts)]
-                texts = [written(*(side.values.to_numpy(zero_copy_only=False) for side in row)) for row in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(
-                    [names, *(pa.array(c, pa.int64()) for c in (*sizes[:3], sizes[2], *sums)), pa.array(texts, pa.string())],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-
-    return groups.select("doc_id", *SIDES).mapInArrow(
-        summed, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+        sums: tuple[list, list] = [], []
+        for first in range(0, len(links), ROWS):
+            rows = links.slice(first, ROWS)
+            at = np.searchsorted(known, rows.flatten().to_numpy())
+            ends = np.cumsum([0, *rows.value_lengths().to_numpy()])
+            for side, values in zip(sums, (best, counts)):
+                side.extend(np.diff(np.cumsum(np.append(0, values[at]))[ends]))
+        return pa.StructArray.from_arrays([pa.array(side, pa.int64()) for side in sums], names=["best", "total"])
+
+    return strength("links")
