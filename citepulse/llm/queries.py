@@ -97,11 +97,10 @@ def piece_encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
     docs = read_table(spark, tables, "documents")
-    count = lambda name: F.size(name).cast("long")
     groups = token_alignment.token_groups(docs, tokenizer_file(), tokenizer_file(PIECE_MODEL))
-    groups = staged(groups.select(
-        "doc_id", count("a").alias("n_a"), count("b").alias("n_b"), "links",
-        F.when(F.size("links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")), "token-groups")
+    digest = F.when(F.size("links") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = staged(groups.withColumn("groups_sha256", digest).drop("groups"), "token-groups")
+    n_groups = F.size("links").cast("long")
     return groups.withColumn("strength", token_alignment.link_strength(groups)).select(
-        "doc_id", "n_a", "n_b", count("links").alias("n_groups"), count("links").alias("n_links"),
+        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"),
         F.col("strength.best").alias("n_best"), F.col("strength.total").alias("count_sum"), "groups_sha256")

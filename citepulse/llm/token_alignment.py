@@ -3,7 +3,8 @@
 The byte offsets where tokens end are looked up by end in one dictionary per
 tokenizer.  The ends that both know cut the text into the smallest groups that
 cover the same bytes, and the last tokens of a group end together: they are
-linked.  How often a pair of ids is linked in the whole corpus tells how well
+linked.  Neither tokenizer joins a word with the white space or punctuation that
+follows it, so texts are lined up word by word, and words are remembered.  How often a pair of ids is linked in the whole corpus tells how well
 one stands for the other.
 
 Both read a text as if a space stood before it, and special tokens in a text as
@@ -13,7 +14,10 @@ byte by byte, have no tokens.  Repeated rows count each.
 
 from __future__ import annotations
 
+import re
+import struct
 from functools import lru_cache
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,77 +28,86 @@ from citepulse.llm.packing import encoder
 from citepulse.llm.sentence_pieces import SPACE, piece_encoder
 
 ROWS = 256  # lined up or counted together
+CACHED_WORDS, CACHED_LENGTH = 400_000, 40
 
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+WORDS = re.compile(rf"[{WHITE}]*[{LATIN}]+(?!\w)|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+CROSSING = re.compile(rf"(?<=[^{WHITE}])[{WHITE}]|(?<=[{LATIN}])\W")
 
-class TokenText(dict):
-    """Maps four times an id, plus 0 to 3, to the id in digits and the sign that follows it."""
-
-    def __missing__(self, mark: int) -> str:
-        found = self[mark] = f"{mark >> 2}{',,|;'[mark & 3]}"
-        return found
-
-
-TOKEN_TEXT = TokenText()
 
+class WordGroups(dict):
+    """Maps words, with the white space before them, to how their tokens line up.
 
-@lru_cache(maxsize=1)
-def byte_lengths(byte_file: str, piece_file: str) -> tuple[np.ndarray, np.ndarray]:
-    """How many bytes each id of the two tokenizers stands for."""
-    encoding, model = encoder(byte_file).encoding, piece_encoder(piece_file).model
-    length_of = {encoding.encode_single_token(token): len(token) for token in encoding.token_byte_values()}
-    pieces = (1 if model.is_byte(k) else len(model.id_to_piece(k).replace(SPACE, " ").encode()) for k in range(model.get_piece_size()))
-    return np.array([length_of.get(k, 0) for k in range(max(length_of) + 1)]), np.array(list(pieces))
+    That is the number of ids of each tokenizer, the groups as text, and the
+    links as little-endian 64-bit numbers.
+    """
 
+    def __init__(self, byte_file: str, piece_file: str):
+        super().__init__()
+        self.encoding, self.pieces = encoder(byte_file).encoding, piece_encoder(piece_file)
+        model = self.pieces.model
+        self.byte_lengths = {self.encoding.encode_single_token(token): len(token) for token in self.encoding.token_byte_values()}
+        self.piece_lengths = [1 if model.is_byte(k) else len(model.id_to_piece(k).replace(SPACE, " ").encode()) for k in range(model.get_piece_size())]
+        # Characters that some piece joins to a word before them, such as a carriage return; texts with one are lined up whole.
+        self.joined = {c for piece in self.pieces.pieces for c in CROSSING.findall(piece.replace(SPACE, " "))}
+
+    def __missing__(self, word: str) -> tuple[int, int, str, bytes]:
+        a = self.encoding.encode_ordinary(word)
+        data = b"".join(map(self.pieces.__getitem__, self.pieces.parts.findall(word.replace(" ", SPACE))))
+        b = struct.unpack(f"<{len(data) // 4}i", data)
+        # How many tokens there are up to each byte offset where one ends.
+        a_ends = dict(zip(accumulate(map(self.byte_lengths.__getitem__, a)), count(1)))
+        b_ends = dict(zip(accumulate(map(self.piece_lengths.__getitem__, b)), count(1)))
+        groups, links, i, j = [], [], 0, 0
+        for end in sorted(a_ends.keys() & b_ends.keys()):
+            first, second = a[i : a_ends[end]], b[j : b_ends[end]]
+            i, j = a_ends[end], b_ends[end]
+            groups.append(f"{','.join(map(str, first))}|{','.join(map(str, second))}")
+            links.append(first[-1] << 32 | second[-1])
+        found = len(a), len(b), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
 
-def index_by_end(lengths: np.ndarray) -> dict[int, int]:
-    """How many tokens there are up to each byte offset where one ends."""
-    return dict(zip(np.cumsum(lengths).tolist(), range(1, len(lengths) + 1)))
+    def line_up(self, text: str) -> tuple[int, int, str, bytes]:
+        """The same for a text; one that the pieces don't give back has no tokens."""
+        if not text or self.pieces.model.normalize(text).replace(SPACE, " ") != " " + text:
+            return 0, 0, "", b""
+        words = [" " + text] if any(map(text.__contains__, self.joined)) else WORDS.findall(" " + text)
+        n_a, n_b, groups, links = zip(*map(self.__getitem__, words))
+        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
 
 
-def written(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
-    """The groups as text such as ``a1,a2|b1;a3|b2,b3``."""
-    # An id and what follows it as one number; all are put in the order of their groups, a before b.
-    marks = np.concatenate([a, b]) << 2 | np.repeat([0, 1], [len(a), len(b)])
-    marks[a_ends - 1] += 2
-    marks[len(a) + b_ends - 1] += 2
-    turn = np.concatenate([np.repeat(np.arange(len(ends)) * 2 + side, np.diff(ends, prepend=0)) for side, ends in enumerate((a_ends, b_ends))])
-    return "".join(map(TOKEN_TEXT.__getitem__, marks[np.argsort(turn, kind="stable")].tolist()))[:-1]
+@lru_cache(maxsize=1)
+def word_groups(byte_file: str, piece_file: str) -> WordGroups:
+    return WordGroups(byte_file, piece_file)
 
 
 def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """How the tokens of each document's text line up.
 
-    ``a`` holds the ids of a byte-level tokenizer, ``b`` those of a piece model,
-    and ``groups`` the smallest groups that cover the same bytes, as text such
-    as ``a1,a2|b1;a3|b2,b3``.  ``links`` has a number for each group: the id of
-    ``a`` that ends it, times 2**32, and that of ``b``.
+    ``n_a`` counts the ids of a byte-level tokenizer, ``n_b`` those of a piece
+    model.  ``groups`` has the smallest groups of ids that cover the same
+    bytes, as text such as ``a1,a2|b1;a3|b2,b3``.  ``links`` has a number for
+    each group: the id of the first that ends it, times 2**32, and that of the second.
     """
 
     def aligned(batches):
-        byte_level, pieces = encoder(byte_file), piece_encoder(piece_file)
-        lengths = byte_lengths(byte_file, piece_file)
+        line_up = word_groups(byte_file, piece_file).line_up
         for batch in batches:
             for first in range(0, len(batch), ROWS):
                 names, texts = (column.slice(first, ROWS) for column in batch.columns)
-                rows, groups = [], []
-                for value in texts:
-                    value = value.as_py() or ""
-                    # The byte-level ids always spell their text; pieces spell what the model makes of it.
-                    if pieces.model.normalize(value).replace(SPACE, " ") != " " + value:
-                        value = ""
-                    own = [np.frombuffer(side, "<i4") for side in (byte_level.encode(" " + value if value else ""), pieces.encode(value))]
-                    a, b = (index_by_end(table[side]) for table, side in zip(lengths, own))
-                    common = sorted(a.keys() & b.keys())
-                    ends = [np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a, b)]
-                    last = [side[places - 1].astype(np.int64) for side, places in zip(own, ends)]
-                    rows.append((*own, last[0] << 32 | last[1]))
-                    groups.append(written(*own, *ends))
-                a, b, links = (pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, column)]), pa.int32()), pa.array(np.concatenate(column)))
-                               for column in zip(*rows))
-                yield pa.RecordBatch.from_arrays([names, a, b, links, pa.array(groups, pa.string())], names=["doc_id", "a", "b", "links", "groups"])
+                n_a, n_b, groups, links = zip(*(line_up(value.as_py() or "") for value in texts))
+                ends = np.cumsum([0, *map(len, links)]) // 8
+                links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), "<i8")))
+                yield pa.RecordBatch.from_arrays([names, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links],
+                                                 names=["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
-        aligned, "doc_id long, a array<int>, b array<int>, links array<long>, groups string")
+        aligned, "doc_id long, n_a long, n_b long, groups string, links array<long>")
 
 
 def link_counts(groups: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from citepulse.llm import queries, sentence_pieces
 
 ODD = [None, "", " ", "\n", "  two  spaces ", "▁ marks▁", "<s> <0x0A> <|endoftext|>", "漢字かな 🦙🦙‍ x́", "\x00", "a" * 3000,
-       "=" * 99 + " " * 99, "1234567890, 3.14", "word " * 3000, "word " * 3000, "zß²."]
+       "=" * 99 + " " * 99, "1234567890, 3.14", "word " * 3000, "word " * 3000, "zß².", "it's l'autre\x1cb ,\x1cc", "a\n  b \t c\xa0 d\n\n", "f(x);\r\n  g();\r\n", "wordя x́y ²3 €!a_b"]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def tables(spark, tmp_path_factory):
     """Documents with odd texts, repeated ids, a null id and a column named as an output is."""
     folder = str(tmp_path_factory.mktemp("tables"))
     rng = random.Random(1)
-    texts = ODD + ["".join(rng.choice("aehinst  .,\nÄ0") for _ in range(rng.randint(1, 80))) for _ in range(80)]
+    texts = ODD + ["".join(rng.choice("aehinst  .,\nÄ0'\t²я") for _ in range(rng.randint(1, 80))) for _ in range(80)]
     rows = [(None if k == 20 else k // 2, text, "x") for k, text in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, ids string").write.parquet(f"{folder}/documents.parquet")
     return folder, [(doc_id, text or "") for doc_id, text, _ in rows]
