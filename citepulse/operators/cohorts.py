@@ -2,9 +2,8 @@
 
 A cohort is a named search, or a list of searches whose parts are numbered
 from 1.  The part name is the cohort, followed by the part number if any.
-Searches are configuration: they are read once and compiled
-into one constant array, so tagging every record with every part
-is a single narrow projection (no join with the search table, no shuffle).
+Searches are configuration: they are read once and filed under one of their
+required words each, so a record is held only against searches whose word it has.
 
 Search semantics: a record's searchable text is its title, abstract, MeSH
 descriptors and publication types.  A word matches when it equals a maximal
@@ -15,11 +14,11 @@ language.  Missing text matches no word.
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citepulse.functions.text import NON_WORD
@@ -94,49 +93,61 @@ def search_predicate(s: Search, words: Column) -> Column:
 
 
 def searched_words(searches: list[Search]) -> Column:
-    """The record's words that some search names: one hash pass over the text.
+    """The record's words that some search names, each once.
 
-    The intersection yields each word once, so the text's words need no
-    separate de-duplication; the empty string is never a word, so it is kept
-    out of the vocabulary instead of filtered out of every text.
+    Words are looked up in a set that is built once, however many there are.
     """
     vocabulary = sorted({w.lower() for s in searches for w in s.all_words + s.none_words} - {""})
-    return F.array_intersect(F.split(F.lower(search_text()), NON_WORD), _string_array(vocabulary))
+    words = F.split(F.lower(search_text()), NON_WORD)
+    return F.array_distinct(F.filter(words, lambda w: w.isin(vocabulary)))
 
 
-SEARCH_TYPE = ("array<struct<cohort:string,part_no:int,part:string,required:array<string>,"
-               "banned:array<string>,language:string>>")
+def index_words(searches: list[Search]) -> list[str]:
+    """For each search the required word to find it by, or the empty string if it requires none.
+
+    Of its words, that is the one that the fewest searches require, and of
+    those the longest, as long words are rare in texts.
+    """
+    required = [{w.lower() for w in s.all_words} for s in searches]
+    uses = Counter(w for words in required for w in words)
+    return [min(words, key=lambda w: (uses[w], -len(w), w), default="") for words in required]
 
 
-def search_literal(searches: list[Search]) -> Column:
-    """The searches as one constant array, however many there are."""
+def search_index(spark: SparkSession, searches: list[Search]) -> DataFrame:
+    """One row per search: its word, its part and what else it asks for."""
     lower = lambda words: sorted({w.lower() for w in words})
-    return F.from_json(F.lit(json.dumps([
-        {"cohort": s.cohort, "part_no": s.part_no, "part": s.part, "required": lower(s.all_words),
-         "banned": lower(s.none_words), "language": s.language} for s in searches
-    ])), SEARCH_TYPE)
+    words = pa.list_(pa.string())
+    return spark.createDataFrame(pa.table({
+        "_word": pa.array(index_words(searches), pa.string()),
+        "cohort": pa.array([s.cohort for s in searches], pa.string()),
+        "part_no": pa.array([s.part_no for s in searches], pa.int32()),
+        "part": pa.array([s.part for s in searches], pa.string()),
+        "_required": pa.array([lower(s.all_words) for s in searches], words),
+        "_banned": pa.array([lower(s.none_words) for s in searches], words),
+        "_language": pa.array([s.language for s in searches], pa.string()),
+    }))
 
 
 def tag_cohorts(records: DataFrame, searches: list[Search], carry: list[str] | None = None) -> DataFrame:
     """One row per record and matching search part, with cohort, part_no and part.
 
-    Every record is held against the constant array of searches: one projection
-    without a shuffle for any number of searches.
+    Each search is filed under one word that it requires.  A record meets only
+    the searches filed under its own words, so its cost doesn't grow with the
+    number of searches.  The index is configuration and joins as a local table
+    of known size, which Spark broadcasts while it is small enough.
     """
     carry = carry or ["record_id"]
-    words, languages = F.col("_words"), F.col("_languages")
-
-    def matches(s: Column) -> Column:
-        return ((F.size(F.array_except(s["required"], words)) == 0) & ~F.arrays_overlap(s["banned"], words)
-                & (s["language"].isNull() | F.coalesce(F.array_contains(languages, s["language"]), F.lit(False))))
-
-    return (
+    filed = sorted(set(index_words(searches)) - {""})
+    found = F.filter("_words", lambda w: w.isin(filed))
+    asked = (
         records.where(is_article())
         .select(*carry, searched_words(searches).alias("_words"),
                 F.col("medline_citation.Article.Language").alias("_languages"))
-        .select(*carry, F.explode(F.filter(search_literal(searches), matches)).alias("_tag"))
-        .select(*carry, "_tag.cohort", "_tag.part_no", "_tag.part")
+        .select(*carry, "_words", "_languages", F.explode(F.concat(found, F.array(F.lit("")))).alias("_word"))
     )
+    matches = ((F.size(F.array_except("_required", "_words")) == 0) & ~F.arrays_overlap("_banned", "_words")
+               & (F.col("_language").isNull() | F.coalesce(F.array_contains("_languages", F.col("_language")), F.lit(False))))
+    return asked.join(search_index(records.sparkSession, searches), "_word").where(matches).select(*carry, "cohort", "part_no", "part")
 
 
 def search_articles(records: DataFrame, search: Search) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from citepulse.functions.aggregates import values_of_min
 from citepulse.functions.runs import run_time
+from citepulse.operators.joins import left_join_spread
 
 NULL_RESP = "null"
 NULL_ERR = "None"
@@ -81,9 +82,10 @@ def join_first(articles: DataFrame, log: DataFrame, key: str) -> DataFrame:
 
     The join is a left equi-join, so null keys never match and unmatched
     articles stay.  The first row is chosen before its content is looked at.
+    Hot and missing keys are spread over tasks.
     """
     first = first_per_key(with_null_markers(log), ["run_id", "part", key], ["resp", "err", "ts"])
-    return articles.join(first, ["run_id", "part", key], "left")
+    return left_join_spread(articles, first, ["run_id", "part", key])
 
 
 def outcome_counts(attention_log: DataFrame, events_log: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citepulse.functions import payloads
+from citepulse.operators.joins import left_join_spread
 from citepulse.operators.logs import ATTENTION, EVENTS, first_per_key, with_null_markers
 
 
@@ -155,11 +156,11 @@ def article_metrics(
     Attention answers match on (run_id, part, pmid), events answers on
     (run_id, part, doi); the first logged row of each key wins even when it
     holds no answer.  Both are left joins, so the row count is that of
-    ``articles``.
+    ``articles``; hot and missing keys are spread over tasks.
     """
     carry = carry or []
     base = articles.select("record_id", "run_id", "part", "pmid", "doi", "pub_year", *carry)
     att = first_attention(attention_log, m, ["run_id", "part", "pmid"])
     ev = first_events(events_log, m, ["run_id", "part", "doi"])
-    joined = base.join(att, ["run_id", "part", "pmid"], "left").join(ev, ["run_id", "part", "doi"], "left")
+    joined = left_join_spread(left_join_spread(base, att, ["run_id", "part", "pmid"]), ev, ["run_id", "part", "doi"])
     return joined.select("record_id", "run_id", "part", *carry, *m.metric_columns())

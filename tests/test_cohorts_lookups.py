@@ -85,6 +85,37 @@ def test_any_number_of_searches_tags_records(spark, sf001):
     assert {r.part_no: r["count"] for r in found} == {k: n for k, n in expected.items() if n}
 
 
+def test_ten_thousand_searches_tag_as_a_loop_does(spark, sf001):
+    import random
+
+    from citepulse.functions.text import lower_words
+    from citepulse.sources.tables import read_table
+
+    records = read_table(spark, sf001, "citation_records").limit(300).cache()
+    texts = {r.record_id: (set(r.words or []), r.languages or []) for r in records.where(A.is_article()).select(
+        "record_id", lower_words(C.search_text()).alias("words"), F.col("medline_citation.Article.Language").alias("languages")).collect()}
+    vocabulary = sorted(set().union(*(words for words, _ in texts.values())))
+    rng = random.Random(5)
+    some = lambda most: tuple(rng.choice(vocabulary).title() for _ in range(rng.randint(0, most)))
+    # Made-up searches of random words; some require none, some a word that no text has.
+    searches = [C.Search("many", k, some(3) + ("nowhere",) * (k % 50 == 0), some(2), rng.choice([None, None, "eng", "ger"])) for k in range(10000)]
+    searches = [s for s in searches if s.all_words or s.part_no % 100 == 0]
+    expected = set()
+    for record_id, (words, languages) in texts.items():
+        for s in searches:
+            if words.issuperset(w.lower() for w in s.all_words) and not words.intersection(w.lower() for w in s.none_words) and (
+                    s.language is None or s.language in languages):
+                expected.add((record_id, s.part))
+    found = [(r.record_id, r.part) for r in C.tag_cohorts(records, searches).collect()]
+    assert len(found) == len(expected) > 1000 and set(found) == expected
+
+
+def test_searches_are_filed_under_their_rarest_word():
+    searches = [C.Search("a", None, ("the", "Heart"), (), None), C.Search("b", None, ("the", "liver"), ("heart",), None),
+                C.Search("c", None, ("the",), (), None), C.Search("d", None, (), ("the",), None)]
+    assert C.index_words(searches) == ["heart", "liver", "the", ""]
+
+
 def test_rows_of_unknown_parts_have_no_cohort(spark):
     searches = [C.Search("a", None, ("x",), (), None), C.Search("b", 1, ("y",), (), None)]
     rows = spark.createDataFrame([(1, "a"), (2, "b1"), (3, "no_such_part")], "record_id long, part string")
