@@ -48,6 +48,18 @@ def variant_integer(v: Column) -> Column:
         kind == F.lit("STRING"), integer_value(F.variant_get(v, "$", "string")))
 
 
+def json_object(text: Column) -> Column:
+    """The one JSON object that ``text`` holds with nothing but white space around it, else null.
+
+    A parser stops at the end of the first value, so the text is read as the
+    first of two elements; the second shows that nothing else follows.
+    """
+    held = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    # The filter looks at the parsed text without parsing it again.
+    whole = F.filter(F.array(held), lambda h: (F.size(h) == 2) & (F.get(h, 1) == F.lit("end")))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(F.get(whole, 0), 0))
+
+
 def top_level_fields(resp: Column, fields: Iterable[str]) -> Column:
     """Parse ``resp`` into a struct holding the given top-level keys as variants."""
     unique = list(dict.fromkeys(fields))

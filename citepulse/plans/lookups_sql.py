@@ -122,3 +122,29 @@ DOI_LIST_COHORT_RECALL = "WITH cm AS (" + COHORT_METADATA + "), " + _ENTRIES + "
 SELECT f.list, f.cohort, s.n_list_dois, f.n_found, f.n_found / s.n_list_dois AS recall
 FROM found f JOIN sizes s USING (list)
 """
+
+# Keys of the newest run whose first request failed, with the answer of the provider table.
+REPAIRED_LOOKUPS = """
+WITH run AS (SELECT max(run_id) AS run_id FROM citation_records WHERE try_strptime(run_id, '%Y%m%d_%H%M%S') IS NOT NULL),
+logs AS (
+    SELECT 'attention' AS provider, log_id, run_id, part, CAST(pmid AS VARCHAR) AS key, resp, err FROM attention_log
+    UNION ALL SELECT 'events', log_id, run_id, part, doi, resp, err FROM events_log),
+firsts AS (
+    SELECT provider, part, key, log_id, nullif(resp, 'null') AS resp, nullif(err, 'None') AS err
+    FROM logs JOIN run USING (run_id) WHERE key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY provider, part, key ORDER BY log_id) = 1),
+failed AS (
+    SELECT * FROM firsts WHERE CASE WHEN resp IS NULL THEN err IS NOT NULL
+        WHEN json_valid(resp) THEN json_type(resp) != 'OBJECT' ELSE true END),
+source AS (
+    SELECT 'attention' AS provider, CAST(pmid AS VARCHAR) AS key, status, body, err, fetched_at FROM attention_source
+    UNION ALL SELECT 'events', doi, status, body, err, fetched_at FROM events_source),
+answered AS (
+    SELECT f.provider, f.part, f.key, f.log_id AS failed_log_id, f.err AS failed_err,
+        CASE WHEN s.status = 200 THEN s.body END AS resp,
+        CASE WHEN s.status = 200 THEN NULL ELSE s.err END AS err, s.fetched_at AS ts
+    FROM failed f LEFT JOIN source s ON s.provider = f.provider AND s.key = f.key)
+SELECT provider, part, key, failed_log_id, failed_err,
+    CASE WHEN resp IS NOT NULL THEN 'hit' WHEN err IS NOT NULL THEN 'failure' ELSE 'miss' END AS outcome, resp, err, ts
+FROM answered
+"""

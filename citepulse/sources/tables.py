@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CITATION_RECORDS = "citation_records"
 CITATION_BATCHES = "citation_batches"
+CITATION_JSON_BATCHES = "citation_json_batches"
 ATTENTION_LOG = "attention_log"
 EVENTS_LOG = "events_log"
 ATTENTION_SOURCE = "attention_source"
