@@ -209,3 +209,17 @@ def cohort_results(rows: DataFrame, searches: list[Search]) -> DataFrame:
         .agg(F.min_by(F.struct(*cols), F.struct("part_no", "record_id")).alias("_w"))
         .select("cohort", "pmid", "_w.*")
     )
+
+
+def cohort_rows(rows: DataFrame, searches: list[Search]) -> DataFrame:
+    """What ``cohort_results`` gives, for wide rows that are stored or cheap to read again.
+
+    The rows that win a merge are chosen by their ids alone, so no text enters
+    the aggregate; then only the rows of merged cohorts are matched with the
+    winners.  Rows of single-search cohorts are passed through unshuffled.
+    """
+    tagged = with_cohort(rows, searches)
+    merged = F.col("cohort").isin(sorted(list_valued(searches)))
+    winners = tagged.where(merged).groupBy("cohort", "pmid").agg(F.min(F.struct("part_no", "record_id")).alias("_won"))
+    winners = winners.select("cohort", "_won.*")
+    return tagged.where(~merged).unionByName(tagged.where(merged).join(winners, winners.columns, "left_semi"))

@@ -65,7 +65,7 @@ def cohort_results_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = newest_run(spark, tables_dir)
     records = _records(spark, tables_dir).where(F.col("run_id") == F.lit(run))
     rows = A.normalize_articles(records).drop("run_id")
-    return C.cohort_results(rows, searches(spark, tables_dir)).select(*METADATA_COLUMNS)
+    return C.cohort_rows(rows, searches(spark, tables_dir)).select(*METADATA_COLUMNS)
 
 
 def cohort_results_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

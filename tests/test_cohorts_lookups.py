@@ -148,6 +148,8 @@ def test_cohort_results_merge_rules_on_odd_rows(spark):
         (13, "multi2", None), (14, "multi1", None), (15, "multi2", 6),
         (20, "other", 5),
     ], "record_id long, part string, pmid long")
+    assert sorted(map(tuple, C.cohort_rows(rows, searches).select("cohort", "record_id", "pmid", "part_no", "part").collect()), key=str) == sorted(
+        map(tuple, C.cohort_results(rows, searches).select("cohort", "record_id", "pmid", "part_no", "part").collect()), key=str)
     got = sorted((r.cohort, r.record_id) for r in C.cohort_results(rows, searches).collect())
     assert got == [("multi", 11), ("multi", 14), ("multi", 15),
                    ("solo", 1), ("solo", 2), ("solo", 3), ("solo", 4)]

@@ -105,6 +105,25 @@ def test_logs_without_ids_keep_file_order(spark):
     assert log.where("doi is null").count() == 1
 
 
+def test_the_first_request_wins_over_several_files(spark):
+    from citepulse.operators.logs import first_per_key
+
+    root = tempfile.mkdtemp()
+    # A made-up log split into files of very different size, named in order; each request names its line, some over two lines of text.
+    sizes, line = [3, 4000, 1, 0, 500], 0
+    for name, size in enumerate(sizes):
+        with open(os.path.join(root, f"log_{name}.csv"), "w", encoding="utf-8") as f:
+            f.write("pmid,doi,resp,err,ts\n")
+            for _ in range(size):
+                err = f'"line\n{line}"' if line % 7 == 0 else f"line {line}"
+                f.write(f"{line % 100},,null,{err},2019-03-01 10:00:00\n")
+                line += 1
+    log = csv_source.read_log_csv(spark, root)
+    assert {r.log_id: int(r.err.split()[1]) for r in log.collect()} == {k: k for k in range(line)}
+    first = first_per_key(log, ["pmid"], ["err"]).collect()
+    assert {r.pmid: r.log_id for r in first} == {k: k for k in range(100)}
+
+
 def test_article_csv_columns_are_matched_by_name(spark):
     root = tempfile.mkdtemp()
     # A made-up export without record ids, with its columns in another order.
