@@ -7,8 +7,11 @@ pooled histograms of all documents labelled with that language.  Few words
 make a histogram uneven by chance, so shorter texts are allowed more, and
 texts under the minimum length are rejected before any comparison.
 
-Null and empty texts have no words and are rejected.  Rows with an unknown or
-null language are judged like all others but shape no reference.
+Only texts that have a reference are compared: those labelled with one of its
+languages and written mostly in its script.  Texts in other languages and
+scripts, or without a label, are kept if they pass the counts alone.
+
+Null and empty texts have no words and are rejected.  Repeated rows are judged each.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ SYMBOLS = r"[#*$%&|<>]"
 # Character classes by the pattern of their runs; bytes beyond one a character make the class of non-ASCII letters.
 CLASSES = {"upper": r"\p{Lu}++", "digit": r"[0-9]++", "mark": r"[.,;:!?'\"()\[\]{}=+/\\_@-]++"}
 
+# Letters of scripts that no listed language uses.
+OTHER_LETTERS = r"[\p{L}&&[^\p{IsLatin}]]++"
+
 # Most bits of divergence, for long texts and more for few words.
 MAX_CLASS_DIVERGENCE, MORE_CLASS_DIVERGENCE = 0.025, 4.0
 MAX_WORD_DIVERGENCE, MORE_WORD_DIVERGENCE = 0.03, 5.0
@@ -76,7 +82,7 @@ def repeated_lines(text: Column) -> Column:
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
-    """Per document its ``lang``, the rule counts, and histograms of character ``classes`` and common ``words``."""
+    """Per document its ``lang`` (null if most letters are of another script), the rule counts, and histograms of character ``classes`` and common ``words``."""
     text = F.coalesce(docs["text"], F.lit(""))
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]++"), lambda w: w != "")
     listed = F.array(*map(F.lit, LISTED))
@@ -96,10 +102,12 @@ def document_counts(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", let(words, from_words).alias("w"), F.length(text).cast("long").alias("chars"),
         removed(SYMBOLS + "++").alias("n_symbols"), repeated_lines(text).cast("long").alias("n_dup_lines"),
         (F.octet_length(text) - F.length(text)).cast("long").alias("wide"),
+        # Such letters take more than one byte, so most texts need no search for them.
+        F.when(3 * (F.octet_length(text) - F.length(text)) > F.length(text), removed(OTHER_LETTERS)).otherwise(0).alias("other_letters"),
         *[removed(pattern).alias(name) for name, pattern in CLASSES.items()],
     )
     return counted.select(
-        "doc_id", "lang", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+        "doc_id", F.when(2 * F.col("other_letters") <= F.col("w.word_chars"), F.col("lang")).alias("lang"), "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
         F.array("upper", "digit", "mark", "n_symbols", F.least("wide", "w.word_chars"), F.greatest(
             F.lit(0).cast("long"), F.expr("w.word_chars - upper - digit - mark - n_symbols - least(wide, w.word_chars)"))).alias("classes"),
         F.concat("w.words", F.array(F.col("w.n_words").cast("int") - F.aggregate("w.words", F.lit(0), lambda a, n: a + n))).alias("words"),
@@ -140,4 +148,5 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     allowed = lambda most, more: most + more / F.greatest(F.col("n_words"), F.lit(1))
     alike = (F.col("class_divergence") <= allowed(MAX_CLASS_DIVERGENCE, MORE_CLASS_DIVERGENCE)) & (
         F.col("word_divergence") <= allowed(MAX_WORD_DIVERGENCE, MORE_WORD_DIVERGENCE))
-    return judged.withColumn("kept", ~base & alike if references else ~base).drop("classes", "words", "lang")
+    compared = F.coalesce(F.col("lang").isin(*references), F.lit(False)) if references else F.lit(False)
+    return judged.withColumn("kept", ~base & (alike | ~compared)).drop("classes", "words", "lang")

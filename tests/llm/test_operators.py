@@ -67,6 +67,22 @@ def test_rules_count_as_a_plain_loop_does(spark):
         assert row.base_failed == (len(own) < 50 or 100 * len(inside) > 50 * len(own)) and not (row.base_failed and row.kept)
 
 
+def test_rules_keep_clean_texts_of_any_language(spark, sf001):
+    russian = """Река поднялась ночью и жители города ушли на холмы Утром вода стояла на улицах и мост на юге был закрыт
+    Учитель открыл школу для всех кто остался без дома и люди принесли туда хлеб одеяла и свечи К вечеру дождь кончился
+    и старики сидели у окна вспоминая другую весну когда лёд сломал мельницу и никто не мог перейти на другой берег целую неделю"""
+    italian = """Il fiume salì durante la notte e gli abitanti della città andarono sulle colline Al mattino l'acqua era nelle strade e il ponte a sud
+    era chiuso Il maestro aprì la scuola a chi era rimasto senza casa e molti portarono pane coperte e candele Verso sera la pioggia finì
+    e i vecchi sedevano alla finestra ricordando un'altra primavera quando il ghiaccio ruppe il mulino e nessuno poté passare sull'altra riva
+    per una settimana intera Poi venne il sole e tutti tornarono a casa contenti di trovare ancora i muri gli alberi del giardino e qualche gallina
+    Nessuno parlò più di quella notte finché un bambino non chiese perché la porta della chiesa avesse un segno scuro così in alto vicino al tetto"""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    more = [(-1, russian, "ru"), (-2, russian, "en"), (-3, russian, None), (-4, italian, "it"), (-5, italian, None), (-6, "= " * 10 + "QX7 ZZ ### " * 70, "en"),
+            (-7, " ".join(f"QX{k}## ZZ{k}" for k in range(70)), "en")]
+    judged = quality_rules.judge_documents(docs.union(spark.createDataFrame(more, "doc_id long, text string, lang string")))
+    assert {r.doc_id: r.kept for r in judged.filter("doc_id < 0").collect()} == {k: k > -6 for k in range(-7, 0)}
+
+
 def test_mix_takes_what_the_targets_say(spark):
     docs = documents(spark, [f"w{k} " * (k % 50) for k in range(900)])
     size = lambda row: len((row.text or "").split())
