@@ -28,7 +28,7 @@ from citepulse.llm.packing import encoder
 from citepulse.llm.sentence_pieces import SPACE, piece_encoder
 
 ROWS = 256  # lined up or counted together
-CACHED_WORDS, CACHED_LENGTH = 400_000, 40
+CACHED_WORDS, CACHED_LENGTH = 200_000, 40
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
@@ -55,6 +55,7 @@ class WordGroups(dict):
     def __missing__(self, word: str) -> tuple[int, int, str, bytes]:
         a = self.encoding.encode_ordinary(word)
         data = b"".join(map(self.pieces.__getitem__, self.pieces.parts.findall(word.replace(" ", SPACE))))
+        self.pieces.clear()  # words are remembered here instead
         b = struct.unpack(f"<{len(data) // 4}i", data)
         # How many tokens there are up to each byte offset where one ends.
         a_ends = dict(zip(accumulate(map(self.byte_lengths.__getitem__, a)), count(1)))
