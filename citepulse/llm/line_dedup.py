@@ -3,21 +3,26 @@
 A line is the set of its words.  Words are ordered by rarity over all documents.
 Two sets of Jaccard similarity 0.8 or more share one of their rarest words, so
 only lines that share such a word are compared, if their lengths, the places of
-the shared word and a 128-bit outline of the sets allow the similarity.  What is
-left is verified on the full sets.
+the shared word and outlines of the sets allow the similarity.  What is left is
+verified on the full sets.
+
+A frequent word alone would bring too many lines together.  If all words that two
+similar sets share are frequent, then two of them stand next to each other in both
+sets, near the rare end: each word that only one set has can part one such couple,
+and there are more couples than such words.  So frequent words count in couples.
 
 Lines of equal sets count as one.  A line needs only one earlier match, so it is
-first paired with the earliest line that it may match for each rare word.  Only
+first paired with the earliest line that it may match for each shared key.  Only
 lines whose pairs all fail are compared with every other candidate, so large
-groups of copies cost no more than their number.  Lines that share a word too
+groups of copies cost no more than their number.  Lines that share a couple too
 frequent for one task are met by joins that Spark can split.
 
 A line is removed if any earlier line, by document id and then by place, matches
 it.  Lines of fewer than five different words, as most are in scripts without
 spaces, match only if they have the same words in the same order; they stay if
 they are shorter than 20 bytes or hold no word that begins with a letter or digit.  Null texts stay null, and
-documents with a null id keep all their lines.  Rows with the same id lose the same
-lines.
+documents with a null id keep all their lines.  Rows of the same id and text lose the
+same lines; different texts of one id are told apart.
 """
 
 from __future__ import annotations
@@ -35,10 +40,12 @@ PERCENT = 80
 MIN_WORDS = 5
 MIN_BYTES = 20  # of lines with fewer words
 BUCKET_BITS, PART = 22, 1 << 14
-FREQUENT = 1 << 17  # occurrences from which a word's lines may be too many for one task
+FREQUENT = 1 << 17  # lines that one task may compare for one key
+LONG, WIDE = 128, 512  # sets of more words than LONG also have an outline of WIDE bits
 TOGETHER = 1 << 17  # rows that are compared at a time
 SMALL = 1_000_000  # keys that may be broadcast
 
+LINE = ["doc_id", "line", "digest"]
 PAIR = ["doc_id", "line", "other_doc", "other_line"]
 PAIR_TYPES = "doc_id long, line int, other_doc long, other_line int"
 
@@ -82,6 +89,16 @@ def rarity_levels(counts: np.ndarray) -> np.ndarray:
     return np.minimum(255, np.ceil(4 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
 
 
+def wide_outlines(spread: np.ndarray, n: np.ndarray) -> pa.Array:
+    """The parity of how many words of a set fall on each of ``WIDE`` bits, for long sets; others have none."""
+    long_ = n > LONG
+    of = np.repeat(np.cumsum(long_) - 1, n)
+    chosen = np.repeat(long_, n)
+    bits = np.bincount(of[chosen] * WIDE + (spread[chosen] >> np.uint64(7) & np.uint64(WIDE - 1)).astype(np.int64), minlength=long_.sum() * WIDE)
+    outlines = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long_ * (WIDE // 64))), pa.int32()), pa.array(outlines))
+
+
 def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequent: int) -> tuple[np.ndarray, list[pa.Array]]:
     """The lines with enough different words, and the columns that describe their sets.
 
@@ -94,7 +111,7 @@ def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequ
     keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
     of = (keys >> np.uint64(40)).astype(np.int64)
     n = np.bincount(of)
-    keys, of = keys[n[of] >= MIN_WORDS], of[n[of] >= MIN_WORDS]
+    keys = keys[n[of] >= MIN_WORDS]
     lines = np.flatnonzero(n >= MIN_WORDS)
     if not len(lines):
         return lines, []
@@ -106,14 +123,25 @@ def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequ
     bit = np.uint64(1) << (spread & np.uint64(63))
     upper = (spread & np.uint64(64)) > 0
     parity = lambda half: pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64))
+
     place = np.arange(len(keys)) - np.repeat(starts, n)
-    rare = (place < np.repeat(n - -(-n * PERCENT // 100) + 1, n)) & ((keys >> np.uint64(32) & np.uint64(255)) > 0)
+    shared = -(-n * PERCENT // 100)  # words that a similar set has at least
+    own = n - shared
+    often = (short & np.uint64(1)) > 0
+    first = place <= np.repeat(own, n)
+    once = first & (keys >> np.uint64(32) & np.uint64(255) == 0)
+    rare = first & ~once & ~often
+    # Words of either set alone part as many couples, and those of this set also move the next couple on.
+    reach = np.where(often[starts + own], np.minimum(own + shared * (100 - PERCENT) // PERCENT, n - 2), -1)
+    couple = np.flatnonzero(often & (place <= np.repeat(reach, n)))
+    couples = mixed(short[couple] << np.uint64(32) | short[couple + 1]) | np.uint64(1)
+
+    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
     listed = short.astype(np.uint32).view(np.int32)
-    bounds = lambda ends: pa.array(np.append(0, ends), pa.int32())
     return lines, [
         pa.array(n, pa.int32()), pa.array(np.add.reduceat(mixed(spread), starts).view(np.int64)), parity(~upper), parity(upper),
-        pa.ListArray.from_arrays(bounds(np.cumsum(rare)[ends - 1]), pa.array(listed[rare])),
-        pa.ListArray.from_arrays(bounds(ends), pa.array(listed)),
+        wide_outlines(spread, n), pa.array(np.add.reduceat(once.astype(np.int32), starts), pa.int32()), lists(np.cumsum(rare)[ends - 1], listed[rare]),
+        lists(np.searchsorted(couple, ends), couples.view(np.int64)), lists(ends, listed),
     ]
 
 
@@ -135,14 +163,17 @@ def long_lines_of_few_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarr
     digest = np.add.reduceat(mixed(words[chosen] + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
     good = np.logical_or.reduceat(lettered, begins)
     n = int(good.sum())
-    none, empty = pa.array(np.zeros(n, np.int64)), pa.ListArray.from_arrays(pa.array(np.zeros(n + 1), pa.int32()), pa.array([], pa.int32()))
-    return few[good], [pa.array(size[good], pa.int32()), pa.array(digest[good].view(np.int64)), none, none, empty, empty]
+    none = pa.array(np.zeros(n, np.int64))
+    words_, longs = (pa.ListArray.from_arrays(pa.array(np.zeros(n + 1), pa.int32()), pa.array([], kind)) for kind in (pa.int32(), pa.int64()))
+    return few[good], [pa.array(size[good], pa.int32()), pa.array(digest[good].view(np.int64)), none, none, longs, none.cast(pa.int32()),
+                       words_, longs, words_]
 
 
 def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
-    """Each line of enough words or bytes: its place, and the size, digest, outline, rarest words and all words of its set.
+    """Each line of enough words or bytes: its place, and the size, digest, outlines, keys and all words of its set.
 
-    ``rare`` are the words that a similar line may share first, without those that occur once.
+    ``rare`` are the words that a similar line may share first, without the frequent ones and the ``once`` that
+    occur once, which come before them.  ``couples`` are hashes of neighbouring frequent words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(levels)  # 4 MB
 
@@ -163,8 +194,8 @@ def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
                     doc = np.searchsorted(offsets, begin, "right") - 1
                     number = np.searchsorted(breaks, begin) - np.searchsorted(breaks, offsets[doc])
                     return pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
-                        names=["doc_id", "line", "n", "digest", "low", "high", "rare", "words"])
+                        [part.column("doc_id").take(pa.array(doc)), part.column("text_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
+                        names=["doc_id", "text_id", "line", "n", "digest", "low", "high", "wide", "once", "rare", "couples", "words"])
 
                 for first in range(0, len(full), 1 << 20):
                     here = full[first : first + (1 << 20)]
@@ -178,22 +209,25 @@ def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
                 if len(lines):
                     yield placed(lines, columns)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        split, "doc_id long, line int, n int, digest long, low long, high long, rare array<int>, words array<int>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(
+        split, "doc_id long, text_id long, line int, n int, digest long, low long, high long, wide array<long>, once int, "
+               "rare array<int>, couples array<long>, words array<int>")
 
 
 def first_matches(batches):
-    """Pair each row with the first earlier row of its word that it may match.
+    """Pair each row with the first earlier row of its key that it may match.
 
-    Rows come sorted by word and place, so all rows of a word follow each other.
-    ``word`` has the word's place in its upper half, and ``line`` the size of the set.
+    Rows come sorted by key and place, so all rows of a key follow each other.
+    ``line`` has the size of the set in its upper half; for ``word`` see ``keyed``.
     """
     names = ("word", "doc_id", "line", "low", "high")
 
     def matched(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        word, k, line, n = rows["word"] & 0xFFFFFFFF, rows["word"] >> 32, rows["line"] & 0xFFFFFFFF, rows["line"] >> 32
-        low, high = rows["low"].view(np.uint64), rows["high"].view(np.uint64)
-        new = np.append(True, word[1:] != word[:-1])
+        key, line, n = rows["key"], rows["line"] & 0xFFFFFFFF, rows["line"] >> 32
+        k = np.where(key & 1, 0, rows["word"] >> 32)
+        doc, low, high = rows["doc_id"], rows["low"].view(np.uint64), rows["high"].view(np.uint64)
+        wide, at = rows["wide"].view(np.uint64).reshape(-1, WIDE // 64), np.cumsum(n > LONG) - 1
+        new = np.append(True, key[1:] != key[:-1])
         start = np.flatnonzero(new)[np.cumsum(new) - 1]
         open_, step, found = np.flatnonzero(~new), 0, [np.zeros((2, 0), np.int64)]
         while len(open_):
@@ -201,38 +235,59 @@ def first_matches(batches):
             need = -(-(n[open_] + n[other]) * PERCENT // (100 + PERCENT))
             good = np.minimum(n[open_] - k[open_], n[other] - k[other]) >= need
             x, y = open_[good], other[good]
+            allowed = n[x] + n[y] - 2 * need[good]
             differ = np.bitwise_count(low[x] ^ low[y]).astype(np.int64) + np.bitwise_count(high[x] ^ high[y])
-            near = differ <= n[x] + n[y] - 2 * need[good]
+            near = (differ <= allowed) & ((doc[x] != doc[y]) | (line[x] != line[y]))
+            both = np.flatnonzero(near & (n[x] > LONG) & (n[y] > LONG))
+            near[both] = np.bitwise_count(wide[at[x[both]]] ^ wide[at[y[both]]]).sum(axis=1, dtype=np.int64) <= allowed[both]
             found.append(np.stack([x[near], y[near]]))
             good[good] = near
             step += 1
             open_ = open_[~good & (start[open_] + step < open_)]
         x, y = np.concatenate(found, axis=1)
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows["doc_id"][x]), pa.array(line[x], pa.int32()), pa.array(rows["doc_id"][y]), pa.array(line[y], pa.int32())], names=PAIR)
+            [pa.array(doc[x]), pa.array(line[x], pa.int32()), pa.array(doc[y]), pa.array(line[y], pa.int32())], names=PAIR)
 
     waiting: list[dict[str, np.ndarray]] = []
     size = 0
     for batch in batches:
-        waiting.append({name: batch.column(name).to_numpy() for name in names})
+        rows = {name: batch.column(name).to_numpy() for name in names}
+        rows["key"] = np.where(rows["word"] & 1, rows["word"], rows["word"] & 0xFFFFFFFF)
+        rows["wide"] = batch.column("wide").flatten().to_numpy()
+        waiting.append(rows)
         size += len(batch)
         if size >= TOGETHER and len(batch):
-            rows = {name: np.concatenate([part[name] for part in waiting]) for name in names}
-            words = rows["word"] & 0xFFFFFFFF
-            whole = int(np.argmax(words == words[-1]))
+            rows = {name: np.concatenate([part[name] for part in waiting]) for name in rows}
+            whole = int(np.argmax(rows["key"] == rows["key"][-1]))
             if whole:
-                yield matched({name: values[:whole] for name, values in rows.items()})
-            waiting, size = [{name: values[whole:] for name, values in rows.items()}], size - whole
+                outlines = int((rows["line"][:whole] >> 32 > LONG).sum()) * (WIDE // 64)
+                cut = {name: outlines if name == "wide" else whole for name in rows}
+                yield matched({name: values[: cut[name]] for name, values in rows.items()})
+                rows = {name: values[cut[name] :] for name, values in rows.items()}
+            waiting, size = [rows], size - whole
     if size:
-        yield matched({name: np.concatenate([part[name] for part in waiting]) for name in names})
+        yield matched({name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]})
+
+
+def keyed(lines: DataFrame) -> DataFrame:
+    """A row for each key of each line.
+
+    ``word`` is a hash of two frequent words, which is odd, or has a rare word in its lower half and its place in the upper.
+    """
+    placed = F.transform("rare", lambda word, k: F.shiftleft((k + F.col("once")).cast("long"), 32).bitwiseOR(
+        word.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))
+    return lines.select("doc_id", "line", "digest", "n", "low", "high", "wide", F.explode(F.concat(placed, "couples")).alias("word"))
 
 
 def possible(x: str, y: str) -> Column:
-    """Whether two lines that share the word at their places ``k``, and none before it, can be similar enough."""
+    """Whether two lines that share a key, and no word before their places ``k``, can be similar enough."""
     c = lambda side, name: F.col(f"{side}.{name}")
     differ = F.bit_count(c(x, "low").bitwiseXOR(c(y, "low"))) + F.bit_count(c(x, "high").bitwiseXOR(c(y, "high")))
+    bits = F.zip_with(c(x, "wide"), c(y, "wide"), lambda a, b: F.coalesce(F.bit_count(a.bitwiseXOR(b)), F.lit(0)))
     need = F.ceil((c(x, "n") + c(y, "n")) * PERCENT / (100 + PERCENT))
-    return (F.least(c(x, "n") - c(x, "k"), c(y, "n") - c(y, "k")) >= need) & (2 * need <= c(x, "n") + c(y, "n") - differ)
+    allowed = c(x, "n") + c(y, "n") - 2 * need
+    return (F.least(c(x, "n") - c(x, "k"), c(y, "n") - c(y, "k")) >= need) & (differ <= allowed) & (
+        F.aggregate(bits, F.lit(0), lambda total, bit: total + bit) <= allowed)
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -244,63 +299,69 @@ def similar(pairs: DataFrame, docs: DataFrame, levels: np.ndarray, frequent: int
     """The later lines of the stored pairs whose full sets are similar enough."""
     ends = staged(pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct(), "paired-lines")
     texts = among(docs, staged(ends.select("doc_id").distinct(), "paired-documents"))
-    sets = staged(among(line_sets(texts, levels, frequent).select("doc_id", "line", "words"), ends), "line-sets")
-    others = sets.toDF("other_doc", "other_line", "other_words")
+    sets = staged(among(line_sets(texts, levels, frequent).select("doc_id", "line", "digest", "words"), ends), "line-sets")
+    others = sets.select("doc_id", "line", "words").toDF("other_doc", "other_line", "other_words")
     both = F.size(F.array_intersect("words", "other_words"))
     total = F.size("words") + F.size("other_words")
     return pairs.join(sets, ["doc_id", "line"]).join(others, ["other_doc", "other_line"]).filter(
-        100 * both >= PERCENT * (total - both)).select("doc_id", "line").distinct()
+        100 * both >= PERCENT * (total - both)).select(*LINE).distinct()
 
 
 def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
-    """``doc_id`` and the sorted numbers of its lines that nearly repeat an earlier one, from 0."""
+    """``doc_id``, ``text_id`` and the sorted numbers of the lines that nearly repeat an earlier one, from 0."""
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     levels = rarity_levels(word_counts(docs))
     lines = staged(line_sets(docs, levels, frequent).drop("words"), "lines")
     firsts = staged(lines.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
-        *[F.first(c).alias(c) for c in ("n", "low", "high", "rare")]).select("first.*", "*").drop("first"), "first-lines")
-
-    # Words that occur once come first in a set, and ``rare`` holds what follows them.
-    skipped = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - F.size("rare")
-    rare = firsts.select("doc_id", "line", "n", "low", "high", skipped.alias("skipped"), F.posexplode("rare").alias("k", "word")).withColumn(
-        "k", (F.col("k") + F.col("skipped")).cast("int")).drop("skipped")
-    often = F.col("word").bitwiseAND(F.lit(1)) == 1
-    one = F.struct("doc_id", "line", "n", "k", "low", "high")
-    beside = lambda upper, lower: F.shiftleft(F.col(upper).cast("long"), 32).bitwiseOR(F.col(lower).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    as_pair = lambda met: met.filter((F.col("x") > F.col("y")) & possible("x", "y")).select("x.doc_id", "x.line", "y.doc_id", "y.line").toDF(*PAIR)
-
-    packed = rare.filter(~often).select(beside("k", "word").alias("word"), "doc_id", beside("n", "line").alias("line"), "low", "high")
-    word, line = (F.col(name).bitwiseAND(F.lit(0xFFFFFFFF)) for name in ("word", "line"))
-    pairs = packed.repartition(word).sortWithinPartitions(word, "doc_id", line).mapInArrow(first_matches, PAIR_TYPES)
-    frequent_rows = rare.filter(often).select("word", one.alias("x"))
-    stars = as_pair(frequent_rows.join(frequent_rows.groupBy("word").agg(F.min("x").alias("y")), "word"))
-    pairs = staged(pairs.union(stars).distinct(), "first-pairs")
+        F.min(F.struct("doc_id", "line", "text_id")).alias("first"), F.count("*").alias("copies"),
+        *[F.first(c).alias(c) for c in ("n", "low", "high", "wide", "once", "rare", "couples")]).select("first.*", "*").drop("first"), "first-lines")
+
+    rows = keyed(firsts)
+    couple = F.col("word").bitwiseAND(F.lit(1)) == 1
+    key = F.when(couple, F.col("word")).otherwise(F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)))
+    k = F.when(couple, 0).otherwise(F.shiftright("word", 32)).cast("int")
+    one = F.struct("doc_id", "line", "n", k.alias("k"), "low", "high", "wide")
+    as_pair = lambda met: met.filter(
+        (F.struct("x.doc_id", "x.line") > F.struct("y.doc_id", "y.line")) & possible("x", "y")).select("x.doc_id", "x.line", "y.doc_id", "y.line").toDF(*PAIR)
+
+    # Rare words bring at most ``frequent`` lines together; a couple may bring more.
+    hot = staged(firsts.select(F.explode("couples").alias("word")).groupBy("word").count().filter(F.col("count") > frequent).select("word"), "hot-couples")
+    n_hot = hot.count()
+    usual = rows.join(F.broadcast(hot) if n_hot <= SMALL else hot, "word", "left_anti") if n_hot else rows
+    size = F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("line").cast("long"))
+    packed = usual.select("word", "doc_id", size.alias("line"), "low", "high", "wide")
+    pairs = packed.repartition(key).sortWithinPartitions(key, "doc_id", F.col("line").bitwiseAND(F.lit(0xFFFFFFFF))).mapInArrow(first_matches, PAIR_TYPES)
+    if n_hot:
+        crowded = among(rows, hot)
+        heads = crowded.select("word", one.alias("y")).groupBy("word").agg(F.min("y").alias("y"))
+        pairs = pairs.union(as_pair(crowded.select("word", one.alias("x")).join(heads, "word")))
+    pairs = staged(pairs.distinct(), "first-pairs")
     settled = staged(similar(pairs, docs, levels, frequent), "settled")
 
-    failed = staged(pairs.select("doc_id", "line").distinct().join(settled, ["doc_id", "line"], "left_anti"), "failed")
-    again = among(rare.filter(~often), failed).select("word", one.alias("x"))
-    unsettled = rare.filter(often).join(settled, ["doc_id", "line"], "left_anti").select("word", one.alias("x"))
-    open_ = staged(unsettled.union(again), "open-lines")
-    others = among(rare, staged(open_.select("word").distinct(), "open-words")).select("word", one.alias("y"))
-    more = similar(staged(as_pair(open_.join(others, "word")).distinct(), "other-pairs"), docs, levels, frequent)
+    failed = staged(among(firsts.select(*LINE), staged(pairs.select("doc_id", "line").distinct(), "later-lines")).join(settled, LINE, "left_anti"), "failed")
+    open_ = among(rows, failed)
+    if n_hot:
+        open_ = open_.union(crowded.join(settled, LINE, "left_anti").select(*open_.columns)).distinct()
+    open_ = staged(open_.select(key.alias("key"), one.alias("x")), "open-lines")
+    others = among(rows.select(key.alias("key"), one.alias("y")), staged(open_.select("key").distinct(), "open-keys"))
+    more = similar(staged(as_pair(open_.join(others, "key")).distinct(), "other-pairs"), docs, levels, frequent)
     near = settled.union(more).distinct().withColumn("near", F.lit(True))
 
-    repeats = firsts.select("doc_id", "line", "digest", "copies").join(near, ["doc_id", "line"], "left").filter("copies > 1 or near")
-    repeats = repeats.select("digest", "near", F.struct("doc_id", "line").alias("first"))
-    removed = lines.select("doc_id", "line", "digest").join(repeats, "digest").filter(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
-    return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    first = F.struct("doc_id", "line", "text_id")
+    repeats = firsts.select(*LINE, "text_id", "copies").join(near, LINE, "left").filter("copies > 1 or near").select("digest", "near", first.alias("first"))
+    removed = lines.select(*LINE, "text_id").join(repeats, "digest").filter(F.col("near") | (first != F.col("first")))
+    return removed.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
 def without_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``docs`` without repeated lines in ``text``, and with the numbers of the ``removed`` ones.
 
-    From ``frequent`` occurrences on, the lines that share a word are met by joins.
+    Words of ``frequent`` occurrences or more count in couples, and couples of more lines are met by joins.
     """
-    found = staged(repeated_lines(docs, frequent), "removed-lines").select(F.col("doc_id").alias("_found"), F.col("removed").alias("_removed"))
+    found = staged(repeated_lines(docs, frequent), "removed-lines").toDF("_found", "_text", "_removed")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_removed", k)), "\n")
-    joined = docs.join(found, F.col("doc_id") == F.col("_found"), "left")
+    joined = docs.join(found, (F.col("doc_id") == F.col("_found")) & (F.xxhash64("text") == F.col("_text")), "left")
     return joined.withColumns({
         "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept),
         "removed": F.coalesce("_removed", F.array().cast("array<int>")),
-    }).drop("_found", "_removed")
+    }).drop("_found", "_text", "_removed")

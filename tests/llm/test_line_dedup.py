@@ -40,7 +40,7 @@ def random_documents(seed):
     return [(k, "\n".join(line() for _ in range(rng.integers(0, 8)))) for k in range(60)]
 
 
-@pytest.mark.parametrize("seed, frequent", [(1, 1 << 17), (2, 2), (3, 30)])
+@pytest.mark.parametrize("seed, frequent", [(1, 1 << 17), (2, 2), (3, 30), (4, 100)])
 def test_agrees_with_comparing_all_lines(spark, seed, frequent):
     docs = random_documents(seed)
     found = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), frequent).collect()
@@ -63,3 +63,28 @@ def test_repeated_lines_of_few_words_are_removed(spark):
              "reserved. rights All\nhahaha hahaha hahaha hahaha hahaha hahaha", "hahaha hahaha hahaha hahaha hahaha hahaha\nhahaha hahaha hahaha"]
     found = line_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {row["doc_id"]: row["removed"] for row in found} == {0: [], 1: [0, 1], 2: [], 3: [0]}
+
+
+def test_long_lines_and_frequent_words_agree_with_comparing_all_lines(spark):
+    rng = np.random.default_rng(8)
+    vocabulary = np.array([f"w{k}" for k in range(900)])
+    docs = []
+    for k in range(60):
+        if k % 3 == 0:
+            base = rng.choice(vocabulary, rng.integers(100, 400), replace=False)
+        own = base.copy()
+        changed = rng.choice(len(own), int(len(own) * rng.uniform(0, 0.2)), replace=False)
+        own[changed] = rng.choice(vocabulary, len(changed))
+        docs.append((k, " ".join(own)))
+    want = expected(docs)
+    assert 10 < sum(not text for text in want.values()) < 40
+    for frequent in (1 << 17, 16):
+        found = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id long, text string"), frequent).collect()
+        assert {row["doc_id"]: row["text"] for row in found} == want
+
+
+def test_different_texts_of_one_id_are_told_apart(spark):
+    old, new = "one two three four five six seven", "nothing here was ever written before today"
+    docs = [(1, old), (2, old), (2, new), (3, new)]
+    found = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["text"]) for row in found) == [(1, old), (2, ""), (2, new), (3, "")]
