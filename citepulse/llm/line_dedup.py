@@ -12,9 +12,9 @@ sets, near the rare end: each word that only one set has can part one such coupl
 and there are more couples than such words.  So frequent words count in couples.
 
 Lines of equal sets count as one.  A line needs only one earlier match, so it is
-first paired with the earliest line that it may match for each shared key.  Only
-lines whose pairs all fail are compared with every other candidate, so large
-groups of copies cost no more than their number.  Lines that share a couple too
+first paired with the earliest lines that it may match for each shared key, up to a
+likely match or the fourth.  Only lines whose pairs all fail although candidates are
+left are compared with all of them, so large groups of copies cost no more than their number.  Lines that share a couple too
 frequent for one task are met by joins that Spark can split.
 
 A line is removed if any earlier line, by document id and then by place, matches
@@ -42,12 +42,13 @@ MIN_BYTES = 20  # of lines with fewer words
 BUCKET_BITS, PART = 22, 1 << 14
 FREQUENT = 1 << 17  # lines that one task may compare for one key
 LONG, WIDE = 128, 512  # sets of more words than LONG also have an outline of WIDE bits
+TRIES = 4  # possible matches of a line that are verified before all others for one key
 TOGETHER = 1 << 17  # rows that are compared at a time
 SMALL = 1_000_000  # keys that may be broadcast
 
 LINE = ["doc_id", "line", "digest"]
 PAIR = ["doc_id", "line", "other_doc", "other_line"]
-PAIR_TYPES = "doc_id long, line int, other_doc long, other_line int"
+PAIR_TYPES = "doc_id long, line int, other_doc long, other_line int, more boolean"
 
 
 def buckets(words: np.ndarray) -> np.ndarray:
@@ -215,7 +216,7 @@ def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
 
 
 def first_matches(batches):
-    """Pair each row with the first earlier row of its key that it may match.
+    """Pair each row with the first earlier rows of its key that it may match, and tell if there may be ``more``.
 
     Rows come sorted by key and place, so all rows of a key follow each other.
     ``line`` has the size of the set in its upper half; for ``word`` see ``keyed``.
@@ -230,6 +231,7 @@ def first_matches(batches):
         new = np.append(True, key[1:] != key[:-1])
         start = np.flatnonzero(new)[np.cumsum(new) - 1]
         open_, step, found = np.flatnonzero(~new), 0, [np.zeros((2, 0), np.int64)]
+        tries, more = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
         while len(open_):
             other = start[open_] + step
             need = -(-(n[open_] + n[other]) * PERCENT // (100 + PERCENT))
@@ -239,14 +241,19 @@ def first_matches(batches):
             differ = np.bitwise_count(low[x] ^ low[y]).astype(np.int64) + np.bitwise_count(high[x] ^ high[y])
             near = (differ <= allowed) & ((doc[x] != doc[y]) | (line[x] != line[y]))
             both = np.flatnonzero(near & (n[x] > LONG) & (n[y] > LONG))
-            near[both] = np.bitwise_count(wide[at[x[both]]] ^ wide[at[y[both]]]).sum(axis=1, dtype=np.int64) <= allowed[both]
+            differ[both] = np.bitwise_count(wide[at[x[both]]] ^ wide[at[y[both]]]).sum(axis=1, dtype=np.int64)
+            near &= differ <= allowed
             found.append(np.stack([x[near], y[near]]))
-            good[good] = near
+            tries[x[near]] += np.where(2 * differ <= allowed, TRIES, 1)[near]
             step += 1
-            open_ = open_[~good & (start[open_] + step < open_)]
+            open_ = open_[start[open_] + step < open_]
+            enough = tries[open_] >= TRIES
+            more[open_[enough]] = True
+            open_ = open_[~enough]
         x, y = np.concatenate(found, axis=1)
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[x]), pa.array(line[x], pa.int32()), pa.array(doc[y]), pa.array(line[y], pa.int32())], names=PAIR)
+            [pa.array(doc[x]), pa.array(line[x], pa.int32()), pa.array(doc[y]), pa.array(line[y], pa.int32()), pa.array(more[x])],
+            names=[*PAIR, "more"])
 
     waiting: list[dict[str, np.ndarray]] = []
     size = 0
@@ -334,11 +341,11 @@ def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     if n_hot:
         crowded = among(rows, hot)
         heads = crowded.select("word", one.alias("y")).groupBy("word").agg(F.min("y").alias("y"))
-        pairs = pairs.union(as_pair(crowded.select("word", one.alias("x")).join(heads, "word")))
-    pairs = staged(pairs.distinct(), "first-pairs")
+        pairs = pairs.union(as_pair(crowded.select("word", one.alias("x")).join(heads, "word")).withColumn("more", F.lit(False)))
+    pairs = staged(pairs.groupBy(*PAIR).agg(F.max("more").alias("more")), "first-pairs")
     settled = staged(similar(pairs, docs, levels, frequent), "settled")
 
-    failed = staged(among(firsts.select(*LINE), staged(pairs.select("doc_id", "line").distinct(), "later-lines")).join(settled, LINE, "left_anti"), "failed")
+    failed = staged(among(firsts.select(*LINE), staged(pairs.filter("more").select("doc_id", "line").distinct(), "later-lines")).join(settled, LINE, "left_anti"), "failed")
     open_ = among(rows, failed)
     if n_hot:
         open_ = open_.union(crowded.join(settled, LINE, "left_anti").select(*open_.columns)).distinct()
