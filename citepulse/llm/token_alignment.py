@@ -1,11 +1,10 @@
 """Line up the tokens that two tokenizers cut the same texts into.
 
-The byte offsets where tokens end are looked up by end in one dictionary per
-tokenizer.  The ends that both know cut the text into the smallest groups that
-cover the same bytes, and the last tokens of a group end together: they are
-linked.  Neither tokenizer joins a word with the white space or punctuation that
-follows it, so texts are lined up word by word, and words are remembered.  How often a pair of ids is linked in the whole corpus tells how well
-one stands for the other.
+The byte offsets where tokens of both end cut the text into the smallest groups
+that cover the same bytes, and the last tokens of a group end together: they are
+linked.  The tokenizers' own libraries find the ids, and many texts are then lined
+up at once, as one row of bytes.  How often a pair of ids is linked in the whole
+corpus tells how well one stands for the other.
 
 Both read a text as if a space stood before it, and special tokens in a text as
 plain text.  Null and empty texts, and those that a tokenizer doesn't give back
@@ -14,77 +13,75 @@ byte by byte, have no tokens.  Repeated rows count each.
 
 from __future__ import annotations
 
-import re
-import struct
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from citepulse.llm.packing import encoder
-from citepulse.llm.sentence_pieces import SPACE, piece_encoder
+from citepulse.llm.sentence_pieces import SPACE
+from citepulse.llm.words import slices
 
 ROWS = 256  # lined up or counted together
-CACHED_WORDS, CACHED_LENGTH = 200_000, 40
 
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-WORDS = re.compile(rf"[{WHITE}]*[{LATIN}]+(?!\w)|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-CROSSING = re.compile(rf"(?<=[^{WHITE}])[{WHITE}]|(?<=[{LATIN}])\W")
 
-
-class WordGroups(dict):
-    """Maps words, with the white space before them, to how their tokens line up.
-
-    That is the number of ids of each tokenizer, the groups as text, and the
-    links as little-endian 64-bit numbers.
-    """
+class TokenPair:
+    """Two tokenizers, and how many bytes each of their ids stands for."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        super().__init__()
-        self.encoding, self.pieces = encoder(byte_file).encoding, piece_encoder(piece_file)
-        model = self.pieces.model
-        self.byte_lengths = {self.encoding.encode_single_token(token): len(token) for token in self.encoding.token_byte_values()}
-        self.piece_lengths = [1 if model.is_byte(k) else len(model.id_to_piece(k).replace(SPACE, " ").encode()) for k in range(model.get_piece_size())]
-        # Characters that some piece joins to a word before them, such as a carriage return; texts with one are lined up whole.
-        self.joined = {c for piece in self.pieces.pieces for c in CROSSING.findall(piece.replace(SPACE, " "))}
-
-    def __missing__(self, word: str) -> tuple[int, int, str, bytes]:
-        a = self.encoding.encode_ordinary(word)
-        data = b"".join(map(self.pieces.__getitem__, self.pieces.parts.findall(word.replace(" ", SPACE))))
-        self.pieces.clear()  # words are remembered here instead
-        b = struct.unpack(f"<{len(data) // 4}i", data)
-        # How many tokens there are up to each byte offset where one ends.
-        a_ends = dict(zip(accumulate(map(self.byte_lengths.__getitem__, a)), count(1)))
-        b_ends = dict(zip(accumulate(map(self.piece_lengths.__getitem__, b)), count(1)))
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            first, second = a[i : a_ends[end]], b[j : b_ends[end]]
-            i, j = a_ends[end], b_ends[end]
-            groups.append(f"{','.join(map(str, first))}|{','.join(map(str, second))}")
-            links.append(first[-1] << 32 | second[-1])
-        found = len(a), len(b), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def line_up(self, text: str) -> tuple[int, int, str, bytes]:
-        """The same for a text; one that the pieces don't give back has no tokens."""
-        if not text or self.pieces.model.normalize(text).replace(SPACE, " ") != " " + text:
-            return 0, 0, "", b""
-        words = [" " + text] if any(map(text.__contains__, self.joined)) else WORDS.findall(" " + text)
-        n_a, n_b, groups, links = zip(*map(self.__getitem__, words))
-        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+        self.encoding = encoding = encoder(byte_file).encoding
+        self.model = model = SentencePieceProcessor(model_file=piece_file)
+        self.a_bytes = np.zeros(encoding.n_vocab, np.int64)
+        for token in encoding.token_byte_values():
+            self.a_bytes[encoding.encode_single_token(token)] = len(token)
+        self.b_bytes = np.array([1 if model.is_byte(k) else len(model.id_to_piece(k).replace(SPACE, " ").encode()) for k in range(model.get_piece_size())])
+        # Each id with a comma before it and zeros after it.
+        self.written = np.char.add(b",", np.arange(max(len(self.a_bytes), len(self.b_bytes))).astype("S7")).astype("S8").view(np.int64)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts by both, each followed by how many there are up to the end of each text."""
+        a, b, a_ends, b_ends = [], [], [0], [0]
+        for value in texts:
+            text = value.as_py()
+            if text and self.model.normalize(text).replace(SPACE, " ") == " " + text:
+                a += self.encoding.encode_ordinary(" " + text)
+                b += self.model.encode(text)
+            a_ends.append(len(a))
+            b_ends.append(len(b))
+        return np.array(a, np.int64), np.array(a_ends), np.array(b, np.int64), np.array(b_ends)
+
+    def line_up(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text, the number of ids of both, the groups as text, and the links."""
+        a, a_ends, b, b_ends = self.ids(texts)
+        a_bytes, b_bytes = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
+        ending = np.zeros((2, a_bytes[-1] + 1 if len(a) else 0), bool)
+        ending[0, a_bytes] = ending[1, b_bytes] = True
+        last_a, last_b = np.flatnonzero(ending[1, a_bytes]), np.flatnonzero(ending[0, b_bytes])
+
+        # The ids of a group follow each other, those of the first tokenizer before those of the second.
+        sizes = np.stack([np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)], axis=1).ravel()
+        starts = np.cumsum(sizes) - sizes
+        of_b = np.repeat(np.tile([False, True], len(last_a)), sizes)
+        written = np.zeros(len(of_b), np.int64)
+        written[~of_b], written[of_b] = self.written[a], self.written[b]
+        rows, ends = written.view(np.uint8).reshape(-1, 8), a_ends + b_ends
+        rows[starts[::2], 0], rows[starts[1::2], 0] = ord(";"), ord("|")
+        rows[ends[:-1][np.diff(ends) > 0], 0] = 0
+        sizes = [np.count_nonzero(rows[first:end]) for first, end in pairwise(ends)]
+        return [
+            pa.array(np.diff(a_ends)), pa.array(np.diff(b_ends)),
+            pa.StringArray.from_buffers(len(texts), pa.py_buffer(np.cumsum([0, *sizes], dtype=np.int32)), pa.py_buffer(rows.tobytes().translate(None, b"\0"))),
+            pa.ListArray.from_arrays(pa.array(np.searchsorted(last_a, a_ends), pa.int32()), pa.array(a[last_a] << 32 | b[last_b])),
+        ]
 
 
 @lru_cache(maxsize=1)
-def word_groups(byte_file: str, piece_file: str) -> WordGroups:
-    return WordGroups(byte_file, piece_file)
+def token_pair(byte_file: str, piece_file: str) -> TokenPair:
+    return TokenPair(byte_file, piece_file)
 
 
 def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -97,15 +94,12 @@ def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """
 
     def aligned(batches):
-        line_up = word_groups(byte_file, piece_file).line_up
+        line_up = token_pair(byte_file, piece_file).line_up
         for batch in batches:
-            for first in range(0, len(batch), ROWS):
-                names, texts = (column.slice(first, ROWS) for column in batch.columns)
-                n_a, n_b, groups, links = zip(*(line_up(value.as_py() or "") for value in texts))
-                ends = np.cumsum([0, *map(len, links)]) // 8
-                links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), "<i8")))
-                yield pa.RecordBatch.from_arrays([names, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links],
-                                                 names=["doc_id", "n_a", "n_b", "groups", "links"])
+            for part in slices(batch):
+                for first in range(0, len(part), ROWS):
+                    names, texts = (column.slice(first, ROWS) for column in part.columns)
+                    yield pa.RecordBatch.from_arrays([names, *line_up(texts)], names=["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
         aligned, "doc_id long, n_a long, n_b long, groups string, links array<long>")

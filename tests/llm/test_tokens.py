@@ -3,14 +3,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from citepulse.llm import queries, sentence_pieces
+from citepulse.llm import queries, sentence_pieces, token_alignment
 
 ODD = [None, "", " ", "\n", "  two  spaces ", "▁ marks▁", "<s> <0x0A> <|endoftext|>", "漢字かな 🦙🦙‍ x́", "\x00", "a" * 3000,
        "=" * 99 + " " * 99, "1234567890, 3.14", "word " * 3000, "word " * 3000, "zß².", "it's l'autre\x1cb ,\x1cc", "a\n  b \t c\xa0 d\n\n", "f(x);\r\n  g();\r\n", "wordя x́y ²3 €!a_b"]
@@ -96,6 +98,18 @@ def test_aligned_documents(spark, tables, model):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_lining_up_new_words_holds_no_memory():
+    pair = token_alignment.token_pair(queries.tokenizer_file(), queries.tokenizer_file(queries.PIECE_MODEL))
+    rng = random.Random(3)
+    tracemalloc.start()
+    try:
+        for _ in range(20):  # texts of 60,000 made-up words, none of which comes again
+            pair.line_up(pa.array([" ".join(f"{rng.getrandbits(60):x}" for _ in range(3000))]))
+        assert tracemalloc.get_traced_memory()[0] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.piece_encoded_documents(spark, str(tmp_path)).count() == queries.aligned_documents(spark, str(tmp_path)).count() == 0
