@@ -100,8 +100,8 @@ def wide_outlines(spread: np.ndarray, n: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long_ * (WIDE // 64))), pa.int32()), pa.array(outlines))
 
 
-def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequent: int) -> tuple[np.ndarray, list[pa.Array]]:
-    """The lines with enough different words, and the columns that describe their sets.
+def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequent: int, whole: bool) -> tuple[np.ndarray, list[pa.Array]]:
+    """The lines with enough different words, and the columns that describe their sets, or the ``whole`` sets.
 
     ``line`` numbers the line of each word, ascending from 0 and below 2**24.
     A word is 32 bits of its hash, the last of which marks frequent words.
@@ -121,6 +121,11 @@ def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequ
     starts = ends - n
     short = keys & np.uint64(0xFFFFFFFF)
     spread = mixed(short + np.uint64(1))
+    digest = pa.array(np.add.reduceat(mixed(spread), starts).view(np.int64))
+    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+    listed = short.astype(np.uint32).view(np.int32)
+    if whole:
+        return lines, [digest, lists(ends, listed)]
     bit = np.uint64(1) << (spread & np.uint64(63))
     upper = (spread & np.uint64(64)) > 0
     parity = lambda half: pa.array(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64))
@@ -137,12 +142,10 @@ def sets_of_lines(words: np.ndarray, line: np.ndarray, levels: np.ndarray, frequ
     couple = np.flatnonzero(often & (place <= np.repeat(reach, n)))
     couples = mixed(short[couple] << np.uint64(32) | short[couple + 1]) | np.uint64(1)
 
-    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
-    listed = short.astype(np.uint32).view(np.int32)
     return lines, [
-        pa.array(n, pa.int32()), pa.array(np.add.reduceat(mixed(spread), starts).view(np.int64)), parity(~upper), parity(upper),
+        pa.array(n, pa.int32()), digest, parity(~upper), parity(upper),
         wide_outlines(spread, n), pa.array(np.add.reduceat(once.astype(np.int32), starts), pa.int32()), lists(np.cumsum(rare)[ends - 1], listed[rare]),
-        lists(np.searchsorted(couple, ends), couples.view(np.int64)), lists(ends, listed),
+        lists(np.searchsorted(couple, ends), couples.view(np.int64)),
     ]
 
 
@@ -167,15 +170,19 @@ def long_lines_of_few_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarr
     none = pa.array(np.zeros(n, np.int64))
     words_, longs = (pa.ListArray.from_arrays(pa.array(np.zeros(n + 1), pa.int32()), pa.array([], kind)) for kind in (pa.int32(), pa.int64()))
     return few[good], [pa.array(size[good], pa.int32()), pa.array(digest[good].view(np.int64)), none, none, longs, none.cast(pa.int32()),
-                       words_, longs, words_]
+                       words_, longs]
 
 
-def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
-    """Each line of enough words or bytes: its place, and the size, digest, outlines, keys and all words of its set.
+def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int, whole: bool = False) -> DataFrame:
+    """Each line of enough words or bytes: its place, and the size, digest, outlines and keys of its set.
 
     ``rare`` are the words that a similar line may share first, without the frequent ones and the ``once`` that
     occur once, which come before them.  ``couples`` are hashes of neighbouring frequent words.
+    With ``whole``, only lines of enough words, with the digest and all words of their sets.
     """
+    described = "digest long, words array<int>" if whole else (
+        "n int, digest long, low long, high long, wide array<long>, once int, rare array<int>, couples array<long>")
+    names = ["doc_id", "text_id", "line", *(column.split()[0] for column in described.split(", "))]
     shared = docs.sparkSession.sparkContext.broadcast(levels)  # 4 MB
 
     def split(batches):
@@ -196,38 +203,38 @@ def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int) -> DataFrame:
                     number = np.searchsorted(breaks, begin) - np.searchsorted(breaks, offsets[doc])
                     return pa.RecordBatch.from_arrays(
                         [part.column("doc_id").take(pa.array(doc)), part.column("text_id").take(pa.array(doc)), pa.array(number, pa.int32()), *columns],
-                        names=["doc_id", "text_id", "line", "n", "digest", "low", "high", "wide", "once", "rare", "couples", "words"])
+                        names=names)
 
                 for first in range(0, len(full), 1 << 20):
                     here = full[first : first + (1 << 20)]
                     size = at[here + 1] - at[here]
                     chosen = np.arange(size.sum()) + np.repeat(at[here] - (np.cumsum(size) - size), size)
-                    lines, columns = sets_of_lines(words[chosen], np.repeat(np.arange(len(here)), size), shared.value, frequent)
+                    lines, columns = sets_of_lines(words[chosen], np.repeat(np.arange(len(here)), size), shared.value, frequent, whole)
                     few.append(np.delete(here, lines))
                     if len(lines):
                         yield placed(here[lines], columns)
-                lines, columns = long_lines_of_few_words(data, starts, ends, words, at, np.concatenate(few))
+                lines, columns = ([], []) if whole else long_lines_of_few_words(data, starts, ends, words, at, np.concatenate(few))
                 if len(lines):
                     yield placed(lines, columns)
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(
-        split, "doc_id long, text_id long, line int, n int, digest long, low long, high long, wide array<long>, once int, "
-               "rare array<int>, couples array<long>, words array<int>")
+        split, f"doc_id long, text_id long, line int, {described}")
 
 
 def first_matches(batches):
     """Pair each row with the first earlier rows of its key that it may match, and tell if there may be ``more``.
 
-    Rows come sorted by key and place, so all rows of a key follow each other.
+    Rows come sorted by key, so all rows of a key follow each other; few enough are compared at a time to put them in order of place here.
     ``line`` has the size of the set in its upper half; for ``word`` see ``keyed``.
     """
     names = ("word", "doc_id", "line", "low", "high")
 
     def matched(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        key, line, n = rows["key"], rows["line"] & 0xFFFFFFFF, rows["line"] >> 32
-        k = np.where(key & 1, 0, rows["word"] >> 32)
-        doc, low, high = rows["doc_id"], rows["low"].view(np.uint64), rows["high"].view(np.uint64)
-        wide, at = rows["wide"].view(np.uint64).reshape(-1, WIDE // 64), np.cumsum(n > LONG) - 1
+        order = np.lexsort((rows["line"] & 0xFFFFFFFF, rows["doc_id"], rows["key"]))
+        wide, at = rows["wide"].view(np.uint64).reshape(-1, WIDE // 64), (np.cumsum(rows["line"] >> 32 > LONG) - 1)[order]
+        key, doc, word, line, low, high = (rows[name][order] for name in ("key", "doc_id", "word", "line", "low", "high"))
+        line, n, low, high = line & 0xFFFFFFFF, line >> 32, low.view(np.uint64), high.view(np.uint64)
+        k = np.where(key & 1, 0, word >> 32)
         new = np.append(True, key[1:] != key[:-1])
         start = np.flatnonzero(new)[np.cumsum(new) - 1]
         open_, step, found = np.flatnonzero(~new), 0, [np.zeros((2, 0), np.int64)]
@@ -306,7 +313,7 @@ def similar(pairs: DataFrame, docs: DataFrame, levels: np.ndarray, frequent: int
     """The later lines of the stored pairs whose full sets are similar enough."""
     ends = staged(pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line")).distinct(), "paired-lines")
     texts = among(docs, staged(ends.select("doc_id").distinct(), "paired-documents"))
-    sets = staged(among(line_sets(texts, levels, frequent).select("doc_id", "line", "digest", "words"), ends), "line-sets")
+    sets = staged(among(line_sets(texts, levels, frequent, whole=True).drop("text_id"), ends), "line-sets")
     others = sets.select("doc_id", "line", "words").toDF("other_doc", "other_line", "other_words")
     both = F.size(F.array_intersect("words", "other_words"))
     total = F.size("words") + F.size("other_words")
@@ -318,7 +325,7 @@ def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     """``doc_id``, ``text_id`` and the sorted numbers of the lines that nearly repeat an earlier one, from 0."""
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     levels = rarity_levels(word_counts(docs))
-    lines = staged(line_sets(docs, levels, frequent).drop("words"), "lines")
+    lines = staged(line_sets(docs, levels, frequent), "lines")
     firsts = staged(lines.groupBy("digest").agg(
         F.min(F.struct("doc_id", "line", "text_id")).alias("first"), F.count("*").alias("copies"),
         *[F.first(c).alias(c) for c in ("n", "low", "high", "wide", "once", "rare", "couples")]).select("first.*", "*").drop("first"), "first-lines")
@@ -336,8 +343,8 @@ def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     n_hot = hot.count()
     usual = rows.join(F.broadcast(hot) if n_hot <= SMALL else hot, "word", "left_anti") if n_hot else rows
     size = F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("line").cast("long"))
-    packed = usual.select("word", "doc_id", size.alias("line"), "low", "high", "wide")
-    pairs = packed.repartition(key).sortWithinPartitions(key, "doc_id", F.col("line").bitwiseAND(F.lit(0xFFFFFFFF))).mapInArrow(first_matches, PAIR_TYPES)
+    packed = usual.select("word", "doc_id", size.alias("line"), "low", "high", F.when(F.col("n") > LONG, F.col("wide")).alias("wide"))
+    pairs = packed.repartition(key).sortWithinPartitions(key).mapInArrow(first_matches, PAIR_TYPES)
     if n_hot:
         crowded = among(rows, hot)
         heads = crowded.select("word", one.alias("y")).groupBy("word").agg(F.min("y").alias("y"))

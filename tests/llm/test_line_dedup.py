@@ -88,3 +88,10 @@ def test_different_texts_of_one_id_are_told_apart(spark):
     docs = [(1, old), (2, old), (2, new), (3, new)]
     found = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((row["doc_id"], row["text"]) for row in found) == [(1, old), (2, ""), (2, new), (3, "")]
+
+
+def test_short_lines_of_other_texts_with_the_same_ids_stay(spark):
+    old, new = "one two three four five six seven", "one two three four five six seven eight"
+    docs = [(1, old), (2, new), (1, "Introduction and overview"), (2, "Quite another heading")]
+    found = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["text"]) for row in found) == [(1, "Introduction and overview"), (1, old), (2, ""), (2, "Quite another heading")]
