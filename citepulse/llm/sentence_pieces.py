@@ -7,14 +7,17 @@ in time that grows with the length of the text alone, and the ids are read from
 its end backwards.  Two pieces stay apart if undoing their merges, the latest
 first, never shows a pair across the border that would have merged earlier.
 
+No merge crosses two characters that no piece holds side by side.  Texts are cut
+there, many at once, and each different part gets its ids once.
+
 Null and empty texts have no ids.  Characters that no piece holds become the
 ids of their bytes.
 """
 
 from __future__ import annotations
 
-import re
 import struct
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -24,8 +27,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from citepulse.llm.words import slices
+
 SPACE = "▁"  # stands for a space in pieces
-CACHED_PARTS, CACHED_LENGTH, CACHED_PAIRS = 400_000, 40, 1 << 18
+CACHED_PARTS, CACHED_LENGTH, CACHED_PAIRS = 600_000, 40, 1 << 18
+SLICE_BYTES = 1 << 22  # of texts encoded together
 
 
 class PieceEncoder(dict):
@@ -52,18 +58,18 @@ class PieceEncoder(dict):
             if k in self.rank:
                 self.ending.add_word(piece, (k, len(piece)))
         self.ending.make_automaton()
-        self.parts = re.compile(self.cuts(characters - {SPACE}), re.DOTALL)
-
-    def cuts(self, characters: set[str]) -> str:
-        """A pattern that cuts texts where no piece, so no merge, can cross: before words, and around their letters."""
-        listed = lambda some: re.escape("".join(sorted(some)))
-        letters = {c for c in characters if c.isalpha()}
-        inner = [piece.lstrip(SPACE) for piece in self.pieces]
-        if any(SPACE in piece for piece in inner):
-            return f"[{SPACE}{listed(characters)}]+|."
-        if any(0 < sum(map(letters.__contains__, piece)) < len(piece) for piece in inner):
-            return f"{SPACE}*[{listed(characters)}]+|{SPACE}+|."
-        return f"{SPACE}*(?:[{listed(letters)}]+|[{listed(characters - letters)}]+)|{SPACE}+|."
+        self.learn_neighbours()
+
+    def learn_neighbours(self) -> None:
+        """Number the characters of longer pieces, and note which of them stand side by side in a piece."""
+        longer = [piece for piece in self.pieces if len(piece) > 1]
+        characters = [*map(ord, sorted(set("".join(longer))))]
+        self.numbers = np.zeros(0x110000, np.int32)
+        self.numbers[characters] = np.arange(1, len(characters) + 1)
+        self.beside = np.zeros((len(characters) + 1, len(characters) + 1), bool)
+        for piece in longer:
+            numbers = self.numbers[[*map(ord, piece)]]
+            self.beside[numbers[:-1], numbers[1:]] = True
 
     def learn_merges(self) -> None:
         """Find which two pieces each piece is merged from; one that merging never reaches gets no rank."""
@@ -116,7 +122,26 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
-        return b"".join(map(self.__getitem__, self.parts.findall(self.model.normalize(text))))
+        return self.encode_all([text]).values.to_numpy().tobytes()
+
+    def encode_all(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text."""
+        texts = [*map(self.model.normalize, texts)]
+        ends = np.cumsum([0, *map(len, texts)])
+        text = "".join(texts)
+        characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        numbers = self.numbers[characters]
+        cut = np.ones(len(characters) + 1, bool)
+        cut[1:-1] = ~self.beside[numbers[:-1], numbers[1:]]
+        cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        parts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(4 * cuts), pa.py_buffer(characters)]).dictionary_encode().indices
+        new = np.flatnonzero(np.diff(np.maximum.accumulate(parts.to_numpy()), prepend=-1))  # where each part comes first
+        found = [self[text[start:end]] for start, end in zip(cuts[new].tolist(), cuts[new + 1].tolist())]
+        ids = pa.ListArray.from_arrays(
+            pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"))).take(parts)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.searchsorted(cuts, ends))), ids.values)
 
 
 @lru_cache(maxsize=1)
@@ -129,10 +154,9 @@ def piece_ids(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = piece_encoder(model_file).encode
-        found = [encode(value.as_py() or "") for value in texts]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        encode = piece_encoder(model_file).encode_all
+        found = [encode(value.as_py() or "" for value in part["text"]) for part in slices(pa.record_batch([texts], ["text"]), size=SLICE_BYTES)]
+        return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks()
 
     return encoded(text)
 

@@ -48,6 +48,15 @@ def test_every_piece_and_mixes_of_pieces_encode_as_the_library_does(model):
         assert np.frombuffer(own.encode(text), "<i4").tolist() == model.encode(text), text
 
 
+def test_repeated_words_get_their_ids_once(model, monkeypatch):
+    own = sentence_pieces.PieceEncoder(queries.tokenizer_file(queries.PIECE_MODEL))
+    looked_up, find = Counter(), sentence_pieces.PieceEncoder.__missing__
+    monkeypatch.setattr(sentence_pieces.PieceEncoder, "__missing__", lambda self, part: looked_up.update([part]) or find(self, part))
+    text = " ".join(["incomprehensibilities" * 3, "2027", "word"] * 50)  # the first is too long to be remembered
+    assert np.frombuffer(own.encode(text), "<i4").tolist() == model.encode(text)
+    assert set(looked_up.values()) == {1}
+
+
 def test_encoded_documents(spark, tables, model):
     folder, rows = tables
     found = queries.piece_encoded_documents(spark, folder)
