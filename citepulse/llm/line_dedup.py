@@ -43,9 +43,12 @@ BUCKET_BITS, PART = 22, 1 << 14
 FREQUENT = 1 << 17  # lines that one task may compare for one key
 LONG, WIDE = 128, 512  # sets of more words than LONG also have an outline of WIDE bits
 TRIES = 4  # possible matches of a line that are verified before all others for one key
-TOGETHER = 1 << 17  # rows that are compared at a time
+TOGETHER = 1 << 17  # keys that are compared at a time, about
+PACKED = 1 << 19  # keys that are packed at a time
 SMALL = 1_000_000  # keys that may be broadcast
 
+COUNT = np.dtype([("bucket", np.uint16), ("count", np.int64)])
+KEY = np.dtype([("word", np.int64), ("doc_id", np.int64), ("line", np.int32), ("n", np.int32), ("low", np.uint64), ("high", np.uint64)])
 LINE = ["doc_id", "line", "digest"]
 PAIR = ["doc_id", "line", "other_doc", "other_line"]
 PAIR_TYPES = "doc_id long, line int, other_doc long, other_line int, more boolean"
@@ -59,6 +62,10 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     """How often words occur over all documents, by hash bucket: a table of fixed size."""
     n_parts = (1 << BUCKET_BITS) // PART
 
+    def packed(counts: np.ndarray) -> bytes:
+        used = np.flatnonzero(counts)
+        return np.rec.fromarrays([used, counts[used]], COUNT).tobytes()
+
     def counted(batches):
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
@@ -68,20 +75,22 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         some = np.flatnonzero(found.any(axis=1))
         group = TaskContext.get().partitionId() % 256
         yield pa.RecordBatch.from_arrays(
-            [pa.array(some, pa.int32()), pa.array(np.full(len(some), group), pa.int32()), pa.array([found[k].tobytes() for k in some], pa.binary())],
+            [pa.array(some, pa.int32()), pa.array(np.full(len(some), group), pa.int32()), pa.array([packed(found[k]) for k in some], pa.binary())],
             names=["part", "group", "counts"])
 
     def summed(table: pa.Table) -> pa.Table:
         total = np.zeros(PART, np.int64)
         for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.int64)
-        return pa.table({"part": table.column("part")[:1], "group": table.column("group")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+            found = np.frombuffer(counts.as_buffer(), COUNT)
+            total[found["bucket"]] += found["count"]
+        return pa.table({"part": table.column("part")[:1], "group": table.column("group")[:1], "counts": pa.array([packed(total)], pa.binary())})
 
     schema = "part int, group int, counts binary"
     sums = docs.select("text").mapInArrow(counted, schema).groupBy("part", "group").applyInArrow(summed, schema)
     out = np.zeros((n_parts, PART), np.int64)
     for row in sums.groupBy("part").applyInArrow(summed, schema).toLocalIterator():
-        out[row["part"]] = np.frombuffer(row["counts"], np.int64)
+        found = np.frombuffer(row["counts"], COUNT)
+        out[row["part"], found["bucket"]] = found["count"]
     return out.ravel()
 
 
@@ -221,66 +230,94 @@ def line_sets(docs: DataFrame, levels: np.ndarray, frequent: int, whole: bool =
         split, f"doc_id long, text_id long, line int, {described}")
 
 
-def first_matches(batches):
-    """Pair each row with the first earlier rows of its key that it may match, and tell if there may be ``more``.
+def key_of(word: np.ndarray) -> np.ndarray:
+    """What similar lines share of a ``word``: all of a couple, which is odd, and a rare word without its place."""
+    return np.where(word & 1, word, word & 0xFFFFFFFF)
+
+
+def packed_keys(lines: DataFrame, groups: int, hot: np.ndarray) -> DataFrame:
+    """The keys of all lines but the ``hot`` couples, dealt to ``groups`` by key, many to a row.
 
-    Rows come sorted by key, so all rows of a key follow each other; few enough are compared at a time to put them in order of place here.
-    ``line`` has the size of the set in its upper half; for ``word`` see ``keyed``.
+    ``keys`` holds records of type ``KEY``, and ``wide`` the wide outlines of those that have one.
     """
-    names = ("word", "doc_id", "line", "low", "high")
-
-    def matched(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        order = np.lexsort((rows["line"] & 0xFFFFFFFF, rows["doc_id"], rows["key"]))
-        wide, at = rows["wide"].view(np.uint64).reshape(-1, WIDE // 64), (np.cumsum(rows["line"] >> 32 > LONG) - 1)[order]
-        key, doc, word, line, low, high = (rows[name][order] for name in ("key", "doc_id", "word", "line", "low", "high"))
-        line, n, low, high = line & 0xFFFFFFFF, line >> 32, low.view(np.uint64), high.view(np.uint64)
-        k = np.where(key & 1, 0, word >> 32)
-        new = np.append(True, key[1:] != key[:-1])
-        start = np.flatnonzero(new)[np.cumsum(new) - 1]
-        open_, step, found = np.flatnonzero(~new), 0, [np.zeros((2, 0), np.int64)]
-        tries, more = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
-        while len(open_):
-            other = start[open_] + step
-            need = -(-(n[open_] + n[other]) * PERCENT // (100 + PERCENT))
-            good = np.minimum(n[open_] - k[open_], n[other] - k[other]) >= need
-            x, y = open_[good], other[good]
-            allowed = n[x] + n[y] - 2 * need[good]
-            differ = np.bitwise_count(low[x] ^ low[y]).astype(np.int64) + np.bitwise_count(high[x] ^ high[y])
-            near = (differ <= allowed) & ((doc[x] != doc[y]) | (line[x] != line[y]))
-            both = np.flatnonzero(near & (n[x] > LONG) & (n[y] > LONG))
-            differ[both] = np.bitwise_count(wide[at[x[both]]] ^ wide[at[y[both]]]).sum(axis=1, dtype=np.int64)
-            near &= differ <= allowed
-            found.append(np.stack([x[near], y[near]]))
-            tries[x[near]] += np.where(2 * differ <= allowed, TRIES, 1)[near]
-            step += 1
-            open_ = open_[start[open_] + step < open_]
-            enough = tries[open_] >= TRIES
-            more[open_[enough]] = True
-            open_ = open_[~enough]
-        x, y = np.concatenate(found, axis=1)
+    unwanted = lines.sparkSession.sparkContext.broadcast(np.sort(hot))
+
+    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rare, couples = batch.column("rare"), batch.column("couples")
+        size = rare.value_lengths().to_numpy()
+        place = np.arange(size.sum()) + np.repeat(batch.column("once").to_numpy() - (np.cumsum(size) - size), size)
+        word = np.append(place << 32 | rare.flatten().to_numpy().view(np.uint32), couples.flatten().to_numpy())
+        of = np.append(np.repeat(np.arange(len(batch)), size), np.repeat(np.arange(len(batch)), couples.value_lengths().to_numpy()))
+        if len(unwanted.value):
+            kept = ~np.isin(word, unwanted.value)
+            word, of = word[kept], of[kept]
+        group = (mixed(key_of(word).view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        group, of = group[order], of[order]
+        rows = np.empty(len(of), KEY)
+        rows["word"] = word[order]
+        for name in KEY.names[1:]:
+            rows[name] = batch.column(name).to_numpy().view(KEY[name])[of]
+        long_ = batch.column("wide").value_lengths().to_numpy() > 0  # long lines of few different words have neither outline nor keys
+        wide = batch.column("wide").flatten().to_numpy().reshape(-1, WIDE // 64)[(np.cumsum(long_) - 1)[of[long_[of]]]]
+        at = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+        binary = lambda ends, values: pa.Array.from_buffers(
+            pa.large_binary(), len(at) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values.tobytes())]).cast(pa.binary())
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[x]), pa.array(line[x], pa.int32()), pa.array(doc[y]), pa.array(line[y], pa.int32()), pa.array(more[x])],
-            names=[*PAIR, "more"])
-
-    waiting: list[dict[str, np.ndarray]] = []
-    size = 0
-    for batch in batches:
-        rows = {name: batch.column(name).to_numpy() for name in names}
-        rows["key"] = np.where(rows["word"] & 1, rows["word"], rows["word"] & 0xFFFFFFFF)
-        rows["wide"] = batch.column("wide").flatten().to_numpy()
-        waiting.append(rows)
-        size += len(batch)
-        if size >= TOGETHER and len(batch):
-            rows = {name: np.concatenate([part[name] for part in waiting]) for name in rows}
-            whole = int(np.argmax(rows["key"] == rows["key"][-1]))
-            if whole:
-                outlines = int((rows["line"][:whole] >> 32 > LONG).sum()) * (WIDE // 64)
-                cut = {name: outlines if name == "wide" else whole for name in rows}
-                yield matched({name: values[: cut[name]] for name, values in rows.items()})
-                rows = {name: values[cut[name] :] for name, values in rows.items()}
-            waiting, size = [rows], size - whole
-    if size:
-        yield matched({name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]})
+            [pa.array(group[at[:-1]]), binary(at * KEY.itemsize, rows), binary(np.append(0, np.cumsum(long_[of]))[at] * (WIDE // 8), wide)],
+            names=["group", "keys", "wide"])
+
+    def pack(batches):
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch.column("rare").flatten()) + len(batch.column("couples").flatten())
+            if size >= PACKED:
+                yield packed(pa.concat_batches(waiting))
+                waiting, size = [], 0
+        if size:
+            yield packed(pa.concat_batches(waiting))
+
+    return lines.select("doc_id", "line", "n", "low", "high", "wide", "once", "rare", "couples").mapInArrow(pack, "group int, keys binary, wide binary")
+
+
+def first_matches(table: pa.Table) -> pa.Table:
+    """Pair each line of a group of packed keys with the first earlier lines that it may match for a key, and tell if there may be ``more``."""
+    joined = lambda name, kind: np.frombuffer(b"".join(part.as_buffer() for part in table.column(name)), kind)
+    rows, wide = joined("keys", KEY), joined("wide", np.uint64).reshape(-1, WIDE // 64)
+    key, at = key_of(rows["word"]), np.cumsum(rows["n"] > LONG) - 1
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)]  # keys of one line bring nothing together
+    order = order[np.lexsort((rows["line"][order], rows["doc_id"][order], key[order]))]
+    rows, key, at = rows[order], key[order], at[order]
+    doc, line, n, low, high = (np.ascontiguousarray(rows[name]) for name in ("doc_id", "line", "n", "low", "high"))
+    n = n.astype(np.int64)
+    k = np.where(key & 1, 0, rows["word"] >> 32)
+    new = np.append(True, key[1:] != key[:-1])[: len(key)]
+    start = np.flatnonzero(new)[np.cumsum(new) - 1]
+    open_, step, found = np.flatnonzero(~new), 0, [np.zeros((2, 0), np.int64)]
+    tries, more = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
+    while len(open_):
+        other = start[open_] + step
+        need = -(-(n[open_] + n[other]) * PERCENT // (100 + PERCENT))
+        good = np.minimum(n[open_] - k[open_], n[other] - k[other]) >= need
+        x, y = open_[good], other[good]
+        allowed = n[x] + n[y] - 2 * need[good]
+        differ = np.bitwise_count(low[x] ^ low[y]).astype(np.int64) + np.bitwise_count(high[x] ^ high[y])
+        near = (differ <= allowed) & ((doc[x] != doc[y]) | (line[x] != line[y]))
+        both = np.flatnonzero(near & (n[x] > LONG) & (n[y] > LONG))
+        differ[both] = np.bitwise_count(wide[at[x[both]]] ^ wide[at[y[both]]]).sum(axis=1, dtype=np.int64)
+        near &= differ <= allowed
+        found.append(np.stack([x[near], y[near]]))
+        tries[x[near]] += np.where(2 * differ <= allowed, TRIES, 1)[near]
+        step += 1
+        open_ = open_[start[open_] + step < open_]
+        enough = tries[open_] >= TRIES
+        more[open_[enough]] = True
+        open_ = open_[~enough]
+    x, y = np.concatenate(found, axis=1)
+    return pa.table({"doc_id": doc[x], "line": line[x], "other_doc": doc[y], "other_line": line[y], "more": more[x]})
 
 
 def keyed(lines: DataFrame) -> DataFrame:
@@ -288,9 +325,10 @@ def keyed(lines: DataFrame) -> DataFrame:
 
     ``word`` is a hash of two frequent words, which is odd, or has a rare word in its lower half and its place in the upper.
     """
-    placed = F.transform("rare", lambda word, k: F.shiftleft((k + F.col("once")).cast("long"), 32).bitwiseOR(
-        word.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))
-    return lines.select("doc_id", "line", "digest", "n", "low", "high", "wide", F.explode(F.concat(placed, "couples")).alias("word"))
+    columns = ["doc_id", "line", "digest", "n", "low", "high", "wide"]
+    found = lines.select(*columns, "once", F.posexplode(F.concat(F.col("rare").cast("array<long>"), "couples")).alias("k", "word"))
+    placed = F.shiftleft((F.col("k") + F.col("once")).cast("long"), 32).bitwiseOR(F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)))
+    return found.select(*columns, F.when(F.col("word").bitwiseAND(F.lit(1)) == 1, F.col("word")).otherwise(placed).alias("word"))
 
 
 def possible(x: str, y: str) -> Column:
@@ -324,7 +362,8 @@ def similar(pairs: DataFrame, docs: DataFrame, levels: np.ndarray, frequent: int
 def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     """``doc_id``, ``text_id`` and the sorted numbers of the lines that nearly repeat an earlier one, from 0."""
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
-    levels = rarity_levels(word_counts(docs))
+    counts = word_counts(docs)
+    levels = rarity_levels(counts)
     lines = staged(line_sets(docs, levels, frequent), "lines")
     firsts = staged(lines.groupBy("digest").agg(
         F.min(F.struct("doc_id", "line", "text_id")).alias("first"), F.count("*").alias("copies"),
@@ -341,10 +380,9 @@ def repeated_lines(docs: DataFrame, frequent: int) -> DataFrame:
     # Rare words bring at most ``frequent`` lines together; a couple may bring more.
     hot = staged(firsts.select(F.explode("couples").alias("word")).groupBy("word").count().filter(F.col("count") > frequent).select("word"), "hot-couples")
     n_hot = hot.count()
-    usual = rows.join(F.broadcast(hot) if n_hot <= SMALL else hot, "word", "left_anti") if n_hot else rows
-    size = F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("line").cast("long"))
-    packed = usual.select("word", "doc_id", size.alias("line"), "low", "high", F.when(F.col("n") > LONG, F.col("wide")).alias("wide"))
-    pairs = packed.repartition(key).sortWithinPartitions(key).mapInArrow(first_matches, PAIR_TYPES)
+    # A line has about a key for every four words.  There is at most one hot couple for every ``frequent`` keys.
+    packed = packed_keys(firsts, 1 + int(counts.sum()) // (4 * TOGETHER), hot.toArrow().column("word").to_numpy())
+    pairs = packed.groupBy("group").applyInArrow(first_matches, PAIR_TYPES)
     if n_hot:
         crowded = among(rows, hot)
         heads = crowded.select("word", one.alias("y")).groupBy("word").agg(F.min("y").alias("y"))

@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citepulse.llm import line_dedup
 
@@ -95,3 +96,21 @@ def test_short_lines_of_other_texts_with_the_same_ids_stay(spark):
     docs = [(1, old), (2, new), (1, "Introduction and overview"), (2, "Quite another heading")]
     found = line_dedup.without_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((row["doc_id"], row["text"]) for row in found) == [(1, "Introduction and overview"), (1, old), (2, ""), (2, "Quite another heading")]
+
+
+def test_keys_travel_many_to_a_row_and_none_is_lost(spark):
+    docs = spark.createDataFrame([*random_documents(5), (60, "ha " * 200 + "\n" + " ".join(f"w{k}" for k in range(300)))], "doc_id long, text string")
+    lines = line_dedup.line_sets(docs, line_dedup.rarity_levels(line_dedup.word_counts(docs)), 30).coalesce(1).cache()
+    want = sorted(tuple(row) for row in line_dedup.keyed(lines).select("word", "doc_id", "line", "n", "low", "high").collect())
+    hot = np.array([word for word, *_ in want if word & 1][:1])
+    packed = line_dedup.packed_keys(lines, 3, hot).collect()
+    found = [(row["group"], key) for row in packed for key in np.frombuffer(row["keys"], line_dedup.KEY)]
+    signed = lambda key: tuple(int(key[name].astype(np.int64)) for name in line_dedup.KEY.names)
+    assert sorted(signed(key) for _, key in found) == [key for key in want if key[0] not in hot]
+    assert len(hot) == 1 and len(packed) == 3 and len(found) > 100
+    groups = {}
+    for group, key in found:
+        groups.setdefault(int(line_dedup.key_of(key["word"])), set()).add(group)
+    assert all(len(of) == 1 for of in groups.values())
+    outlines = lines.filter(F.size("wide") > 0).select(F.sum(F.size("wide") * (F.size("rare") + F.size("couples")))).first()[0]
+    assert sum(len(row["wide"]) for row in packed) == 8 * outlines > 0
