@@ -190,6 +190,17 @@ def test_personal_data_by_kind(spark):
     assert found == {0: [("email", 7, 22)], 1: [("ip", 5, 15)], 2: [("card", 5, 24)], 3: [("phone", 5, 23)], 4: [], 5: [], 6: []}
 
 
+def test_card_rule_takes_whole_groups_of_14_digits_or_more(spark):
+    rng = random.Random(6)
+    # Made-up numbers.
+    texts = [None, ""] + ["".join(rng.choices(["0", "12", "3456", "78901234", " ", "-", "  ", "x"], k=20)) for _ in range(200)]
+    long_groups = lambda text: [m.span() for m in re.finditer(r"[0-9]+(?:[ -][0-9]+)*", text) if len(re.sub("[^0-9]", "", m[0])) >= 14]
+    docs = documents(spark, texts)
+    rows = docs.select("text", personal_data.matches(docs.text, personal_data.RULES["card"]).alias("found")).collect()
+    assert [[(m.start, m.end) for m in r.found or []] for r in rows] == [long_groups(r.text or "") for r in rows]
+    assert any(r.found for r in rows)
+
+
 def test_phone_numbers_after_a_cue_and_spelled_addresses_are_found(spark):
     # Made-up contact data.
     kinds = [lambda k: ("call ", f"(555) 123-{4000 + k}"), lambda k: ("write to ", f"name{k} [at] example.org"), lambda k: ("mail ", f"a{k}@example.org"), lambda k: ("part ", f"{k}-3-16-148410-0")]
