@@ -2,6 +2,7 @@
 
 import pytest
 
+from citepulse.operators import quality
 from citepulse.plans import articles, cohorts, lookups, metrics, pipelines, reports
 
 JOBS = [
@@ -121,3 +122,22 @@ def test_record_labels_read_no_author_lists(spark, sf0001):
             assert "PMID:string" in plan and "AuthorList" not in plan, job
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_repeated_deliveries_shuffle_no_nested_records(spark, sf0001):
+    plan = reports.dedup_citation_deliveries(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_repeated_deliveries_are_equal_in_every_nested_value(spark):
+    # Made-up records; the last two titles are deliberately not UTF-8.
+    record = ("named_struct('PMID', {}, 'Names', {}) AS medline_citation, CAST(NULL AS struct<Ids: array<string>>) AS pubmed_data, "
+              "CAST(NULL AS struct<PMID: string>) AS book_document")
+    rows = [("'f'", "'1'", "array('a', NULL)"), ("'f'", "'1'", "array('a', NULL)"), ("'f'", "'1'", "array(NULL, 'a')"), ("'f'", "'1'", "array('a')"),
+            ("'f'", "NULL", "array('1')"), ("'f'", "'1'", "NULL"), ("'f'", "'1'", "array()"), ("'f'", "NULL", "NULL"), ("'f'", "NULL", "NULL"),
+            ("NULL", "'2'", "NULL"), ("NULL", "'2'", "NULL"), ("'f'", "CAST(X'FE' AS string)", "NULL"), ("'f'", "CAST(X'FF' AS string)", "NULL")]
+    records = spark.sql(" UNION ALL ".join(
+        f"SELECT {k}L AS record_id, 'r' AS run_id, 'p' AS part, CAST({file} AS string) AS batch_file, 0 AS batch_pos, "
+        + record.format(f"CAST({pmid} AS string)", f"CAST({names} AS array<string>)") for k, (file, pmid, names) in enumerate(rows)))
+    found = quality.repeated_deliveries(records).collect()
+    assert sorted(map(tuple, found)) == [(0, "r", "p", 2), (7, "r", "p", 2)]
